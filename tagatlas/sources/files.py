@@ -26,13 +26,13 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None)
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path).select("path", "content")
     root = _qualified_root(spark, path)
-    text = F.decode(F.col("content"), "UTF-8")
+    text = F.col("text")
     # Drop the one empty piece after a final line feed.
     body = F.when(F.endswith(text, F.lit("\n")), F.expr("substring(text, 1, length(text) - 1)")).otherwise(text)
     lines = (
         files.select(
             F.col("path").alias("file"),
-            text.alias("text"),
+            F.decode(F.col("content"), "UTF-8").alias("text"),
         )
         .where(F.length("text") > 0)
         .select("file", body.alias("body"))
