@@ -25,15 +25,16 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path).select("path", "content")
-    root = _qualified_root(spark, path)
+    return numbered_lines_of(files, _qualified_root(spark, path))
+
+
+def numbered_lines_of(files: DataFrame, root: str) -> DataFrame:
+    """``path, line_no, line`` of ``(path, content)`` file rows; ``root`` is cut off the paths."""
     text = F.col("text")
     # Drop the one empty piece after a final line feed.
     body = F.when(F.endswith(text, F.lit("\n")), F.expr("substring(text, 1, length(text) - 1)")).otherwise(text)
     lines = (
-        files.select(
-            F.col("path").alias("file"),
-            F.decode(F.col("content"), "UTF-8").alias("text"),
-        )
+        files.select(F.col("path").alias("file"), F.decode(F.col("content"), "UTF-8").alias("text"))
         .where(F.length("text") > 0)
         .select("file", body.alias("body"))
         .select("file", F.posexplode(F.split("body", "\n", -1)).alias("pos", "line"))
