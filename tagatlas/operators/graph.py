@@ -20,7 +20,7 @@ from tagatlas.session import checkpoint_root
 MAX_BROADCAST_NODES = 2_000_000
 
 # Iterations between two reliable checkpoints of an iterative algorithm.
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 8
 
 
 def tag_set(tag_list: Column) -> Column:
@@ -69,56 +69,65 @@ def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-9, max_iter: int = 200) -> DataFrame:
+             tol: float = 1e-5, max_iter: int = 500) -> DataFrame:
     """``tag, rank``: weighted PageRank over the undirected co-occurrence graph.
 
     A node spreads its rank over its links in proportion to their weights;
     nodes without links (dangling) spread theirs evenly over all nodes.  The
     result sums to 1.  Iterates until no rank moves by more than ``tol``
     relative to its value.
+
+    The link table is partitioned by destination once and checkpointed, so
+    each iteration is one map-side join with the current ranks (broadcast
+    when the node count allows) followed by an aggregation that needs no
+    shuffle.  A dangling node has no links in an undirected graph, so all
+    dangling nodes carry the same rank; it is tracked as a scalar.
     """
     nodes = _checkpoint(spark, nodes.select("tag"))
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.withColumn("rank", F.lit(0.0))
+    edges = _checkpoint(spark, edges)
     directed = edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), "w").unionByName(
         edges.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"), "w")
     )
-    out_weight = directed.groupBy("src").agg(F.sum("w").alias("W"))
+    out_weight = directed.groupBy("src").agg(F.sum("w").alias("out_w"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = _checkpoint(
         spark,
-        directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("W")).alias("p")),
-    )
-    has_links = out_weight.select(F.col("src").alias("tag"), F.lit(True).alias("linked"))
-    state = _checkpoint(
-        spark,
-        nodes.join(has_links, "tag", "left").select(
-            "tag", F.coalesce("linked", F.lit(False)).alias("linked"), F.lit(1.0 / n_nodes).alias("rank")
-        ),
+        directed.join(out_weight, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(parts, "dst"),
     )
+    n_linked = out_weight.count()
+    n_dangling = n_nodes - n_linked
     base = (1.0 - damping) / n_nodes
+    linked = _checkpoint(spark, out_weight.select(F.col("src").alias("tag"), F.lit(1.0 / n_nodes).alias("rank")))
+    linked_mass = n_linked / n_nodes
+    dangling_rank = 1.0 / n_nodes
     for it in range(1, max_iter + 1):
-        dangling = state.where(~F.col("linked")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
-        ranks = _maybe_broadcast(state.select(F.col("tag").alias("src"), "rank"), n_nodes)
-        contrib = links.join(ranks, "src").groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        new_state = (
-            state.join(contrib, state["tag"] == contrib["dst"], "left")
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(dangling.withColumn("_one", F.lit(1))), "_one")
-            .select(
-                "tag",
-                "linked",
-                F.col("rank").alias("old"),
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.lit(n_nodes))).alias("rank"),
-            )
+        spread = damping * (n_dangling * dangling_rank) / n_nodes
+        ranks = _maybe_broadcast(linked.select(F.col("tag").alias("src"), F.col("rank").alias("r")), n_linked)
+        new_linked = (
+            links.join(ranks, "src")
+            .groupBy("dst")
+            .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
+            .select(F.col("dst").alias("tag"), (F.lit(base + spread) + F.lit(damping) * F.col("c")).alias("rank"))
+        )
+        new_linked = _checkpoint(spark, new_linked) if it % CHECKPOINT_EVERY == 0 else new_linked.cache()
+        stats = (
+            new_linked.join(linked.withColumnRenamed("rank", "old"), "tag")
+            .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"), F.sum("rank").alias("mass"))
+            .first()
         )
-        new_state = _checkpoint(spark, new_state) if it % CHECKPOINT_EVERY == 0 else new_state.cache()
-        moved = new_state.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("m")).first()["m"]
-        state.unpersist()
-        state = new_state.select("tag", "linked", "rank")
-        if moved is None or moved <= tol:
+        new_dangling = base + spread
+        moved = max(stats["moved"] or 0.0, abs(new_dangling - dangling_rank) / new_dangling if n_dangling else 0.0)
+        linked.unpersist()
+        linked, dangling_rank, linked_mass = new_linked, new_dangling, stats["mass"] or 0.0
+        if moved <= tol:
             break
-    return state.select("tag", "rank")
+    dangling = nodes.select("tag").join(linked.select("tag"), "tag", "left_anti").withColumn("rank", F.lit(dangling_rank))
+    return linked.select("tag", "rank").unionByName(dangling)
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
@@ -129,6 +138,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     """
     nodes = _checkpoint(spark, nodes.select("tag"))
     n_nodes = nodes.count()
+    edges = _checkpoint(spark, edges)
     undirected = _checkpoint(
         spark,
         edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst")).unionByName(

@@ -66,6 +66,8 @@ def tfidf_top_terms(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated vocabulary size from a HyperLogLog++ sketch (about 1% relative error)."""
+    """Estimated vocabulary size from an HLL sketch (under 1% relative error)."""
+    from tagatlas.operators.sketches import distinct_estimate
+
     toks = text.words(_lines(spark, folder).select("line"))
-    return toks.agg(F.approx_count_distinct("word", rsd=0.01).cast("double").alias("words_estimate"))
+    return toks.agg(distinct_estimate("word").alias("words_estimate"))
