@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.functions.geo import centre_distance, parse_degrees
+from tagatlas.operators.common import with_computed_once
 
 # Edge of a grid cell, in degrees.
 GRID_DEGREES = 5.0
@@ -84,13 +85,21 @@ def box_cells(boxes: DataFrame) -> DataFrame:
     )
 
 
+# Entry counts of box tables already checked in this process, by plan and input files.
+_CHECKED_ENTRIES: dict[tuple, int] = {}
+
+
 def _cell_table(boxes: DataFrame) -> tuple[DataFrame, bool]:
     """The cell table and whether it is small enough to broadcast.
 
     The entry count is computed on the box table alone, which is a small
-    dimension table, so the check costs one tiny job.
+    dimension table, so the check costs one tiny job; it is remembered for
+    the same box table (same plan and input files) within the process.
     """
     cells = box_cells(boxes)
+    key = (boxes.semanticHash(), tuple(sorted(boxes.inputFiles())))
+    if key in _CHECKED_ENTRIES:
+        return cells, _CHECKED_ENTRIES[key] <= MAX_BROADCAST_CELL_ENTRIES
     entries = (
         boxes.where((F.col("min_lon") <= F.col("max_lon")) & (F.col("min_lat") <= F.col("max_lat")))
         .select(
@@ -102,6 +111,8 @@ def _cell_table(boxes: DataFrame) -> tuple[DataFrame, bool]:
         .agg(F.coalesce(F.sum("k"), F.lit(0)).alias("k"))
         .first()["k"]
     )
+    if key[1]:
+        _CHECKED_ENTRIES[key] = entries
     return cells, entries <= MAX_BROADCAST_CELL_ENTRIES
 
 
@@ -109,7 +120,12 @@ def _contains(box: Column, lat: Column, lon: Column) -> Column:
     return (box["min_lat"] <= lat) & (lat <= box["max_lat"]) & (box["min_lon"] <= lon) & (lon <= box["max_lon"])
 
 
-def _join_cells(points: DataFrame, boxes: DataFrame, lat: str, lon: str) -> DataFrame:
+def _join_cells(points: DataFrame, boxes: DataFrame, lat: str, lon: str) -> tuple[DataFrame, Column]:
+    """Points joined to the candidate boxes of their cell, and the expression of their scored candidates.
+
+    The expression gives ``array<struct<distance, country_id, country>>`` of
+    the boxes that really contain the point.
+    """
     cells, small = _cell_table(boxes)
     if small:
         cells = F.broadcast(cells)
@@ -131,7 +147,7 @@ def _join_cells(points: DataFrame, boxes: DataFrame, lat: str, lon: str) -> Data
             b["country"].alias("country"),
         ),
     )
-    return joined.drop("_cell_lon", "_cell_lat", "cell_lon", "cell_lat").withColumn("_candidates", scored).drop("boxes")
+    return joined.drop("_cell_lon", "_cell_lat", "cell_lon", "cell_lat"), scored
 
 
 def locate_country(points: DataFrame, boxes: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -141,9 +157,9 @@ def locate_country(points: DataFrame, boxes: DataFrame, lat: str = "latitude", l
     Ties go to the lowest ``country_id``.  Both columns are null when no box
     contains the point.  Every input row is kept, repeats included.
     """
-    joined = _join_cells(points, boxes, lat, lon)
-    best = F.array_min(F.col("_candidates"))
-    return joined.withColumn("country_id", best["country_id"]).withColumn("country", best["country"]).drop("_candidates")
+    joined, scored = _join_cells(points, boxes, lat, lon)
+    best = with_computed_once(joined, "_best", F.array_min(scored)).drop("boxes")
+    return best.withColumn("country_id", F.col("_best.country_id")).withColumn("country", F.col("_best.country")).drop("_best")
 
 
 def candidate_countries(points: DataFrame, boxes: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -151,10 +167,10 @@ def candidate_countries(points: DataFrame, boxes: DataFrame, lat: str = "latitud
 
     Points in no box give no row.
     """
-    joined = _join_cells(points, boxes, lat, lon)
+    joined, scored = _join_cells(points, boxes, lat, lon)
     return (
-        joined.withColumn("_c", F.explode(F.col("_candidates")))
-        .drop("_candidates")
+        joined.select("*", F.explode(scored).alias("_c"))
+        .drop("boxes")
         .withColumn("country_id", F.col("_c")["country_id"])
         .withColumn("country", F.col("_c")["country"])
         .withColumn("distance", F.col("_c")["distance"])

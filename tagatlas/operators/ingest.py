@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tagatlas.functions.geo import parse_degrees
 from tagatlas.functions.strings import strip_final_comma, trim_control
+from tagatlas.operators.common import with_computed_once
 from tagatlas.sources.tables import PHOTO_FIELDS
 
 MIN_FIELDS = 12
@@ -45,7 +46,7 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         F.when(F.size(fields) < MIN_FIELDS, F.lit("short"))
         .when(filled(_TAGS) & filled(_LON) & filled(_LAT) & bad_number, F.lit("bad_coordinate"))
     )
-    return lines.withColumn("_fields", _fields(F.col(line))).withColumn("reason", reason)
+    return with_computed_once(lines, "_fields", _fields(F.col(line))).withColumn("reason", reason)
 
 
 def _fail_on(reason: Column, what: Column) -> Column:

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.functions.strings import form_decode, split_dropping_trailing
+from tagatlas.operators.common import with_computed_once
 from tagatlas.operators.geo import filter_located, geotagged, locate_country
 
 
 def decoded_tag_list(df: DataFrame, tags: str = "user_tags", out: str = "tag_list") -> DataFrame:
     """Add ``out``: the decoded tag list; records with a malformed escape are dropped."""
-    decoded = form_decode(F.col(tags))
-    return df.withColumn("_decoded", decoded).where(F.col("_decoded").isNotNull()).withColumn(
+    decoded = with_computed_once(df, "_decoded", form_decode(F.col(tags)))
+    return decoded.where(F.col("_decoded").isNotNull()).withColumn(
         out, split_dropping_trailing(F.col("_decoded"), ",")
     ).drop("_decoded")
 

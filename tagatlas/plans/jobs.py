@@ -18,25 +18,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tagatlas.functions.strings import form_decode
 from tagatlas.operators import geo, ingest, ranking, tags, text
 from tagatlas.sources.files import read_lines, read_numbered_lines
 from tagatlas.sources.reports import load_counts, path_exists, save_counts, write_tsv
+from tagatlas.sources.tables import BATCH_SCHEMA
 
 SELECTIONS = ("top", "first", "first_counted")
 
-# Schema of stored per-batch tag counts.
-BATCH_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("written_at", T.TimestampType()),
-    ]
-)
 
 
 def _refuse_existing(spark: SparkSession, *paths: str | None) -> None:

@@ -61,6 +61,40 @@ BOX_COLUMNS = [
 ]
 
 
+LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+BOX_SCHEMA = T.StructType(
+    [T.StructField("country_id", T.IntegerType()), T.StructField("country", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in BOX_COLUMNS[2:]]
+)
+
+BATCH_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("tag", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
+# Known tables are read with their schema, so no file footer has to be read to plan a query.
+SCHEMAS = {
+    "photos": PHOTO_SCHEMA,
+    "photo_lines": LINE_SCHEMA,
+    "text_lines": LINE_SCHEMA,
+    "tag_count_batches": BATCH_SCHEMA,
+    "country_boxes": BOX_SCHEMA,
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
