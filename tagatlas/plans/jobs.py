@@ -41,14 +41,22 @@ def dump_records(spark: SparkSession, src: str, on_error: str = "quarantine") ->
     return ingest.parse_photo_lines(lines, on_error=on_error), ingest.quarantine_lines(lines)
 
 
-def located_record_tags(records: DataFrame, boxes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def located_record_tags(records: DataFrame, boxes: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """Tag occurrences of usable records, and the located records whose tags cannot be decoded.
 
     The second frame has ``path, line_no, reason, line`` like the line
     quarantine, with reason ``bad_escape`` and the raw tag field as ``line``.
+    With ``on_error='fail'`` the job raises at the first such record.
     """
     base = records.select("path", "line_no", "photo_id", "latitude", "longitude", "user_tags")
     placed = geo.filter_located(geo.locate_country(geo.geotagged(base), boxes))
+    if on_error == "fail":
+        malformed = form_decode(F.col("user_tags")).isNull()
+        placed = placed.where(
+            F.when(malformed, F.raise_error(F.concat(F.lit("malformed tag escape: "), F.col("user_tags")))).otherwise(
+                F.lit(True)
+            )
+        )
     bad = placed.where(form_decode(F.col("user_tags")).isNull()).select(
         "path", "line_no", F.lit("bad_escape").alias("reason"), F.col("user_tags").alias("line")
     )
@@ -73,6 +81,7 @@ def country_tags_job(
     selection: str = "top",
     counts_path: str | None = None,
     quarantine_path: str | None = None,
+    on_error: str = "quarantine",
 ) -> TagJobResult:
     """Dump files under ``src`` to a per-country tag report at ``dst``.
 
@@ -88,13 +97,17 @@ def country_tags_job(
     With ``counts_path``, the ``(country, tag, n)`` counts are stored there
     and the ranking reads them back.  With ``quarantine_path``, unusable
     lines and undecodable located records are written there as Parquet.
+    ``on_error='fail'`` stops the job at the first unusable line or
+    undecodable located record instead.
     """
     ranking.check_k(k)
     if selection not in SELECTIONS:
         raise ValueError(f"selection must be one of {SELECTIONS}")
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     _refuse_existing(spark, dst, counts_path, quarantine_path)
-    records, bad_lines = dump_records(spark, src)
-    occurrences, bad_records = located_record_tags(records, boxes)
+    records, bad_lines = dump_records(spark, src, on_error)
+    occurrences, bad_records = located_record_tags(records, boxes, on_error)
     quarantine = bad_lines.unionByName(bad_records)
     if quarantine_path:
         quarantine.write.parquet(quarantine_path)

@@ -82,6 +82,16 @@ def test_alphabetical_selections(spark, tmp_path, dump):
     assert _read_lines(str(tmp_path / "counted")) == ["BE\tbière\t1", "BE\t\t1", "CA\tnyc\t1", "FR\tcafé\t1", "FR\tart\t1"]
 
 
+def test_fail_mode_stops_the_job(spark, tmp_path, dump):
+    boxes = spark.createDataFrame(BOXES, BOX_SCHEMA)
+    with pytest.raises(Exception):
+        jobs.country_tags_job(spark, dump, str(tmp_path / "y"), boxes, k=2, on_error="fail")
+    clean = tmp_path / "clean"
+    _write(str(clean / "c.tsv"), [_line("1", "paris", "paris"), _line("2", "paris", "100%")])
+    with pytest.raises(Exception, match="malformed tag escape"):
+        jobs.country_tags_job(spark, str(clean), str(tmp_path / "z"), boxes, k=2, on_error="fail")
+
+
 def test_k_must_be_positive(spark, tmp_path, dump):
     boxes = spark.createDataFrame(BOXES, BOX_SCHEMA)
     with pytest.raises(ValueError):
