@@ -23,9 +23,10 @@ from tagatlas.operators.common import with_computed_once
 # Edge of a grid cell, in degrees.
 GRID_DEGREES = 5.0
 
-# Most (cell, box) entries that are broadcast to every task; beyond this the
-# cell table is joined by a shuffle instead.
-MAX_BROADCAST_CELL_ENTRIES = 2_000_000
+# Most (cell, box) entries that are broadcast to every task (about 80 bytes
+# each, so at most about 40 MB); beyond this the cell table is joined by a
+# shuffle instead.
+MAX_BROADCAST_CELL_ENTRIES = 500_000
 
 _BOX_FIELDS = ["country_id", "country", "min_lon", "min_lat", "max_lon", "max_lat", "centre_lon", "centre_lat"]
 
@@ -178,6 +179,32 @@ def candidate_countries(points: DataFrame, boxes: DataFrame, lat: str = "latitud
     )
 
 
+def box_coverage(points: DataFrame, boxes: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Per box: ``contained`` (points inside it) and ``assigned`` (points it wins), zeros included.
+
+    One pass: each point's candidates are exploded once, flagged when they
+    are the point's choice, and counted per box with map-side combining.
+    """
+    joined, scored = _join_cells(points.select(lat, lon), boxes, lat, lon)
+    with_best = with_computed_once(joined, "_best", F.array_min(scored)).select(scored.alias("_cands"), "_best")
+    flagged = with_best.select(F.explode("_cands").alias("_c"), "_best").select(
+        F.col("_c.country_id").alias("country_id"), (F.col("_c") == F.col("_best")).alias("_won")
+    )
+    counts = flagged.groupBy("country_id").agg(
+        F.count(F.lit(1)).alias("contained"), F.count_if(F.col("_won")).alias("assigned")
+    )
+    return (
+        boxes.select("country_id", "country")
+        .join(F.broadcast(counts), "country_id", "left")
+        .select(
+            "country_id",
+            "country",
+            F.coalesce("contained", F.lit(0)).cast("bigint").alias("contained"),
+            F.coalesce("assigned", F.lit(0)).cast("bigint").alias("assigned"),
+        )
+    )
+
+
 def lookup_country(df: DataFrame, boxes: DataFrame, code: str = "country") -> DataFrame:
     """Add the id and box of each two-letter code; all null for an unknown code.
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tagatlas.session import checkpoint_root
 
-# Node tables up to this many rows are broadcast into the edge joins.
-MAX_BROADCAST_NODES = 2_000_000
+# Node tables up to this many rows (a tag and a number, some 40 bytes each)
+# are broadcast into the edge joins; larger ones are joined by a shuffle.
+MAX_BROADCAST_NODES = 1_000_000
 
 # Iterations between two reliable checkpoints of an iterative algorithm.
 CHECKPOINT_EVERY = 8

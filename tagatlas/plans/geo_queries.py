@@ -42,25 +42,7 @@ def unlocated_geotags(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_box_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per box: records it contains and records it wins."""
-    boxes = _boxes(spark, folder)
-    contained = candidate_countries(spark, folder).groupBy("country_id").agg(F.count(F.lit(1)).alias("contained"))
-    assigned = (
-        locate_photos(spark, folder)
-        .where(F.col("country_id").isNotNull())
-        .groupBy("country_id")
-        .agg(F.count(F.lit(1)).alias("assigned"))
-    )
-    return (
-        boxes.select("country_id", "country")
-        .join(contained, "country_id", "left")
-        .join(assigned, "country_id", "left")
-        .select(
-            "country_id",
-            "country",
-            F.coalesce("contained", F.lit(0)).cast("bigint").alias("contained"),
-            F.coalesce("assigned", F.lit(0)).cast("bigint").alias("assigned"),
-        )
-    )
+    return geo.box_coverage(geotagged_photos(spark, folder), _boxes(spark, folder))
 
 
 def geo_grid_density(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,31 +1,88 @@
 """Line readers for raw text and dump files.
 
 ``read_numbered_lines`` gives ``(path, line_no, line)`` rows with exact 1-based
-line numbers.  Each file is decoded from its bytes, so a leading byte-order
-mark and carriage returns stay part of the line text; lines end at LF only.
-A file is read by one task, the usual unit for line-numbered input; use
-``read_lines`` for splittable reading of very large files when line numbers
-are not needed.
+line numbers; lines end at LF only, so carriage returns stay in the text.
+
+* Files up to ``whole_file_limit`` bytes are decoded from their bytes, one
+  file per task, so a leading byte-order mark stays part of the first line.
+* Larger files are split across tasks like any text input.  Within a task
+  the rows of one split arrive in file order, so a line's number is the
+  number of lines in the file's earlier splits plus its position in its own
+  split; the per-split line counts form a small table (one row per split)
+  that is broadcast back to the lines.  The Hadoop line reader used for
+  these files drops a UTF-8 byte-order mark at the very start of a file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Files larger than this are split across tasks instead of decoded whole.
+WHOLE_FILE_LIMIT = 256 * 1024 * 1024
+
+# Most splits whose line offsets are broadcast (a file name and three numbers,
+# some 150 bytes each); more are joined by a shuffle.
+MAX_BROADCAST_SPLITS = 200_000
 
-def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+
+def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None,
+                        whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
     """One row per line of every file under ``path``: ``path, line_no, line``.
 
     ``path`` in the result is the file name relative to ``path``.  A final line
     feed ends the last line; it does not start an empty one.  Empty files give
     no rows.
     """
+    root = _qualified_root(spark, path)
+    listing = _binary_files(spark, path, glob)
+    small = listing.where(F.col("length") <= whole_file_limit).select("path", "content")
+    lines = numbered_lines_of(small, root)
+    large = [(r["path"], r["length"]) for r in listing.where(F.col("length") > whole_file_limit).select("path", "length").collect()]
+    if large:
+        lines = lines.unionByName(_split_numbered_lines(spark, [p for p, _ in large], sum(n for _, n in large), root))
+    return lines
+
+
+def _binary_files(spark: SparkSession, path: str, glob: str | None) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path).select("path", "content")
-    return numbered_lines_of(files, _qualified_root(spark, path))
+    return reader.load(path)
+
+
+def _split_numbered_lines(spark: SparkSession, files: list[str], total_bytes: int, root: str) -> DataFrame:
+    """Exactly numbered lines of large files read as splittable text."""
+    text = spark.read.option("lineSep", "\n").text(files).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    per_split = text.groupBy("file", "block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("file", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    split_bytes = _as_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    if total_bytes // max(split_bytes, 1) + len(files) <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    numbered = text.join(offsets, ["file", "block"])
+    rel = F.when(F.startswith(F.col("file"), F.lit(root)), F.substring(F.col("file"), len(root) + 1, 1 << 30)).otherwise(
+        F.col("file")
+    )
+    return numbered.select(
+        rel.alias("path"),
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
+
+
+def _as_bytes(value: str) -> int:
+    """A Spark size setting such as ``134217728``, ``128m`` or ``1g`` in bytes."""
+    text = value.strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
 
 
 def numbered_lines_of(files: DataFrame, root: str) -> DataFrame:

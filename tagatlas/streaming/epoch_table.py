@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.sources.reports import path_exists
@@ -41,12 +41,69 @@ def read_epochs(spark: SparkSession, table: str) -> DataFrame | None:
         raise
 
 
-def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For each key, the ``values`` of its row in the greatest epoch."""
-    packed = F.struct(*[F.col(v) for v in values])
-    return rows.groupBy(*keys).agg(F.max_by(packed, F.col(EPOCH)).alias("_v")).select(
-        *keys, *[F.col(f"_v.{v}").alias(v) for v in values]
+def latest_per_key(rows: DataFrame, keys: list[str], values: list[str], keep_epoch: bool = False) -> DataFrame:
+    """For each key, the ``values`` of its row in the greatest epoch (and that epoch if asked)."""
+    packed = F.struct(*[F.col(v) for v in values], F.col(EPOCH).alias("_e"))
+    out = rows.groupBy(*keys).agg(F.max_by(packed, F.col(EPOCH)).alias("_v")).select(
+        *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v._e").alias(EPOCH)
     )
+    return out if keep_epoch else out.drop(EPOCH)
+
+
+# Snapshots of a table's current view live in the sibling folder ``<table>__snapshots``.
+SNAPSHOTS = "__snapshots"
+
+
+def _snapshot_epochs(spark: SparkSession, table: str) -> list[int]:
+    root = f"{table}{SNAPSHOTS}"
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            found.append(int(name[len("upto="):]))
+    return sorted(found)
+
+
+def read_compacted(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows that decide the current view: the newest snapshot plus the epochs after it.
+
+    Epoch partitions up to the snapshot are pruned by the partition filter,
+    so reads do not grow with the age of the stream.
+    """
+    rows = read_epochs(spark, table)
+    snaps = _snapshot_epochs(spark, table)
+    if not snaps:
+        return rows
+    upto = snaps[-1]
+    base = spark.read.parquet(f"{table}{SNAPSHOTS}/upto={upto}")
+    if rows is None:
+        return base
+    newer = rows.where(F.col(EPOCH) > upto)
+    return base.unionByName(newer.select(*base.columns))
+
+
+def compact(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> int | None:
+    """Write the current view (latest row per key, with its epoch) as a new snapshot.
+
+    Returns the epoch the snapshot covers, or None when there is nothing new.
+    Existing partitions and snapshots are left as they are.
+    """
+    rows = read_compacted(spark, table)
+    if rows is None:
+        return None
+    upto = rows.agg(F.max(EPOCH)).first()[0]
+    snaps = _snapshot_epochs(spark, table)
+    if upto is None or (snaps and snaps[-1] >= upto):
+        return None
+    latest_per_key(rows, keys, values, keep_epoch=True).withColumn(EPOCH, F.col(EPOCH).cast("bigint")).write.parquet(
+        f"{table}{SNAPSHOTS}/upto={upto}"
+    )
+    return int(upto)
 
 
 def last_epoch(rows: DataFrame, before: int | None = None) -> DataFrame:
@@ -57,4 +114,4 @@ def last_epoch(rows: DataFrame, before: int | None = None) -> DataFrame:
     return rows.join(F.broadcast(top), rows[EPOCH] == top["_e"]).drop("_e")
 
 
-__all__ = ["EPOCH", "write_epoch", "read_epochs", "latest_per_key", "last_epoch", "Window"]
+__all__ = ["EPOCH", "write_epoch", "read_epochs", "read_compacted", "compact", "latest_per_key", "last_epoch"]

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagatlas.functions.time import epoch_seconds_to_timestamp
 from tagatlas.operators import ingest, ranking, records, tags, text
 from tagatlas.sources.tables import PHOTO_COLUMNS, PHOTO_SCHEMA
-from tagatlas.streaming.epoch_table import EPOCH, last_epoch, latest_per_key, read_epochs, write_epoch
+from tagatlas.streaming.epoch_table import EPOCH, last_epoch, latest_per_key, read_compacted, read_epochs, write_epoch
 from tagatlas.plans.jobs import BATCH_SCHEMA
 
 TEXT_LINE_SCHEMA = "path string, line_no bigint, line string"
@@ -72,7 +72,7 @@ def start_country_tag_counts(photos: DataFrame, boxes: DataFrame, table: str, ch
 
 def current_counts(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
     """The current totals: for each key, its value in the latest micro-batch that changed it."""
-    rows = read_epochs(spark, table)
+    rows = read_compacted(spark, table)
     if rows is None:
         raise FileNotFoundError(f"no micro-batch published yet under {table}")
     return latest_per_key(rows, keys, values)

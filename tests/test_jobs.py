@@ -145,3 +145,22 @@ def test_rank_stored_counts_job(spark, tmp_path):
     assert sorted((r["country"], r["tag"], r["n"], r["batches"]) for r in merged.collect()) == [
         ("BE", "frites", 9, 1), ("FR", "paris", 2, 1), ("FR", "zoo", 3, 1),
     ]
+
+
+def test_split_reading_numbers_lines_like_whole_files(spark, tmp_path):
+    # Invented text files, one large enough to be cut into many small splits.
+    src = tmp_path / "big"
+    long_lines = [f"line {i} " + "x" * (i % 37) + ("\r" if i % 11 == 0 else "") for i in range(5000)]
+    _write(str(src / "a" / "one.txt"), long_lines)
+    _write(str(src / "two.txt"), ["", "b", "", "c , "] * 300)
+    whole = read_numbered_lines(spark, str(src))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = read_numbered_lines(spark, str(src), whole_file_limit=0)
+        got = sorted((r["path"], r["line_no"], r["line"]) for r in split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = sorted((r["path"], r["line_no"], r["line"]) for r in whole.collect())
+    assert got == want
+    assert len(got) == 5000 + 1200

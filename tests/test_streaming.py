@@ -51,6 +51,20 @@ def test_counts_survive_a_restart(spark, sf001, tmp_path):
     assert read_epochs(spark, table).select("epoch").distinct().count() == 4
 
 
+def test_compaction_keeps_the_view(spark, tmp_path):
+    from tagatlas.streaming.epoch_table import compact
+
+    table = str(tmp_path / "t")
+    schema = "country string, tag string, n bigint"
+    write_epoch(spark.createDataFrame([("FR", "zoo", 1), ("FR", "art", 2)], schema), table, 0)
+    write_epoch(spark.createDataFrame([("FR", "zoo", 5)], schema), table, 1)
+    assert compact(spark, table, ["country", "tag"], ["n"]) == 1
+    assert compact(spark, table, ["country", "tag"], ["n"]) is None
+    write_epoch(spark.createDataFrame([("FR", "art", 7), ("BE", "frites", 1)], schema), table, 2)
+    got = sorted(tuple(r) for r in sj.current_counts(spark, table, ["country", "tag"], ["n"]).collect())
+    assert got == [("BE", "frites", 1), ("FR", "art", 7), ("FR", "zoo", 5)]
+
+
 def test_top_tags_after_every_micro_batch(spark, sf001, tmp_path):
     photos = read_table(spark, sf001, "photos")
     boxes = read_table(spark, sf001, "country_boxes")
