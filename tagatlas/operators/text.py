@@ -22,17 +22,22 @@ def token_array(line: Column) -> Column:
 
 
 def tokenize(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
-    """One row per token: ``keep`` columns, 1-based ``pos`` and ``word``."""
+    """One row per token: ``keep`` columns, 1-based ``pos`` and ``word``.
+
+    The line is exploded into raw pieces first and each piece is cleaned as a
+    plain column expression, which runs as generated code (a lambda over the
+    array would be interpreted).
+    """
     keep = keep if keep is not None else [c for c in ("path", "line_no") if c in lines.columns]
-    return lines.select(*keep, F.posexplode(token_array(F.col(line))).alias("pos", "word")).withColumn(
-        "pos", (F.col("pos") + 1).cast("int")
-    )
+    pieces = lines.select(*keep, F.posexplode(split_dropping_trailing(F.col(line), " ")).alias("pos", "_piece"))
+    return pieces.select(*keep, (F.col("pos") + 1).cast("int").alias("pos"), clean_token(F.col("_piece")).alias("word"))
 
 
 def words(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Tokens without positions: ``keep`` columns and ``word``."""
     keep = keep or []
-    return lines.select(*keep, F.explode(token_array(F.col(line))).alias("word"))
+    pieces = lines.select(*keep, F.explode(split_dropping_trailing(F.col(line), " ")).alias("_piece"))
+    return pieces.select(*keep, clean_token(F.col("_piece")).alias("word"))
 
 
 def word_count(lines: DataFrame, line: str = "line") -> DataFrame:
