@@ -9,7 +9,6 @@ from tagatlas.functions.strings import form_decode, split_dropping_trailing
 from tagatlas.functions.geo import parse_degrees
 from tagatlas.operators.geo import filter_located, geotagged, locate_country
 from tagatlas.operators.ranking import top_k
-from tagatlas.sources.tables import PHOTO_COLUMNS
 
 
 def distinct_records(photos: DataFrame) -> DataFrame:
@@ -147,7 +146,6 @@ def capture_devices_per_country(photos: DataFrame, boxes: DataFrame, k: int = 3)
 
 
 __all__ = [
-    "PHOTO_COLUMNS",
     "distinct_records",
     "latest_versions",
     "upsert_latest",

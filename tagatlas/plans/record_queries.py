@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from pyspark.sql import functions as F
 
-from tagatlas.operators import ingest, records, tags
+from tagatlas.operators import ingest, ranking, records, tags
 from tagatlas.sources.tables import PHOTO_COLUMNS, read_table
 
 
@@ -77,7 +78,24 @@ def merge_tag_count_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_tags_from_stored_counts(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ranking stage restarted from stored batch counts."""
-    from tagatlas.operators.ranking import top_tags
-
     merged = merge_tag_count_batches(spark, folder).select("country", "tag", "n")
-    return top_tags(merged, k).select("country", "tag", "n", "tag_rank")
+    return ranking.top_tags(merged, k).select("country", "tag", "n", "tag_rank")
+
+
+def uploader_share_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, the largest uploader of located records and the share of records they hold.
+
+    Columns: country, records, top_user, top_records, share.  Ties go to the
+    smallest user id.
+    """
+    located = records.located_records(_photos(spark, folder), _boxes(spark, folder), ["user_nsid"])
+    per_user = located.groupBy("country", "user_nsid").agg(F.count(F.lit(1)).alias("top_records"))
+    top = ranking.top_k(per_user, ["country"], [F.col("top_records").desc(), F.col("user_nsid").asc()], 1, "_r")
+    totals = per_user.groupBy("country").agg(F.sum("top_records").cast("bigint").alias("records"))
+    return top.join(totals, "country").select(
+        "country",
+        "records",
+        F.col("user_nsid").alias("top_user"),
+        "top_records",
+        (F.col("top_records") / F.col("records")).alias("share"),
+    )

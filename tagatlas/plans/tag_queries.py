@@ -144,3 +144,31 @@ def _located_records_tag_sets(spark: SparkSession, folder: str) -> DataFrame:
     placed = geo.filter_located(geo.locate_country(geo.geotagged(photos), _boxes(spark, folder)))
     listed = tags.decoded_tag_list(placed)
     return listed.select("country", F.array_distinct(F.filter("tag_list", lambda t: t != "")).alias("tags"))
+
+
+def country_tag_lift(spark: SparkSession, folder: str, k: int = 5, min_count: int = 5) -> DataFrame:
+    """Per country, the ``k`` tags most over-represented there compared with all countries.
+
+    lift = (n / country's occurrences) / (tag's occurrences / all occurrences),
+    over pairs seen at least ``min_count`` times; ties by n descending, then
+    tag.  Columns: country, tag, n, lift, tag_rank.
+    """
+    counts = tag_counts(spark, folder)
+    per_country = counts.groupBy("country").agg(F.sum("n").alias("country_n"))
+    per_tag = counts.groupBy("tag").agg(F.sum("n").alias("tag_n"))
+    total = counts.agg(F.sum("n").alias("total_n")).withColumn("_one", F.lit(1))
+    lifted = (
+        counts.where(F.col("n") >= min_count)
+        .join(F.broadcast(per_country), "country")
+        .join(per_tag, "tag")
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
+        .select(
+            "country",
+            "tag",
+            "n",
+            ((F.col("n") / F.col("country_n")) / (F.col("tag_n") / F.col("total_n"))).alias("lift"),
+        )
+    )
+    order = [F.col("lift").desc(), F.col("n").desc(), F.col("tag").asc()]
+    return ranking.top_k(lifted, ["country"], order, k, "tag_rank").select("country", "tag", "n", "lift", "tag_rank")

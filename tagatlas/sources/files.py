@@ -34,7 +34,7 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None,
     feed ends the last line; it does not start an empty one.  Empty files give
     no rows.
     """
-    root = _qualified_root(spark, path)
+    root = qualified_root(spark, path)
     listing = _binary_files(spark, path, glob)
     small = listing.where(F.col("length") <= whole_file_limit).select("path", "content")
     lines = numbered_lines_of(small, root)
@@ -115,7 +115,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-def _qualified_root(spark: SparkSession, path: str) -> str:
+def qualified_root(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` as the file sources report it, with a final '/'."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

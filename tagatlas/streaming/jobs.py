@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagatlas.functions.time import epoch_seconds_to_timestamp
 from tagatlas.operators import ingest, ranking, records, tags, text
-from tagatlas.sources.tables import PHOTO_COLUMNS, PHOTO_SCHEMA
+from tagatlas.sources.files import numbered_lines_of, qualified_root
+from tagatlas.sources.tables import BATCH_SCHEMA, PHOTO_COLUMNS, PHOTO_SCHEMA
 from tagatlas.streaming.epoch_table import EPOCH, last_epoch, latest_per_key, read_compacted, read_epochs, write_epoch
-from tagatlas.plans.jobs import BATCH_SCHEMA
 
 TEXT_LINE_SCHEMA = "path string, line_no bigint, line string"
 
@@ -223,9 +223,7 @@ def start_photo_lines_ingest(spark: SparkSession, folder: str, records_table: st
     its bytes; its lines are numbered and parsed exactly as the batch ingest
     does.  Both tables are written per micro-batch.
     """
-    from tagatlas.sources.files import _qualified_root
-
-    root = _qualified_root(spark, folder)
+    root = qualified_root(spark, folder)
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -236,7 +234,7 @@ def start_photo_lines_ingest(spark: SparkSession, folder: str, records_table: st
     files = reader.load(folder).select("path", "content")
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        lines = _numbered(batch, root).persist()
+        lines = numbered_lines_of(batch, root).persist()
         write_epoch(ingest.parse_photo_lines(lines), records_table, epoch_id)
         write_epoch(ingest.quarantine_lines(lines), quarantine_table, epoch_id)
         lines.unpersist()
@@ -246,12 +244,6 @@ def start_photo_lines_ingest(spark: SparkSession, folder: str, records_table: st
     return writer.start()
 
 
-def _numbered(files: DataFrame, root: str) -> DataFrame:
-    from tagatlas.sources.files import numbered_lines_of
-
-    return numbered_lines_of(files, root)
-
-
 def current_ingested(spark: SparkSession, table: str) -> DataFrame:
     """Every committed row of an ingest table, without the epoch column."""
     rows = read_epochs(spark, table)
