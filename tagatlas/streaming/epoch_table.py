@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,6 +95,11 @@ def compact(spark: SparkSession, table: str, keys: list[str], values: list[str])
     Returns the epoch the snapshot covers, or None when there is nothing new.
     Existing partitions and snapshots are left as they are.
     """
+    return compact_with(spark, table, lambda rows: latest_per_key(rows, keys, values, keep_epoch=True))
+
+
+def compact_with(spark: SparkSession, table: str, reduce: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Write ``reduce`` of the deciding rows as a new snapshot; ``reduce`` keeps the epoch column."""
     rows = read_compacted(spark, table)
     if rows is None:
         return None
@@ -100,7 +107,7 @@ def compact(spark: SparkSession, table: str, keys: list[str], values: list[str])
     snaps = _snapshot_epochs(spark, table)
     if upto is None or (snaps and snaps[-1] >= upto):
         return None
-    latest_per_key(rows, keys, values, keep_epoch=True).withColumn(EPOCH, F.col(EPOCH).cast("bigint")).write.parquet(
+    reduce(rows).withColumn(EPOCH, F.col(EPOCH).cast("bigint")).write.parquet(
         f"{table}{SNAPSHOTS}/upto={upto}"
     )
     return int(upto)
@@ -114,4 +121,4 @@ def last_epoch(rows: DataFrame, before: int | None = None) -> DataFrame:
     return rows.join(F.broadcast(top), rows[EPOCH] == top["_e"]).drop("_e")
 
 
-__all__ = ["EPOCH", "write_epoch", "read_epochs", "read_compacted", "compact", "latest_per_key", "last_epoch"]
+__all__ = ["EPOCH", "write_epoch", "read_epochs", "read_compacted", "compact", "compact_with", "latest_per_key", "last_epoch"]

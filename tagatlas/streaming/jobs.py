@@ -21,7 +21,15 @@ from tagatlas.functions.time import epoch_seconds_to_timestamp
 from tagatlas.operators import ingest, ranking, records, tags, text
 from tagatlas.sources.files import numbered_lines_of, qualified_root
 from tagatlas.sources.tables import BATCH_SCHEMA, PHOTO_COLUMNS, PHOTO_SCHEMA
-from tagatlas.streaming.epoch_table import EPOCH, last_epoch, latest_per_key, read_compacted, read_epochs, write_epoch
+from tagatlas.streaming.epoch_table import (
+    EPOCH,
+    compact_with,
+    last_epoch,
+    latest_per_key,
+    read_compacted,
+    read_epochs,
+    write_epoch,
+)
 
 TEXT_LINE_SCHEMA = "path string, line_no bigint, line string"
 
@@ -199,17 +207,28 @@ def start_latest_photo_state(photos: DataFrame, table: str, checkpoint: str, ava
     return _start(photos, "append", checkpoint, sink, available_now, "latest_photo_state")
 
 
-def current_records(spark: SparkSession, table: str) -> DataFrame:
-    """One row per photo: the current record of the upserted table."""
-    rows = read_epochs(spark, table)
-    if rows is None:
-        raise FileNotFoundError(f"no micro-batch published yet under {table}")
+def _current_record_rows(rows: DataFrame) -> DataFrame:
+    """Per photo, the row with the greatest fetched_at, the earliest epoch on ties; epoch kept."""
     rest = [c for c in PHOTO_COLUMNS if c not in ("photo_id", "fetched_at")]
     packed = F.struct(F.col("fetched_at").alias("_v"), (-F.col(EPOCH)).alias("_e"), *[F.col(c) for c in rest])
     best = rows.groupBy("photo_id").agg(F.max(packed).alias("_b"))
     return best.select(
-        "photo_id", *[F.col(f"_b.{c}").alias(c) for c in rest], F.col("_b._v").alias("fetched_at")
-    ).select(*PHOTO_COLUMNS)
+        "photo_id", *[F.col(f"_b.{c}").alias(c) for c in rest], F.col("_b._v").alias("fetched_at"),
+        (-F.col("_b._e")).alias(EPOCH),
+    )
+
+
+def current_records(spark: SparkSession, table: str) -> DataFrame:
+    """One row per photo: the current record of the upserted table."""
+    rows = read_compacted(spark, table)
+    if rows is None:
+        raise FileNotFoundError(f"no micro-batch published yet under {table}")
+    return _current_record_rows(rows).select(*PHOTO_COLUMNS)
+
+
+def compact_records(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the current records so that later reads skip the older micro-batches."""
+    return compact_with(spark, table, _current_record_rows)
 
 
 # --- dump files landing in a folder -------------------------------------------------------
@@ -285,6 +304,7 @@ __all__ = [
     "start_photo_dedup",
     "start_latest_photo_state",
     "current_records",
+    "compact_records",
     "start_photo_lines_ingest",
     "current_ingested",
     "start_tag_count_totals",

@@ -97,6 +97,8 @@ def test_dedup_and_latest_state_do_not_depend_on_order(spark, sf001, tmp_path):
     _same(spark.read.parquet(str(tmp_path / "d")), photos.distinct())
     sj.run(sj.start_latest_photo_state(sj.parquet_stream(spark, src, PHOTO_SCHEMA, 1), str(tmp_path / "s"), str(tmp_path / "ck2")))
     _same(sj.current_records(spark, str(tmp_path / "s")), records.upsert_latest(None, photos))
+    assert sj.compact_records(spark, str(tmp_path / "s")) == 3
+    _same(sj.current_records(spark, str(tmp_path / "s")), records.upsert_latest(None, photos))
 
 
 def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
