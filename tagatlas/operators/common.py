@@ -17,3 +17,14 @@ def with_computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     times per row.
     """
     return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def fail_rows(df: DataFrame, col: str, bad: Column, message: Column) -> DataFrame:
+    """Stop the job at the first row where ``bad`` holds; keep rows where ``col`` is not null.
+
+    The error is raised from the value of ``col`` itself, which the not-null
+    filter must evaluate, so it cannot be skipped by reordering predicates
+    or pruning columns.
+    """
+    checked = df.withColumn(col, F.when(bad, F.raise_error(message)).otherwise(F.col(col)))
+    return checked.where(F.col(col).isNotNull())

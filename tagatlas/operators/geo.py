@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.functions.geo import centre_distance, parse_degrees
-from tagatlas.operators.common import with_computed_once
+from tagatlas.operators.common import fail_rows, with_computed_once
 
 # Edge of a grid cell, in degrees.
 GRID_DEGREES = 5.0
@@ -31,23 +31,33 @@ MAX_BROADCAST_CELL_ENTRIES = 500_000
 _BOX_FIELDS = ["country_id", "country", "min_lon", "min_lat", "max_lon", "max_lat", "centre_lon", "centre_lat"]
 
 
-def geotagged(photos: DataFrame, lat: str = "latitude", lon: str = "longitude", tags: str = "user_tags") -> DataFrame:
+def geotagged(photos: DataFrame, lat: str = "latitude", lon: str = "longitude", tags: str = "user_tags",
+              on_error: str = "drop") -> DataFrame:
     """Records whose latitude, longitude and tags are all present, coordinates as doubles.
 
     Empty strings count as absent.  A record whose coordinate does not parse is
-    dropped; 'NaN' parses and values out of range stay.
+    dropped, or stops the job with ``on_error='fail'``; 'NaN' parses and
+    values out of range stay.
     """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     present = (
         F.col(lat).isNotNull() & (F.col(lat) != "")
         & F.col(lon).isNotNull() & (F.col(lon) != "")
         & F.col(tags).isNotNull() & (F.col(tags) != "")
     )
-    return (
+    parsed = (
         photos.where(present)
+        .withColumn("_raw_lat", F.col(lat))
+        .withColumn("_raw_lon", F.col(lon))
         .withColumn(lat, parse_degrees(F.col(lat)))
         .withColumn(lon, parse_degrees(F.col(lon)))
-        .where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     )
+    bad = F.col(lat).isNull() | F.col(lon).isNull()
+    if on_error == "fail":
+        message = F.concat(F.lit("coordinate is not a number: "), F.col("_raw_lat"), F.lit(", "), F.col("_raw_lon"))
+        parsed = fail_rows(parsed, lat, bad, message)
+    return parsed.where(~bad).drop("_raw_lat", "_raw_lon")
 
 
 def _cell_index(value: Column, limit: int) -> Column:

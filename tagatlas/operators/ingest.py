@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tagatlas.functions.geo import parse_degrees
 from tagatlas.functions.strings import strip_final_comma, trim_control
-from tagatlas.operators.common import with_computed_once
+from tagatlas.operators.common import fail_rows, with_computed_once
 from tagatlas.sources.tables import PHOTO_FIELDS
 
 MIN_FIELDS = 12
@@ -49,13 +49,6 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return with_computed_once(lines, "_fields", _fields(F.col(line))).withColumn("reason", reason)
 
 
-def _fail_on(reason: Column, what: Column) -> Column:
-    """A filter condition that stops the job at the first unusable line."""
-    return F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("unusable dump line ("), reason, F.lit("): "), what))).otherwise(
-        F.lit(True)
-    )
-
-
 def parse_photo_lines(lines: DataFrame, on_error: str = "quarantine", keep: list[str] | None = None) -> DataFrame:
     """Usable lines as records: ``keep`` columns (default path, line_no) then the 23 fields.
 
@@ -67,8 +60,8 @@ def parse_photo_lines(lines: DataFrame, on_error: str = "quarantine", keep: list
     keep = keep if keep is not None else [c for c in ("path", "line_no") if c in lines.columns]
     classified = classify_lines(lines)
     if on_error == "fail":
-        where = F.col("line").isNotNull() & _fail_on(F.col("reason"), F.col("line"))
-        usable = classified.where(where)
+        message = F.concat(F.lit("unusable dump line ("), F.col("reason"), F.lit("): "), F.col("line"))
+        usable = fail_rows(classified, "_fields", F.col("reason").isNotNull(), message)
     else:
         usable = classified.where(F.col("reason").isNull())
     return usable.select(*keep, *[F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(PHOTO_FIELDS)])

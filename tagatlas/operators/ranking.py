@@ -57,6 +57,23 @@ def frequency_order() -> list[Column]:
     return [F.col("country").asc(), F.col("n").desc(), F.col("tag").asc()]
 
 
+def sort_by_frequency(counts: DataFrame) -> DataFrame:
+    """Counted rows in report order: country ascending, count descending, tag ascending."""
+    return counts.orderBy(*frequency_order())
+
+
+def sort_by_key(df: DataFrame, keys: list[str], single_file: bool = False) -> DataFrame:
+    """Rows ordered by ``keys`` (byte order for strings).
+
+    A global sort range-partitions the rows; ``single_file`` instead gathers
+    them into one partition sorted within it, meant for small results that
+    must land in one file.
+    """
+    if single_file:
+        return df.repartition(1).sortWithinPartitions(*keys)
+    return df.orderBy(*keys)
+
+
 def report_lines(ranked: DataFrame) -> DataFrame:
     """``line_pos, line`` of the tab-separated top-tags report, in written order.
 

@@ -11,21 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.functions.strings import form_decode, split_dropping_trailing
-from tagatlas.operators.common import with_computed_once
+from tagatlas.operators.common import fail_rows, with_computed_once
 from tagatlas.operators.geo import filter_located, geotagged, locate_country
 
 
-def decoded_tag_list(df: DataFrame, tags: str = "user_tags", out: str = "tag_list") -> DataFrame:
-    """Add ``out``: the decoded tag list; records with a malformed escape are dropped."""
+def decoded_tag_list(df: DataFrame, tags: str = "user_tags", out: str = "tag_list", on_error: str = "drop") -> DataFrame:
+    """Add ``out``: the decoded tag list.
+
+    A record with a malformed escape is dropped, or stops the job with
+    ``on_error='fail'``.
+    """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     decoded = with_computed_once(df, "_decoded", form_decode(F.col(tags)))
+    if on_error == "fail":
+        bad = F.col("_decoded").isNull() & F.col(tags).isNotNull()
+        decoded = fail_rows(decoded, "_decoded", bad, F.concat(F.lit("malformed tag escape: "), F.col(tags)))
     return decoded.where(F.col("_decoded").isNotNull()).withColumn(
         out, split_dropping_trailing(F.col("_decoded"), ",")
     ).drop("_decoded")
 
 
-def explode_tags(df: DataFrame, tags: str = "user_tags", with_position: bool = False) -> DataFrame:
+def explode_tags(df: DataFrame, tags: str = "user_tags", with_position: bool = False,
+                 on_error: str = "drop") -> DataFrame:
     """One row per tag occurrence, column ``tag`` (and 1-based ``tag_pos``)."""
-    listed = decoded_tag_list(df, tags)
+    listed = decoded_tag_list(df, tags, on_error=on_error)
     if with_position:
         return listed.select("*", F.posexplode("tag_list").alias("tag_pos", "tag")).withColumn(
             "tag_pos", (F.col("tag_pos") + 1).cast("int")

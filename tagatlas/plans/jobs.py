@@ -49,21 +49,19 @@ def located_record_tags(records: DataFrame, boxes: DataFrame, on_error: str = "q
     With ``on_error='fail'`` the job raises at the first such record.
     """
     base = records.select("path", "line_no", "photo_id", "latitude", "longitude", "user_tags")
-    placed = geo.filter_located(geo.locate_country(geo.geotagged(base), boxes))
-    if on_error == "fail":
-        malformed = form_decode(F.col("user_tags")).isNull()
-        placed = placed.where(
-            F.when(malformed, F.raise_error(F.concat(F.lit("malformed tag escape: "), F.col("user_tags")))).otherwise(
-                F.lit(True)
-            )
-        )
+    placed = geo.filter_located(geo.locate_country(geo.geotagged(base, on_error=geo_policy(on_error)), boxes))
     bad = placed.where(form_decode(F.col("user_tags")).isNull()).select(
         "path", "line_no", F.lit("bad_escape").alias("reason"), F.col("user_tags").alias("line")
     )
-    occurrences = tags.explode_tags(placed).select("photo_id", "country", "tag")
+    occurrences = tags.explode_tags(placed, on_error=geo_policy(on_error)).select("photo_id", "country", "tag")
     return occurrences, bad
 
 
+def geo_policy(on_error: str) -> str:
+    """The record-level policy that matches a job's ``on_error``."""
+    return "fail" if on_error == "fail" else "drop"
+
+
 @dataclass
 class TagJobResult:
     """What ``country_tags_job`` produced: the selected rows and the quarantine."""

@@ -115,3 +115,24 @@ def test_merge_count_batches_counts_a_redelivered_batch_once(spark):
     parts = halves[0].unionByName(halves[1])
     again = {(r["country"], r["tag"]): (r["n"], r["batches"]) for r in tags.merge_count_batches(parts).collect()}
     assert again == got
+
+
+def test_fail_policies(spark):
+    from tagatlas.operators import geo
+
+    boxes = spark.createDataFrame(BOXES, BOX_SCHEMA)
+    photos = _photos(spark)
+    with pytest.raises(Exception, match="malformed tag escape"):
+        tags.explode_tags(geo.filter_located(geo.locate_country(geo.geotagged(photos), boxes)), on_error="fail").collect()
+    bad = photos.limit(1).withColumn("latitude", F.lit("abc"))
+    with pytest.raises(Exception, match="not a number"):
+        geo.geotagged(bad, on_error="fail").collect()
+    assert geo.geotagged(bad).count() == 0
+
+
+def test_sort_helpers(located):
+    counts = tags.count_tags(located)
+    ordered = [(r["country"], r["n"], r["tag"]) for r in ranking.sort_by_frequency(counts).collect()]
+    assert ordered == sorted(ordered, key=lambda t: (t[0], -t[1], t[2].encode()))
+    keyed = [r["tag"] for r in ranking.sort_by_key(counts, ["tag", "country"], single_file=True).collect()]
+    assert keyed == sorted(keyed, key=lambda t: t.encode())
