@@ -131,37 +131,57 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
     return linked.select("tag", "rank").unionByName(dangling)
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+
+
+def _normalized(pairs: DataFrame) -> DataFrame:
+    """Undirected edges ``a < b`` from directed pairs ``(x, y)``, without self loops or repeats."""
+    return (
+        pairs.where(F.col("x") != F.col("y"))
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
+    d = _both_ways(edges)
+    smallest = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return _normalized(d.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("x"), F.col("m").alias("y")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    lower = _both_ways(edges).where(F.col("v") < F.col("u"))
+    smallest = lower.groupBy("u").agg(F.min("v").alias("m"))
+    moved = lower.join(smallest, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
+    own = smallest.select(F.col("u").alias("x"), F.col("m").alias("y"))
+    return _normalized(moved.unionByName(own))
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``tag, component, size``: component is the smallest tag of the connected component.
 
-    Min-label propagation: every node takes the smallest label among itself
-    and its neighbours until no label changes.
+    Alternating large-star and small-star steps (Kiveris et al., 2014) turn
+    the graph into stars around each component's smallest node in a
+    logarithmic number of rounds, with every step linear in the number of
+    edges.  Each round is checkpointed.
     """
     nodes = _checkpoint(spark, nodes.select("tag"))
-    n_nodes = nodes.count()
-    edges = _checkpoint(spark, edges)
-    undirected = _checkpoint(
-        spark,
-        edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst")).unionByName(
-            edges.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"))
-        ),
-    )
-    labels = nodes.select("tag", F.col("tag").alias("label"))
-    for it in range(1, max_iter + 1):
-        src_labels = _maybe_broadcast(labels.select(F.col("tag").alias("src"), "label"), n_nodes)
-        offered = undirected.join(src_labels, "src").groupBy("dst").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, labels["tag"] == offered["dst"], "left").select(
-            "tag",
-            F.col("label").alias("old"),
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-            .otherwise(F.col("label"))
-            .alias("label"),
-        )
-        updated = _checkpoint(spark, updated) if it % CHECKPOINT_EVERY == 0 else updated.cache()
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = updated.select("tag", "label")
+    current = _checkpoint(spark, edges.select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b")))
+    for _ in range(max_rounds):
+        updated = _checkpoint(spark, _small_star(_large_star(current)))
+        changed = updated.exceptAll(current).limit(1).count() + current.exceptAll(updated).limit(1).count()
+        current = updated
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("tag", F.col("label").alias("component"), "size")
+    # Every node now links only to its component's smallest node.
+    labels = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+    labelled = nodes.join(labels, nodes["tag"] == labels["u"], "left").select(
+        "tag", F.coalesce(F.col("component"), F.col("tag")).alias("component")
+    )
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labelled.join(sizes, "component").select("tag", "component", "size")

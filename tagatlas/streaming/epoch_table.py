@@ -113,12 +113,24 @@ def compact_with(spark: SparkSession, table: str, reduce: Callable[[DataFrame],
     return int(upto)
 
 
-def last_epoch(rows: DataFrame, before: int | None = None) -> DataFrame:
-    """Rows of the greatest epoch (below ``before`` when given)."""
-    if before is not None:
-        rows = rows.where(F.col(EPOCH) < before)
-    top = rows.agg(F.max(EPOCH).alias("_e"))
-    return rows.join(F.broadcast(top), rows[EPOCH] == top["_e"]).drop("_e")
+def committed_epochs(spark: SparkSession, table: str) -> list[int]:
+    """The epochs with a committed partition, from the folder names alone."""
+    if not path_exists(spark, table):
+        return []
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(table)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{EPOCH}="
+    return sorted(int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(base)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def read_last_epoch(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The rows of the greatest committed epoch (below ``before`` when given), reading that partition only."""
+    epochs = [e for e in committed_epochs(spark, table) if before is None or e < before]
+    if not epochs:
+        return None
+    return spark.read.parquet(f"{table}/{EPOCH}={epochs[-1]}").withColumn(EPOCH, F.lit(epochs[-1]).cast("bigint"))
 
 
-__all__ = ["EPOCH", "write_epoch", "read_epochs", "read_compacted", "compact", "compact_with", "latest_per_key", "last_epoch"]
+__all__ = ["EPOCH", "write_epoch", "read_epochs", "read_compacted", "compact", "compact_with", "latest_per_key", "committed_epochs", "read_last_epoch"]

@@ -23,11 +23,12 @@ from tagatlas.sources.files import numbered_lines_of, qualified_root
 from tagatlas.sources.tables import BATCH_SCHEMA, PHOTO_COLUMNS, PHOTO_SCHEMA
 from tagatlas.streaming.epoch_table import (
     EPOCH,
+    committed_epochs,
     compact_with,
-    last_epoch,
     latest_per_key,
     read_compacted,
     read_epochs,
+    read_last_epoch,
     write_epoch,
 )
 
@@ -105,13 +106,13 @@ def start_top_tags(photos: DataFrame, boxes: DataFrame, counts_table: str, ranki
         spark = batch.sparkSession
         batch = batch.persist()
         write_epoch(batch, counts_table, epoch_id)
-        published = read_epochs(spark, ranking_table)
-        if published is not None and published.where(F.col(EPOCH) == epoch_id).limit(1).count() > 0:
+        if epoch_id in committed_epochs(spark, ranking_table):
             batch.unpersist()
             return
         candidates = batch.select("country", "tag", "n")
-        if published is not None:
-            previous = last_epoch(published, before=epoch_id).select("country", "tag", "n")
+        previous = read_last_epoch(spark, ranking_table, before=epoch_id)
+        if previous is not None:
+            previous = previous.select("country", "tag", "n")
             candidates = candidates.unionByName(previous).groupBy("country", "tag").agg(F.max("n").alias("n"))
         ranked = ranking.top_tags(candidates, k).select("country", "tag", "n", "tag_rank")
         write_epoch(ranked, ranking_table, epoch_id)
@@ -122,10 +123,10 @@ def start_top_tags(photos: DataFrame, boxes: DataFrame, counts_table: str, ranki
 
 def current_ranking(spark: SparkSession, ranking_table: str) -> DataFrame:
     """The ranking published by the latest micro-batch."""
-    rows = read_epochs(spark, ranking_table)
+    rows = read_last_epoch(spark, ranking_table)
     if rows is None:
         raise FileNotFoundError(f"no ranking published yet under {ranking_table}")
-    return last_epoch(rows).select("country", "tag", "n", "tag_rank")
+    return rows.select("country", "tag", "n", "tag_rank")
 
 
 # --- word counts with the blank-line counter ----------------------------------------------

@@ -62,3 +62,18 @@ def test_pairs_are_within_records(spark):
     sets = _sets(spark)
     edges = {(r["tag_a"], r["tag_b"]): r["w"] for r in graph.cooccurrence_edges(sets).collect()}
     assert edges[("a", "b")] == 3 and edges[("e", "f")] == 2 and ("a", "d") not in edges
+
+
+def test_components_of_a_long_chain(spark):
+    # Invented tags t000 - t299 linked in a chain in shuffled order, plus a separate pair.
+    import random
+
+    names = [f"t{i:03d}" for i in range(300)]
+    order = names[:]
+    random.Random(5).shuffle(order)
+    sets = [[order[i], order[i + 1]] for i in range(len(order) - 1)] + [["x1", "x2"]]
+    df = spark.createDataFrame([(s,) for s in sets], "tags array<string>").select(graph.tag_set("tags").alias("tags"))
+    got = {r["tag"]: (r["component"], r["size"]) for r in graph.connected_components(
+        spark, graph.nodes_of(df), graph.cooccurrence_edges(df)).collect()}
+    assert got["x2"] == ("x1", 2)
+    assert all(got[n] == ("t000", 300) for n in names)
