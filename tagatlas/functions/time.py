@@ -10,3 +10,9 @@ def epoch_seconds_to_timestamp(text: Column) -> Column:
     """Epoch seconds stored as text to a timestamp; null unless the text is an integer."""
     seconds = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
     return F.timestamp_seconds(seconds)
+
+
+def epoch_seconds_to_utc_date(text: Column) -> Column:
+    """The UTC calendar date of epoch seconds stored as text, whatever the session time zone."""
+    seconds = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))

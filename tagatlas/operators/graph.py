@@ -30,23 +30,17 @@ def tag_set(tag_list: Column) -> Column:
 
 
 def tag_pairs(sets: DataFrame, tags: str = "tags", keep: list[str] | None = None) -> DataFrame:
-    """One row ``tag_a < tag_b`` per pair of different tags of each record's tag set."""
+    """One row ``tag_a < tag_b`` per pair of different tags of each record's tag set.
+
+    The set is sorted, so the partners of the tag at position i are the
+    elements after it: each tag is exploded with its position and then the
+    slice behind it is exploded, all as generated code.
+    """
     keep = keep or []
-    s = F.array_sort(F.array_distinct(F.col(tags)))
-    n = F.size(s)
-    pairs = F.when(
-        n >= 2,
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), n - 1),
-                lambda i: F.transform(
-                    F.sequence(i + 1, n), lambda j: F.struct(F.element_at(s, i).alias("a"), F.element_at(s, j).alias("b"))
-                ),
-            )
-        ),
-    )
-    return sets.select(*keep, F.explode(pairs).alias("_p")).select(
-        *keep, F.col("_p.a").alias("tag_a"), F.col("_p.b").alias("tag_b")
+    ordered = sets.select(*keep, F.array_sort(F.array_distinct(F.col(tags))).alias("_s"))
+    firsts = ordered.select(*keep, "_s", F.posexplode("_s").alias("_i", "tag_a"))
+    return firsts.select(
+        *keep, "tag_a", F.explode(F.slice(F.col("_s"), F.col("_i") + 2, F.size("_s"))).alias("tag_b")
     )
 
 

@@ -104,13 +104,18 @@ def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
 
 
 def bigram_count(lines: DataFrame) -> DataFrame:
-    """``first, second, n`` over adjacent tokens of the same line."""
-    toks = token_array(F.col("line"))
-    pairs = F.arrays_zip(F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))), F.slice(toks, 2, 1 << 30))
-    # arrays_zip names the fields by position
+    """``first, second, n`` over adjacent tokens of the same line.
+
+    Each raw piece is exploded with its position, its successor is looked up
+    in the same piece array, and both are cleaned as plain expressions.
+    """
+    pieces = lines.select(split_dropping_trailing(F.col("line"), " ").alias("_p"))
+    firsts = pieces.select("_p", F.posexplode("_p").alias("_i", "_first")).where(F.col("_i") + 1 < F.size("_p"))
     return (
-        lines.select(F.explode(pairs).alias("p"))
-        .select(F.col("p")["0"].alias("first"), F.col("p")["1"].alias("second"))
+        firsts.select(
+            clean_token(F.col("_first")).alias("first"),
+            clean_token(F.element_at(F.col("_p"), F.col("_i") + 2)).alias("second"),
+        )
         .groupBy("first", "second")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators import geo, graph, ranking, tags
 from tagatlas.sources.tables import read_table
-from tagatlas.functions.time import epoch_seconds_to_timestamp
+from tagatlas.functions.time import epoch_seconds_to_timestamp, epoch_seconds_to_utc_date
 
 
 def _photos(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,15 +82,17 @@ def cross_country_tags(spark: SparkSession, folder: str, k: int = 20) -> DataFra
 
 def _located_with_upload(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
     rows = tags.located_tags(_photos(spark, folder), _boxes(spark, folder), keep=["date_uploaded", *(extra or [])])
-    return rows.withColumn("uploaded", epoch_seconds_to_timestamp(F.col("date_uploaded"))).where(
-        F.col("uploaded").isNotNull()
+    return (
+        rows.withColumn("uploaded", epoch_seconds_to_timestamp(F.col("date_uploaded")))
+        .withColumn("upload_day", epoch_seconds_to_utc_date(F.col("date_uploaded")))
+        .where(F.col("uploaded").isNotNull())
     )
 
 
 def tag_counts_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Occurrences per (country, upload year, tag)."""
+    """Occurrences per (country, UTC upload year, tag)."""
     rows = _located_with_upload(spark, folder)
-    return rows.groupBy("country", F.year("uploaded").alias("year"), "tag").agg(F.count(F.lit(1)).alias("n"))
+    return rows.groupBy("country", F.year("upload_day").alias("year"), "tag").agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_tags_per_country_year(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

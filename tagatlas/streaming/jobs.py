@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagatlas.functions.time import epoch_seconds_to_timestamp
+from tagatlas.functions.time import epoch_seconds_to_utc_date
 from tagatlas.operators import ingest, ranking, records, tags, text
 from tagatlas.sources.files import numbered_lines_of, qualified_root
 from tagatlas.sources.tables import BATCH_SCHEMA, PHOTO_COLUMNS, PHOTO_SCHEMA
@@ -169,12 +169,12 @@ def start_monthly_tag_counts(photos: DataFrame, boxes: DataFrame, table: str, ch
                              available_now: bool = True) -> StreamingQuery:
     """Running ``(country, month, tag, n)``; late rows update old months and are never dropped."""
     rows = tags.located_tags(photos, boxes, keep=["date_uploaded"])
-    dated = rows.withColumn("uploaded", epoch_seconds_to_timestamp(F.col("date_uploaded"))).where(
-        F.col("uploaded").isNotNull()
+    dated = rows.withColumn("upload_day", epoch_seconds_to_utc_date(F.col("date_uploaded"))).where(
+        F.col("upload_day").isNotNull()
+    )
+    counts = dated.groupBy("country", F.trunc(F.col("upload_day"), "month").alias("month"), "tag").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    counts = dated.groupBy(
-        "country", F.to_date(F.date_trunc("month", F.col("uploaded"))).alias("month"), "tag"
-    ).agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, "update", checkpoint, _count_sink(table), available_now, "monthly_tag_counts")
 
 

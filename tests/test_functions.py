@@ -105,3 +105,16 @@ def test_observed_word_count_reports_blank_lines(spark):
     counts, observation = text.word_count_observed(lines)
     assert counts.count() == 14
     assert observation.get["missing_lines"] == 3
+
+
+def test_utc_dates_do_not_follow_the_session_time_zone(spark):
+    from tagatlas.functions.time import epoch_seconds_to_utc_date
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [str(r[0]) for r in spark.createDataFrame([("1104537599",), ("1104537600",), ("-1",), ("x",)], "s string")
+               .select(epoch_seconds_to_utc_date(F.col("s"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == ["2004-12-31", "2005-01-01", "1969-12-31", "None"]
