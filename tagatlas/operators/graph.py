@@ -26,7 +26,7 @@ CHECKPOINT_EVERY = 8
 
 def tag_set(tag_list: Column) -> Column:
     """The distinct non-empty tags of a record, sorted."""
-    return F.array_sort(F.array_distinct(F.filter(tag_list, lambda t: t != "")))
+    return F.array_sort(F.array_distinct(F.array_remove(tag_list, "")))
 
 
 def tag_pairs(sets: DataFrame, tags: str = "tags", keep: list[str] | None = None) -> DataFrame:
@@ -63,6 +63,16 @@ def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Links per partition of the iterated link table.
+LINKS_PER_PARTITION = 500_000
+
+
+def _link_partitions(spark: SparkSession, n_links: int) -> int:
+    """Enough partitions for ``LINKS_PER_PARTITION`` links each, at most the shuffle setting."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, -(-n_links // LINKS_PER_PARTITION)))
+
+
 def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
              tol: float = 1e-5, max_iter: int = 500) -> DataFrame:
     """``tag, rank``: weighted PageRank over the undirected co-occurrence graph.
@@ -87,7 +97,7 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
         edges.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"), "w")
     )
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("out_w"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = _link_partitions(spark, 2 * edges.count())
     links = _checkpoint(
         spark,
         directed.join(out_weight, "src")

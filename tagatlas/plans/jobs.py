@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.functions.strings import form_decode
-from tagatlas.operators import geo, ingest, ranking, tags, text
+from tagatlas.operators import geo, ingest, ranking, records, tags, text
 from tagatlas.sources.files import read_lines, read_numbered_lines
 from tagatlas.sources.reports import load_counts, path_exists, save_counts, write_tsv
 from tagatlas.sources.tables import BATCH_SCHEMA
@@ -152,6 +152,20 @@ def merge_batches_job(spark: SparkSession, src: str, dst: str) -> DataFrame:
     return spark.read.parquet(dst)
 
 
+def merge_latest_job(spark: SparkSession, incoming: DataFrame, current_path: str | None, dst: str,
+                     key: str = "photo_id", version: str = "fetched_at") -> DataFrame:
+    """Upsert ``incoming`` records into the current-records table at ``current_path``; write it to ``dst``.
+
+    One row per ``key``; an incoming record replaces the stored one only
+    when its ``version`` is greater.  The new table is written to the new
+    folder ``dst`` (the current one is left as it is) and returned.
+    """
+    _refuse_existing(spark, dst)
+    current = spark.read.parquet(current_path) if current_path else None
+    records.upsert_latest(current, incoming, key, version).write.parquet(dst)
+    return spark.read.parquet(dst)
+
+
 @dataclass
 class WordCountResult:
     """The word counts and the blank-line metric of one ``word_count_job`` run."""

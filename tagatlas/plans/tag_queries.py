@@ -145,7 +145,7 @@ def _located_records_tag_sets(spark: SparkSession, folder: str) -> DataFrame:
     photos = _photos(spark, folder).select("photo_id", "latitude", "longitude", "user_tags")
     placed = geo.filter_located(geo.locate_country(geo.geotagged(photos), _boxes(spark, folder)))
     listed = tags.decoded_tag_list(placed)
-    return listed.select("country", F.array_distinct(F.filter("tag_list", lambda t: t != "")).alias("tags"))
+    return listed.select("country", F.array_distinct(F.array_remove("tag_list", "")).alias("tags"))
 
 
 def country_tag_lift(spark: SparkSession, folder: str, k: int = 5, min_count: int = 5) -> DataFrame:

@@ -164,3 +164,20 @@ def test_split_reading_numbers_lines_like_whole_files(spark, tmp_path):
     want = sorted((r["path"], r["line_no"], r["line"]) for r in whole.collect())
     assert got == want
     assert len(got) == 5000 + 1200
+
+
+def test_merge_latest_keeps_rows_that_are_not_older(spark, tmp_path):
+    import datetime
+
+    t0 = datetime.datetime(2020, 1, 1)
+    t1 = datetime.datetime(2021, 1, 1)
+    schema = "photo_id string, title string, fetched_at timestamp"
+    first = spark.createDataFrame([("1", "a", t1), ("2", "b", t0), ("3", "c", t0)], schema)
+    table1 = jobs.merge_latest_job(spark, first, None, str(tmp_path / "v1"))
+    incoming = spark.createDataFrame([("1", "older", t0), ("2", "same time", t0), ("3", "newer", t1), ("4", "new", t0)], schema)
+    table2 = jobs.merge_latest_job(spark, incoming, str(tmp_path / "v1"), str(tmp_path / "v2"))
+    got = sorted((r["photo_id"], r["title"]) for r in table2.collect())
+    assert got == [("1", "a"), ("2", "b"), ("3", "newer"), ("4", "new")]
+    again = jobs.merge_latest_job(spark, incoming, str(tmp_path / "v2"), str(tmp_path / "v3"))
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in table2.collect())
+    assert table1.count() == 3

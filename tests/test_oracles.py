@@ -28,3 +28,22 @@ def test_query_matches_sql_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_sql_odd(spark, odd, name):
     assert_same(_query(name)(spark, odd), odd, sql_for(name))
+
+
+# The final result of each streaming query equals the statement of its batch counterpart.
+STREAMING_SQL = {
+    "streaming_country_tag_counts": "tag_counts",
+    "streaming_top_tags": "country_top_tags",
+    "streaming_word_count": "word_count",
+    "streaming_monthly_tag_counts": "streaming_monthly_tag_counts",
+    "streaming_photo_dedup": "distinct_photo_records",
+    "streaming_latest_photo_state": "latest_photo_versions",
+    "streaming_tag_count_totals": "merge_tag_count_batches",
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAMING_SQL))
+def test_streaming_query_matches_sql(spark, odd, name):
+    from tagatlas.plans import stream_queries
+
+    assert_same(getattr(stream_queries, name)(spark, odd), odd, sql_for(STREAMING_SQL[name]))
