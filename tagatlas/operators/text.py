@@ -122,12 +122,21 @@ def bigram_count(lines: DataFrame) -> DataFrame:
 
 
 def vocabulary_size(lines: DataFrame) -> DataFrame:
-    """One row: ``words`` (distinct), ``tokens`` and ``lines``."""
-    counts = word_count(lines)
-    vocab = counts.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens"))
-    nlines = lines.agg(F.count(F.lit(1)).alias("lines"))
-    # Both sides are single-row aggregates.
-    return vocab.withColumn("_one", F.lit(1)).join(nlines.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    """One row: ``words`` (distinct), ``tokens`` and ``lines``.
+
+    The word-level and the line-level totals are two one-row aggregates;
+    they are stacked and summed rather than joined.
+    """
+    zero = F.lit(0).cast("bigint")
+    vocab = word_count(lines).agg(
+        F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), zero).cast("bigint").alias("tokens"), zero.alias("lines")
+    )
+    nlines = lines.agg(zero.alias("words"), zero.alias("tokens"), F.count(F.lit(1)).alias("lines"))
+    return vocab.unionByName(nlines).agg(
+        F.sum("words").cast("bigint").alias("words"),
+        F.sum("tokens").cast("bigint").alias("tokens"),
+        F.sum("lines").cast("bigint").alias("lines"),
+    )
 
 
 def tfidf_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
@@ -138,18 +147,19 @@ def tfidf_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
     """
     check_k(k)
     per_doc = word_count_per_document(lines).where(F.col("word") != "")
-    ndocs = lines.agg(F.count_distinct("path").alias("D"))
+    # The number of documents is one number; it enters the plan as a literal.
+    n_docs = lines.agg(F.count_distinct("path")).first()[0]
+    # Document totals and document frequencies are aggregated and joined back
+    # (not windowed), so a word found in every document is not one group.
     doc_tokens = per_doc.groupBy("path").agg(F.sum("n").alias("doc_tokens"))
     dfreq = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
     scored = (
         per_doc.join(doc_tokens, "path")
         .join(dfreq, "word")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(ndocs.withColumn("_one", F.lit(1))), "_one")
         .select(
             "path",
             "word",
-            ((F.col("n") / F.col("doc_tokens")) * F.log(F.col("D") / F.col("docs"))).alias("score"),
+            ((F.col("n") / F.col("doc_tokens")) * F.log(F.lit(float(n_docs)) / F.col("docs"))).alias("score"),
         )
     )
     w = Window.partitionBy("path").orderBy(F.col("score").desc(), F.col("word").asc())

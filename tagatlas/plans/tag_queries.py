@@ -158,18 +158,17 @@ def country_tag_lift(spark: SparkSession, folder: str, k: int = 5, min_count: in
     counts = tag_counts(spark, folder)
     per_country = counts.groupBy("country").agg(F.sum("n").alias("country_n"))
     per_tag = counts.groupBy("tag").agg(F.sum("n").alias("tag_n"))
-    total = counts.agg(F.sum("n").alias("total_n")).withColumn("_one", F.lit(1))
+    # All occurrences: one number, entered as a literal.
+    total = float(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     lifted = (
         counts.where(F.col("n") >= min_count)
         .join(F.broadcast(per_country), "country")
         .join(per_tag, "tag")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
         .select(
             "country",
             "tag",
             "n",
-            ((F.col("n") / F.col("country_n")) / (F.col("tag_n") / F.col("total_n"))).alias("lift"),
+            ((F.col("n") / F.col("country_n")) / (F.col("tag_n") / F.lit(total))).alias("lift"),
         )
     )
     order = [F.col("lift").desc(), F.col("n").desc(), F.col("tag").asc()]
