@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagatlas.operators import geo, graph, ranking, tags
@@ -156,10 +156,11 @@ def country_tag_lift(spark: SparkSession, folder: str, k: int = 5, min_count: in
     tag.  Columns: country, tag, n, lift, tag_rank.
     """
     counts = tag_counts(spark, folder)
-    per_country = counts.groupBy("country").agg(F.sum("n").alias("country_n"))
+    # One row per country; the grand total is summed over those few rows.
+    per_country = counts.groupBy("country").agg(F.sum("n").alias("country_n")).withColumn(
+        "total_n", F.sum("country_n").over(Window.partitionBy())
+    )
     per_tag = counts.groupBy("tag").agg(F.sum("n").alias("tag_n"))
-    # All occurrences: one number, entered as a literal.
-    total = float(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     lifted = (
         counts.where(F.col("n") >= min_count)
         .join(F.broadcast(per_country), "country")
@@ -168,7 +169,7 @@ def country_tag_lift(spark: SparkSession, folder: str, k: int = 5, min_count: in
             "country",
             "tag",
             "n",
-            ((F.col("n") / F.col("country_n")) / (F.col("tag_n") / F.lit(total))).alias("lift"),
+            ((F.col("n") / F.col("country_n")) / (F.col("tag_n") / F.col("total_n"))).alias("lift"),
         )
     )
     order = [F.col("lift").desc(), F.col("n").desc(), F.col("tag").asc()]
