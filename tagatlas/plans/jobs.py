@@ -19,7 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagatlas.functions.strings import form_decode
+from tagatlas.functions.geo import parse_degrees
+from tagatlas.functions.strings import form_decode, split_dropping_trailing
+from tagatlas.operators.common import with_computed_once
+from tagatlas.session import work_folder
 from tagatlas.operators import geo, ingest, ranking, records, tags, text
 from tagatlas.sources.files import read_lines, read_numbered_lines
 from tagatlas.sources.reports import load_counts, path_exists, save_counts, write_tsv
@@ -57,6 +60,61 @@ def located_record_tags(records: DataFrame, boxes: DataFrame, on_error: str = "q
     return occurrences, bad
 
 
+def counts_and_quarantine(lines: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Tag counts and the quarantine of dump lines, from a single pass over the lines.
+
+    Each line yields either its located tag occurrences or one quarantine
+    row (``short``, ``bad_coordinate`` or, for a located record whose tag
+    field cannot be decoded, ``bad_escape``).  One aggregation keyed by the
+    row ``kind`` then gives ``kind='count'`` rows ``(country, tag, n)`` and
+    ``kind='quarantine'`` rows ``(path, line_no, reason, line)``.
+    """
+    classified = ingest.classify_lines(lines)
+
+    def field(i: int):
+        return F.get(F.col("_fields"), i)
+
+    def filled(c):
+        return c.isNotNull() & (c != "")
+
+    usable = F.col("reason").isNull() & filled(field(8)) & filled(field(10)) & filled(field(11))
+    points = classified.select(
+        "path",
+        "line_no",
+        "line",
+        "reason",
+        field(8).alias("_tags"),
+        F.when(usable, parse_degrees(field(11))).alias("_lat"),
+        F.when(usable, parse_degrees(field(10))).alias("_lon"),
+    )
+    placed = geo.locate_country(points, boxes, lat="_lat", lon="_lon")
+    decoded = with_computed_once(placed, "_decoded", F.when(F.col("country").isNotNull(), form_decode(F.col("_tags"))))
+    q_reason = F.coalesce(
+        F.col("reason"), F.when(F.col("country").isNotNull() & F.col("_decoded").isNull(), F.lit("bad_escape"))
+    )
+    q_line = F.when(F.col("reason").isNotNull(), F.col("line")).otherwise(F.col("_tags"))
+    tag_list = F.when(q_reason.isNull() & F.col("country").isNotNull(), split_dropping_trailing(F.col("_decoded"), ","))
+    rows = decoded.select(
+        q_reason.alias("_reason"),
+        q_line.alias("_line"),
+        "path",
+        "line_no",
+        "country",
+        F.explode_outer(F.coalesce(tag_list, F.array().cast("array<string>"))).alias("tag"),
+    ).where(F.col("_reason").isNotNull() | F.col("tag").isNotNull())
+    counted = F.col("_reason").isNull()
+    keyed = rows.select(
+        F.when(counted, F.lit("count")).otherwise(F.lit("quarantine")).alias("kind"),
+        F.when(counted, F.col("country")).alias("country"),
+        F.when(counted, F.col("tag")).alias("tag"),
+        F.when(~counted, F.col("path")).alias("path"),
+        F.when(~counted, F.col("line_no")).alias("line_no"),
+        F.col("_reason").alias("reason"),
+        F.when(~counted, F.col("_line")).alias("line"),
+    )
+    return keyed.groupBy("kind", "country", "tag", "path", "line_no", "reason", "line").agg(F.count(F.lit(1)).alias("n"))
+
+
 def geo_policy(on_error: str) -> str:
     """The record-level policy that matches a job's ``on_error``."""
     return "fail" if on_error == "fail" else "drop"
@@ -104,12 +162,22 @@ def country_tags_job(
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     _refuse_existing(spark, dst, counts_path, quarantine_path)
-    records, bad_lines = dump_records(spark, src, on_error)
-    occurrences, bad_records = located_record_tags(records, boxes, on_error)
-    quarantine = bad_lines.unionByName(bad_records)
-    if quarantine_path:
+    if quarantine_path and on_error != "fail":
+        # One scan of the input gives both outputs; the small combined result
+        # is staged once and split.
+        staged = work_folder(spark, "country_tags_job")
+        counts_and_quarantine(read_numbered_lines(spark, src), boxes).write.partitionBy("kind").parquet(staged)
+        quarantine = spark.read.parquet(f"{staged}/kind=quarantine").select("path", "line_no", "reason", "line")
         quarantine.write.parquet(quarantine_path)
-    counts = tags.count_tags(occurrences)
+        quarantine = spark.read.parquet(quarantine_path)
+        counts = spark.read.parquet(f"{staged}/kind=count").select("country", "tag", "n")
+    else:
+        records, bad_lines = dump_records(spark, src, on_error)
+        occurrences, bad_records = located_record_tags(records, boxes, on_error)
+        quarantine = bad_lines.unionByName(bad_records)
+        if quarantine_path:
+            quarantine.write.parquet(quarantine_path)
+        counts = tags.count_tags(occurrences)
     if counts_path:
         save_counts(counts, counts_path)
         counts = load_counts(spark, counts_path)

@@ -181,3 +181,19 @@ def test_merge_latest_keeps_rows_that_are_not_older(spark, tmp_path):
     again = jobs.merge_latest_job(spark, incoming, str(tmp_path / "v2"), str(tmp_path / "v3"))
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in table2.collect())
     assert table1.count() == 3
+
+
+def test_single_pass_equals_separate_quarantine_and_counts(spark, odd):
+    from tagatlas.operators import ingest, tags
+    from tagatlas.sources.tables import read_table
+
+    lines = read_table(spark, odd, "photo_lines")
+    boxes = read_table(spark, odd, "country_boxes")
+    combined = jobs.counts_and_quarantine(lines, boxes)
+    records = ingest.parse_photo_lines(lines)
+    occurrences, bad_records = jobs.located_record_tags(records, boxes)
+    want_q = ingest.quarantine_lines(lines).unionByName(bad_records)
+    got_q = combined.where(F.col("kind") == "quarantine").select("path", "line_no", "reason", "line")
+    assert sorted(tuple(r) for r in got_q.collect()) == sorted(tuple(r) for r in want_q.collect())
+    got_c = combined.where(F.col("kind") == "count").select("country", "tag", "n")
+    assert sorted(tuple(r) for r in got_c.collect()) == sorted(tuple(r) for r in tags.count_tags(occurrences).collect())
