@@ -23,6 +23,9 @@ MAX_BROADCAST_NODES = 1_000_000
 # Iterations between two reliable checkpoints of an iterative algorithm.
 CHECKPOINT_EVERY = 8
 
+# PageRank measures its convergence every few iterations (each check is a job).
+CHECK_EVERY = 4
+
 
 def tag_set(tag_list: Column) -> Column:
     """The distinct non-empty tags of a record, sorted."""
@@ -108,7 +111,6 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
     n_dangling = n_nodes - n_linked
     base = (1.0 - damping) / n_nodes
     linked = _checkpoint(spark, out_weight.select(F.col("src").alias("tag"), F.lit(1.0 / n_nodes).alias("rank")))
-    linked_mass = n_linked / n_nodes
     dangling_rank = 1.0 / n_nodes
     for it in range(1, max_iter + 1):
         spread = damping * (n_dangling * dangling_rank) / n_nodes
@@ -120,16 +122,19 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
             .select(F.col("dst").alias("tag"), (F.lit(base + spread) + F.lit(damping) * F.col("c")).alias("rank"))
         )
         new_linked = _checkpoint(spark, new_linked) if it % CHECKPOINT_EVERY == 0 else new_linked.cache()
-        stats = (
-            new_linked.join(linked.withColumnRenamed("rank", "old"), "tag")
-            .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"), F.sum("rank").alias("mass"))
-            .first()
-        )
         new_dangling = base + spread
-        moved = max(stats["moved"] or 0.0, abs(new_dangling - dangling_rank) / new_dangling if n_dangling else 0.0)
+        if it % CHECK_EVERY == 0 or it == max_iter:
+            stats = (
+                new_linked.join(linked.withColumnRenamed("rank", "old"), "tag")
+                .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"))
+                .first()
+            )
+            moved = max(stats["moved"] or 0.0, abs(new_dangling - dangling_rank) / new_dangling if n_dangling else 0.0)
+        else:
+            moved = None
         linked.unpersist()
-        linked, dangling_rank, linked_mass = new_linked, new_dangling, stats["mass"] or 0.0
-        if moved <= tol:
+        linked, dangling_rank = new_linked, new_dangling
+        if moved is not None and moved <= tol:
             break
     dangling = nodes.select("tag").join(linked.select("tag"), "tag", "left_anti").withColumn("rank", F.lit(dangling_rank))
     return linked.select("tag", "rank").unionByName(dangling)
