@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tagatlas.functions.strings import clean_token, split_dropping_trailing
 from tagatlas.operators.ranking import check_k
+from tagatlas.session import checkpoint_root
 
 
 def token_array(line: Column) -> Column:
@@ -146,7 +147,10 @@ def tfidf_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
     number of documents.  The empty word is ignored.
     """
     check_k(k)
-    per_doc = word_count_per_document(lines).where(F.col("word") != "")
+    # The per-document counts feed three branches; a reliable checkpoint in
+    # the session's checkpoint folder computes them once.
+    checkpoint_root(lines.sparkSession)
+    per_doc = word_count_per_document(lines).where(F.col("word") != "").checkpoint(eager=True)
     # The number of documents is one number; it enters the plan as a literal.
     n_docs = lines.agg(F.count_distinct("path")).first()[0]
     # Document totals and document frequencies are aggregated and joined back
