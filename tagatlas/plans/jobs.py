@@ -248,7 +248,7 @@ def word_count_job(spark: SparkSession, src: str, dst: str, whole_files: bool =
     The number of zero-length lines is collected as a metric of the same
     scan.  ``whole_files`` decodes each file from its bytes (a leading
     byte-order mark stays part of the first word); ``False`` splits large
-    files across tasks with the Hadoop line reader.
+    files across tasks with Spark's text line reader.
     """
     _refuse_existing(spark, dst)
     lines = read_numbered_lines(spark, src).select("line") if whole_files else read_lines(spark, src)

@@ -9,7 +9,7 @@ line numbers; lines end at LF only, so carriage returns stay in the text.
   the rows of one split arrive in file order, so a line's number is the
   number of lines in the file's earlier splits plus its position in its own
   split; the per-split line counts form a small table (one row per split)
-  that is broadcast back to the lines.  The Hadoop line reader used for
+  that is broadcast back to the lines.  Spark's text line reader used for
   these files drops a UTF-8 byte-order mark at the very start of a file.
 """
 
@@ -109,7 +109,7 @@ def numbered_lines_of(files: DataFrame, root: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Splittable line reader: one row ``line`` per LF-terminated line, blank lines kept.
 
-    Large files are split across tasks.  The Hadoop line reader drops a UTF-8
+    Large files are split across tasks.  Spark's text line reader drops a UTF-8
     byte-order mark at the very start of a file.
     """
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
