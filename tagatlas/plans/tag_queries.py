@@ -174,3 +174,33 @@ def country_tag_lift(spark: SparkSession, folder: str, k: int = 5, min_count: in
     )
     order = [F.col("lift").desc(), F.col("n").desc(), F.col("tag").asc()]
     return ranking.top_k(lifted, ["country"], order, k, "tag_rank").select("country", "tag", "n", "lift", "tag_rank")
+
+
+def tag_trend_changes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Per country, the ``k`` largest changes of a tag's yearly count from one upload year to the next.
+
+    A tag absent in a year counts 0 there, so a tag that disappears is a
+    drop; years after the country's last upload year are left out.  Order:
+    |change| descending, then change descending, year, tag.  Columns:
+    country, tag, year, n, prev_n, change, change_rank.
+    """
+    yearly = tag_counts_by_year(spark, folder)
+    shifted = yearly.select("country", "tag", (F.col("year") + 1).alias("year"), F.col("n").alias("prev_n"))
+    last_year = yearly.groupBy("country").agg(F.max("year").alias("_last"))
+    changes = (
+        yearly.join(shifted, ["country", "tag", "year"], "full")
+        .join(F.broadcast(last_year), "country")
+        .where(F.col("year") <= F.col("_last"))
+        .select(
+            "country",
+            "tag",
+            "year",
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+            F.coalesce("prev_n", F.lit(0)).cast("bigint").alias("prev_n"),
+        )
+        .withColumn("change", F.col("n") - F.col("prev_n"))
+    )
+    order = [F.abs(F.col("change")).desc(), F.col("change").desc(), F.col("year").asc(), F.col("tag").asc()]
+    return ranking.top_k(changes, ["country"], order, k, "change_rank").select(
+        "country", "tag", "year", "n", "prev_n", "change", "change_rank"
+    )
