@@ -44,6 +44,18 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None,
     return lines
 
 
+def read_numbered_lines_of_files(spark: SparkSession, files: list[str], root: str,
+                                 whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+    """``read_numbered_lines`` over an explicit list of files; ``root`` (with a final '/') is cut off the paths."""
+    listing = spark.read.format("binaryFile").load(files)
+    small = listing.where(F.col("length") <= whole_file_limit).select("path", "content")
+    lines = numbered_lines_of(small, root)
+    large = [(r["path"], r["length"]) for r in listing.where(F.col("length") > whole_file_limit).select("path", "length").collect()]
+    if large:
+        lines = lines.unionByName(_split_numbered_lines(spark, [p for p, _ in large], sum(n for _, n in large), root))
+    return lines
+
+
 def _binary_files(spark: SparkSession, path: str, glob: str | None) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:

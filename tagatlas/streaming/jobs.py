@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagatlas.functions.time import epoch_seconds_to_utc_date
 from tagatlas.operators import ingest, ranking, records, tags, text
-from tagatlas.sources.files import numbered_lines_of, qualified_root
+from tagatlas.sources.files import WHOLE_FILE_LIMIT, qualified_root, read_numbered_lines_of_files
 from tagatlas.sources.tables import BATCH_SCHEMA, PHOTO_COLUMNS, PHOTO_SCHEMA
 from tagatlas.streaming.epoch_table import (
     EPOCH,
@@ -236,12 +236,15 @@ def compact_records(spark: SparkSession, table: str) -> int | None:
 
 
 def start_photo_lines_ingest(spark: SparkSession, folder: str, records_table: str, quarantine_table: str,
-                             checkpoint: str, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                             checkpoint: str, max_files: int | None = None, available_now: bool = True,
+                             whole_file_limit: int = WHOLE_FILE_LIMIT) -> StreamingQuery:
     """Parse dump files as they land in ``folder`` into records and a quarantine.
 
-    Each new file is read once (tracked in the checkpoint) and decoded from
-    its bytes; its lines are numbered and parsed exactly as the batch ingest
-    does.  Both tables are written per micro-batch.
+    The stream tracks file names only (each new file once, recorded in the
+    checkpoint); a micro-batch then reads its files with the batch reader,
+    which decodes small files whole and splits large ones across tasks, with
+    exact line numbers either way.  Lines are parsed exactly as the batch
+    ingest does, and both tables are written per micro-batch.
     """
     root = qualified_root(spark, folder)
     reader = (
@@ -251,10 +254,14 @@ def start_photo_lines_ingest(spark: SparkSession, folder: str, records_table: st
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.load(folder).select("path", "content")
+    files = reader.load(folder).select("path", "length")
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        lines = numbered_lines_of(batch, root).persist()
+        # The names of this micro-batch's files: at most max_files of them.
+        paths = [r["path"] for r in batch.select("path").collect()]
+        if not paths:
+            return
+        lines = read_numbered_lines_of_files(batch.sparkSession, paths, root, whole_file_limit).persist()
         write_epoch(ingest.parse_photo_lines(lines), records_table, epoch_id)
         write_epoch(ingest.quarantine_lines(lines), quarantine_table, epoch_id)
         lines.unpersist()

@@ -145,3 +145,32 @@ def test_late_rows_update_old_months(spark, tmp_path):
     sj.run(sj.start_monthly_tag_counts(reader.parquet(str(src)), boxes, table, ck))
     got = sorted((str(r["month"]), r["n"]) for r in sj.current_counts(spark, table, ["country", "month", "tag"], ["n"]).collect())
     assert got == [("2005-01-01", 2), ("2005-02-01", 1)]
+
+
+def test_ingest_picks_up_each_landed_file_once(spark, tmp_path):
+    from tagatlas.operators import ingest
+    from tagatlas.sources.files import read_numbered_lines
+    from tests.test_jobs import _line, _write
+
+    # Invented dump files landing in two steps; one line is too short.
+    staging = tmp_path / "staging"
+    _write(str(staging / "a.tsv"), [_line("1", "paris", "zoo"), _line("2", "lille", "frites")])
+    _write(str(staging / "b.tsv"), ["1\t2", _line("3", "brussels", "gaufre")])
+    _write(str(staging / "c.tsv"), [_line("4", "paris", "art")] * 3)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    tables = {name: str(tmp_path / name) for name in ("records", "quarantine", "ck")}
+
+    def run_once():
+        sj.run(sj.start_photo_lines_ingest(
+            spark, str(landing), tables["records"], tables["quarantine"], tables["ck"], max_files=1, whole_file_limit=0))
+
+    for name in ("a.tsv", "b.tsv"):
+        os.link(staging / name, landing / name)
+    run_once()
+    os.link(staging / "c.tsv", landing / "c.tsv")
+    run_once()
+    want = ingest.parse_photo_lines(read_numbered_lines(spark, str(staging)))
+    _same(sj.current_ingested(spark, tables["records"]), want)
+    bad = sj.current_ingested(spark, tables["quarantine"]).collect()
+    assert [(r["path"], r["line_no"], r["reason"]) for r in bad] == [("b.tsv", 1, "short")]
