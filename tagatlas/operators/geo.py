@@ -203,9 +203,11 @@ def box_coverage(points: DataFrame, boxes: DataFrame, lat: str = "latitude", lon
     counts = flagged.groupBy("country_id").agg(
         F.count(F.lit(1)).alias("contained"), F.count_if(F.col("_won")).alias("assigned")
     )
+    # At most one row per box.
+    counts = F.broadcast(counts) if boxes_are_small(boxes) else counts
     return (
         boxes.select("country_id", "country")
-        .join(F.broadcast(counts), "country_id", "left")
+        .join(counts, "country_id", "left")
         .select(
             "country_id",
             "country",
@@ -215,12 +217,31 @@ def box_coverage(points: DataFrame, boxes: DataFrame, lat: str = "latitude", lon
     )
 
 
+# Most box rows that are broadcast as a dimension table.
+MAX_BROADCAST_BOXES = 200_000
+
+_CHECKED_ROWS: dict[tuple, int] = {}
+
+
+def boxes_are_small(boxes: DataFrame) -> bool:
+    """True when the box table has at most ``MAX_BROADCAST_BOXES`` rows (checked once per table)."""
+    key = (boxes.semanticHash(), tuple(sorted(boxes.inputFiles())))
+    rows = _CHECKED_ROWS.get(key)
+    if rows is None:
+        rows = boxes.count()
+        if key[1]:
+            _CHECKED_ROWS[key] = rows
+    return rows <= MAX_BROADCAST_BOXES
+
+
 def lookup_country(df: DataFrame, boxes: DataFrame, code: str = "country") -> DataFrame:
     """Add the id and box of each two-letter code; all null for an unknown code.
 
-    The box table is a small dimension, so it is broadcast.
+    The box table is broadcast when its row count is within the bound, and
+    joined by a shuffle otherwise.
     """
-    return df.join(F.broadcast(boxes.withColumnRenamed("country", code)), on=code, how="left")
+    dim = boxes.withColumnRenamed("country", code)
+    return df.join(F.broadcast(dim) if boxes_are_small(boxes) else dim, on=code, how="left")
 
 
 def filter_located(df: DataFrame) -> DataFrame:

@@ -246,9 +246,10 @@ def word_count_job(spark: SparkSession, src: str, dst: str, whole_files: bool =
     """Text files under ``src`` to ``word<TAB>n`` lines at ``dst``, sorted by word.
 
     The number of zero-length lines is collected as a metric of the same
-    scan.  ``whole_files`` decodes each file from its bytes (a leading
-    byte-order mark stays part of the first word); ``False`` splits large
-    files across tasks with Spark's text line reader.
+    scan.  ``whole_files`` reads files as ``read_numbered_lines`` does (files
+    up to the size limit decoded from their bytes, so a leading byte-order
+    mark stays part of the first word; larger ones split); ``False`` reads
+    every file with Spark's splittable text line reader.
     """
     _refuse_existing(spark, dst)
     lines = read_numbered_lines(spark, src).select("line") if whole_files else read_lines(spark, src)
@@ -273,6 +274,7 @@ def number_across_files(lines: DataFrame) -> DataFrame:
             F.sum("_n").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
+    # One row per report file: a report has at most one file per partition.
     return lines.join(F.broadcast(offsets), "path").withColumn(
         "line_pos", (F.col("_offset") + F.col("line_no")).cast("bigint")
     ).drop("_offset")

@@ -156,7 +156,8 @@ def country_tag_lift(spark: SparkSession, folder: str, k: int = 5, min_count: in
     tag.  Columns: country, tag, n, lift, tag_rank.
     """
     counts = tag_counts(spark, folder)
-    # One row per country; the grand total is summed over those few rows.
+    # One row per country (codes come from the checked box table); the grand
+    # total is summed over those few rows.
     per_country = counts.groupBy("country").agg(F.sum("n").alias("country_n")).withColumn(
         "total_n", F.sum("country_n").over(Window.partitionBy())
     )
@@ -186,6 +187,7 @@ def tag_trend_changes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     """
     yearly = tag_counts_by_year(spark, folder)
     shifted = yearly.select("country", "tag", (F.col("year") + 1).alias("year"), F.col("n").alias("prev_n"))
+    # One row per country, bounded by the checked box table.
     last_year = yearly.groupBy("country").agg(F.max("year").alias("_last"))
     changes = (
         yearly.join(shifted, ["country", "tag", "year"], "full")
