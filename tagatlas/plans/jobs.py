@@ -259,6 +259,10 @@ def word_count_job(spark: SparkSession, src: str, dst: str, whole_files: bool =
     return WordCountResult(counts, int(missing or 0))
 
 
+# A report line split at its last tab into the text before and a decimal count.
+LAST_COUNT_PATTERN = r"(?s)^(.*)\t([0-9]+)\z"
+
+
 def number_across_files(lines: DataFrame) -> DataFrame:
     """Add ``line_pos``: the 1-based position of each line when the files are read in name order.
 
@@ -295,9 +299,10 @@ def read_report(spark: SparkSession, path: str, columns: list[str], numeric_last
         if len(columns) == 1:
             return lines.select("line_pos", line.alias(columns[0]))
         return lines.select("line_pos", first.alias(columns[0]), after_first.alias(columns[1]))
-    head = F.regexp_extract(line, r"^(.*)\t([0-9]+)$", 1)
-    n = F.regexp_extract(line, r"^(.*)\t([0-9]+)$", 2).cast("bigint")
+    # DOTALL and \z: a field may hold carriage returns or other line breaks.
+    head = F.regexp_extract(line, LAST_COUNT_PATTERN, 1)
+    n = F.regexp_extract(line, LAST_COUNT_PATTERN, 2).cast("bigint")
     if len(columns) == 2:
         return lines.select("line_pos", head.alias(columns[0]), n.alias(columns[1]))
-    middle = F.expr("substring(regexp_extract(line, '^(.*)\\t([0-9]+)$', 1), instr(line, '\\t') + 1)")
+    middle = F.substring(head, F.instr(line, "\t") + 1, 1 << 30)
     return lines.select("line_pos", first.alias(columns[0]), middle.alias(columns[1]), n.alias(columns[2]))

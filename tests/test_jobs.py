@@ -197,3 +197,23 @@ def test_single_pass_equals_separate_quarantine_and_counts(spark, odd):
     assert sorted(tuple(r) for r in got_q.collect()) == sorted(tuple(r) for r in want_q.collect())
     got_c = combined.where(F.col("kind") == "count").select("country", "tag", "n")
     assert sorted(tuple(r) for r in got_c.collect()) == sorted(tuple(r) for r in tags.count_tags(occurrences).collect())
+
+
+def test_report_round_trip_keeps_text_and_order(spark, tmp_path):
+    from tagatlas.sources.reports import write_tsv
+
+    # Invented words, some holding tabs, carriage returns or non-ASCII letters.
+    words = [f"w{i:04d}" for i in range(1500)] + ["a\tb", "x\r", "", "émile", "Zed", "zed"]
+    counts = spark.createDataFrame([(w, i + 1) for i, w in enumerate(words)], "word string, n bigint").repartition(7)
+    dst = str(tmp_path / "report")
+    # Keep the sorted output in several part files, as on a cluster.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_tsv(counts, dst, ["word", "n"], [F.col("word").asc()])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len([f for f in os.listdir(dst) if f.startswith("part-")]) > 1
+    back = jobs.read_report(spark, dst, ["word", "n"], numeric_last=True).orderBy("line_pos").collect()
+    assert [r["word"] for r in back] == sorted(words, key=lambda w: w.encode("utf-8"))
+    assert {r["word"]: r["n"] for r in back} == {w: i + 1 for i, w in enumerate(words)}
+    assert [r["line_pos"] for r in back] == list(range(1, len(words) + 1))
