@@ -44,6 +44,35 @@ def dump_records(spark: SparkSession, src: str, on_error: str = "quarantine") ->
     return ingest.parse_photo_lines(lines, on_error=on_error), ingest.quarantine_lines(lines)
 
 
+@dataclass
+class IngestResult:
+    """Tables written by ``ingest_job``."""
+
+    records: DataFrame
+    quarantine: DataFrame | None
+
+
+def ingest_job(spark: SparkSession, src: str, records_path: str, quarantine_path: str | None = None,
+               on_error: str = "quarantine") -> IngestResult:
+    """Dump files under ``src`` to a Parquet table of 23-field records (with path and line number).
+
+    Unusable lines go to a quarantine table ``path, line_no, reason, line``
+    at ``quarantine_path``; with ``on_error='fail'`` the job stops at the
+    first one instead.  Each table is its own write, so the input is read
+    once per table.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    _refuse_existing(spark, records_path, quarantine_path)
+    lines = read_numbered_lines(spark, src)
+    ingest.parse_photo_lines(lines, on_error=on_error).write.parquet(records_path)
+    quarantine = None
+    if quarantine_path and on_error == "quarantine":
+        ingest.quarantine_lines(lines).write.parquet(quarantine_path)
+        quarantine = spark.read.parquet(quarantine_path)
+    return IngestResult(spark.read.parquet(records_path), quarantine)
+
+
 def located_record_tags(records: DataFrame, boxes: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """Tag occurrences of usable records, and the located records whose tags cannot be decoded.
 

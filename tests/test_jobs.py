@@ -217,3 +217,16 @@ def test_report_round_trip_keeps_text_and_order(spark, tmp_path):
     assert [r["word"] for r in back] == sorted(words, key=lambda w: w.encode("utf-8"))
     assert {r["word"]: r["n"] for r in back} == {w: i + 1 for i, w in enumerate(words)}
     assert [r["line_pos"] for r in back] == list(range(1, len(words) + 1))
+
+
+def test_ingest_job_writes_records_and_quarantine(spark, tmp_path, dump):
+    result = jobs.ingest_job(spark, dump, str(tmp_path / "records"), str(tmp_path / "quarantine"))
+    assert result.records.count() == 8
+    assert sorted((r["path"], r["line_no"], r["reason"]) for r in result.quarantine.collect()) == [
+        ("a/one.tsv", 5, "short"), ("b/two.tsv", 5, "short"), ("b/two.tsv", 6, "bad_coordinate"),
+    ]
+    assert result.records.columns[:3] == ["path", "line_no", "photo_id"]
+    with pytest.raises(FileExistsError):
+        jobs.ingest_job(spark, dump, str(tmp_path / "records"))
+    with pytest.raises(Exception):
+        jobs.ingest_job(spark, dump, str(tmp_path / "strict"), on_error="fail")
