@@ -46,18 +46,15 @@ def geotagged(photos: DataFrame, lat: str = "latitude", lon: str = "longitude",
         & F.col(lon).isNotNull() & (F.col(lon) != "")
         & F.col(tags).isNotNull() & (F.col(tags) != "")
     )
-    parsed = (
-        photos.where(present)
-        .withColumn("_raw_lat", F.col(lat))
-        .withColumn("_raw_lon", F.col(lon))
-        .withColumn(lat, parse_degrees(F.col(lat)))
-        .withColumn(lon, parse_degrees(F.col(lon)))
-    )
+    # One projection: the coordinates parsed in place, column order kept.
+    parsed_cols = [parse_degrees(F.col(c)).alias(c) if c in (lat, lon) else F.col(c) for c in photos.columns]
     bad = F.col(lat).isNull() | F.col(lon).isNull()
     if on_error == "fail":
+        raw = [F.col(lat).alias("_raw_lat"), F.col(lon).alias("_raw_lon")]
+        parsed = photos.where(present).select(*parsed_cols, *raw)
         message = F.concat(F.lit("coordinate is not a number: "), F.col("_raw_lat"), F.lit(", "), F.col("_raw_lon"))
-        parsed = fail_rows(parsed, lat, bad, message)
-    return parsed.where(~bad).drop("_raw_lat", "_raw_lon")
+        return fail_rows(parsed, lat, bad, message).where(~bad).drop("_raw_lat", "_raw_lon")
+    return photos.where(present).select(*parsed_cols).where(~bad)
 
 
 def _cell_index(value: Column, limit: int) -> Column:
