@@ -90,3 +90,20 @@ def test_quarantine_and_ingest_cover_every_line(spark, odd):
     lines = read_table(spark, odd, "photo_lines").select("path", "line_no")
     assert kept.unionByName(bad).count() == lines.count()
     assert kept.join(bad, ["path", "line_no"]).count() == 0
+
+
+def test_latest_versions_of_split_input_merge_to_the_same_rows(spark, odd):
+    from tagatlas.operators import records
+    from tagatlas.sources.tables import PHOTO_COLUMNS
+
+    photos = read_table(spark, odd, "photos").select(*PHOTO_COLUMNS)
+    whole = records.upsert_latest(None, photos)
+    parts = [photos.where(F.abs(F.hash("photo_id", "fetched_at")) % 3 == p) for p in range(3)]
+    partial = [records.upsert_latest(None, part) for part in parts]
+    merged = records.upsert_latest(partial[0], partial[1].unionByName(partial[2]))
+
+    def rows(df):
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    assert rows(merged) == rows(whole)
+    assert whole.count() == photos.select("photo_id").distinct().count()
