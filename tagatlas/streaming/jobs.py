@@ -11,6 +11,7 @@ the de-duplication state: a repeat is dropped however late it arrives.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +57,14 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _query_name(name: str) -> str:
+    """A query name unique among the session's active queries."""
+    return f"{name}-{uuid.uuid4().hex[:8]}"
+
+
 def _start(df: DataFrame, mode: str, checkpoint: str, sink: Callable, available_now: bool, name: str) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink).queryName(name)
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = writer.queryName(_query_name(name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -190,7 +197,7 @@ def start_photo_dedup(photos: DataFrame, output: str, checkpoint: str, available
     passed = photos.dropDuplicates(["photo_id", "fetched_at"])
     writer = passed.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.queryName("photo_dedup").start()
+    return writer.queryName(_query_name("photo_dedup")).start()
 
 
 def start_latest_photo_state(photos: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -266,7 +273,8 @@ def start_photo_lines_ingest(spark: SparkSession, folder: str, records_table: st
         write_epoch(ingest.quarantine_lines(lines), quarantine_table, epoch_id)
         lines.unpersist()
 
-    writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).queryName("photo_lines_ingest")
+    writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = writer.queryName(_query_name("photo_lines_ingest"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
