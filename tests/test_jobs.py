@@ -230,3 +230,18 @@ def test_ingest_job_writes_records_and_quarantine(spark, tmp_path, dump):
         jobs.ingest_job(spark, dump, str(tmp_path / "records"))
     with pytest.raises(Exception):
         jobs.ingest_job(spark, dump, str(tmp_path / "strict"), on_error="fail")
+
+
+def test_command_line(spark, tmp_path, dump, capsys):
+    from tagatlas import cli
+
+    boxes = tmp_path / "boxes"
+    spark.createDataFrame(BOXES, BOX_SCHEMA).write.parquet(str(boxes))
+    assert cli.main(["country-tags", dump, str(tmp_path / "out"), "2", "--boxes", str(boxes)], spark=spark) == 0
+    assert _read_lines(str(tmp_path / "out"))[0] == "BE\tfrites\t3"
+    src = tmp_path / "text"
+    _write(str(src / "a.txt"), ["a b", "", "a"])
+    assert cli.main(["word-count", str(src), str(tmp_path / "wc")], spark=spark) == 0
+    assert "missing_lines\t1" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["country-tags", dump, str(tmp_path / "x"), "two", "--boxes", str(boxes)], spark=spark)
