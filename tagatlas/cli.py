@@ -1,4 +1,6 @@
-"""Command-line entry for the file-to-file jobs, for ``spark-submit tagatlas/cli.py ...``.
+"""Command-line entry for the file-to-file jobs: ``python -m tagatlas.cli JOB ...``.
+
+On a cluster: ``spark-submit --py-files tagatlas.zip tagatlas/cli.py JOB ...``.
 
     country-tags SRC DST K --boxes BOXES [--selection top|first|first_counted]
                  [--counts PATH] [--quarantine PATH] [--fail]
