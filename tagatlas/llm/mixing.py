@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagatlas.llm.storage import stored
 from tagatlas.sources.tables import read_table
 
 # Without given weights, a source's target share follows its text bytes to this power.
@@ -72,7 +73,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
     counts.  A null text counts as empty; an empty table stays empty.
     """
     kept = [c for c in docs.columns if c not in ("copy", "rate")]
-    rates = source_rates(docs, weights, epochs).select(
+    # Stored, its size is known, and Spark broadcasts it unless there are very many sources.
+    rates = stored(docs.sparkSession, source_rates(docs, weights, epochs), "source-rates").select(
         F.col("source").alias("_source"), "rate",
         F.when(F.col("rate") > 0, _poisson_steps(F.col("rate"))).otherwise(F.array(F.lit(1.0))).alias("_steps"),
     )
