@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagatlas.sources.tables import read_table
 
-# The split pattern of the vocabulary.  \s is written out as the Unicode property, which leaves out 0x1C-0x1F.
+# The split pattern of the vocabulary, matched with the newest Unicode tables: characters assigned after Unicode 16
+# may be split otherwise than by libraries with older ones.  \s is written out as the Unicode property, which leaves out 0x1C-0x1F.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"

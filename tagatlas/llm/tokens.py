@@ -9,7 +9,9 @@ documents, or only the counts, reads only those pages.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -41,39 +43,65 @@ SCHEMA = "part int, doc_id long, start_in_part long, n_tokens long, ids array<in
 REMEMBERED = 500_000
 
 
-class _WordIds(dict):
-    """The ids of each word met so far; a new word is encoded when it is first looked up."""
+class _Remembered(dict):
+    """What a function gives for the keys met so far; it is called when a key is first looked up."""
 
-    def __init__(self, tokenizer) -> None:
+    def __init__(self, function) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.function = function
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, key: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return ids
+        value = self[key] = self.function(key)
+        return value
+
+
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
 def text_encoder(tokenizer_json: str, end_id: int):
     """A function from a text to its ids and ``end_id``.
 
-    The tokenizer must drop white space and never join what spaces or line
-    ends divide.  A text is then encoded word by word, with the same ids as in
-    one call and each distinct word encoded once.
+    The tokenizer must drop white space and take the matches of one pattern,
+    as bytes, for the parts that it merges.  A text is then encoded word by
+    word with the tokenizer's own steps, with the same ids as in one call;
+    each distinct word is split once and each distinct part merged once.
     """
+    import regex
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    known = _WordIds(tokenizer)
+    pattern = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
+    normalise, merge = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
+    split_any = tokenizer.pre_tokenizer.pre_tokenize_str
+    characters = byte_characters()
+    # Characters below the combining marks are normalised one by one: to lower case, if this holds.
+    lower_first = all(normalise(chr(c)) == chr(c).lower() for c in range(0x21, 0x300) if not chr(c).isspace())
+
+    def merged(part: str) -> bytes:
+        ids = [token.id for token in merge(part)]
+        return struct.pack(f"<{len(ids)}i", *ids)
+
+    merged_parts = _Remembered(merged)
+    parts = _Remembered(lambda part: merged(part.encode().decode("latin-1").translate(characters)))
+
+    def word_ids(word: str) -> bytes:
+        if lower_first and (word.isascii() or max(word) < "\u0300"):
+            return b"".join(map(parts.__getitem__, split(word.lower())))
+        return b"".join(merged_parts[part] for part, _ in split_any(normalise(word)))
+
+    known = _Remembered(word_ids)
+    end = struct.pack("<i", end_id)
 
     def encode(text: str) -> np.ndarray:
-        ids: list[int] = []
-        for word in text.replace("\n", " ").split(" "):
-            ids += known[word]
-        ids.append(end_id)
-        return np.array(ids, dtype=np.int32)
+        words = text.replace("\n", " ").split(" ")
+        return np.frombuffer(b"".join(map(known.__getitem__, words)) + end, "<i4")
 
     return encode
 

@@ -30,7 +30,7 @@ def libraries(tokenizer_dir):
     pieces = bytebpe.read_ranks(os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     whole = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks={p: i for i, p in enumerate(pieces)}, special_tokens={})
-    return words, whole, bytebpe.ByteCodec(pieces)
+    return words, whole, bytebpe.ByteCodec(pieces), tokens.text_encoder(words.to_str(), 2)
 
 
 def test_token_files(spark, make_docs, tokenizer_dir, libraries, tmp_path):
@@ -71,10 +71,10 @@ def test_byte_bpe_documents(make_docs, tokenizer_dir, libraries):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(max_size=60))
+# The libraries' Unicode tables differ for code points that have no character yet.
+@given(st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=60))
 def test_same_ids_as_the_libraries(libraries, text):
-    words, whole, codec = libraries
+    words, whole, codec, encode = libraries
     assert np.frombuffer(codec.encode(text), "<u4").tolist() == whole.encode_ordinary(text)
     assert codec.decode(codec.encode(text)) == text.encode()
-    by_word = [i for w in text.replace("\n", " ").split(" ") for i in words.encode(w, add_special_tokens=False).ids]
-    assert by_word == words.encode(text, add_special_tokens=False).ids
+    assert encode(text).tolist() == [*words.encode(text, add_special_tokens=False).ids, 2]
