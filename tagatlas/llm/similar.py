@@ -8,7 +8,8 @@ compared.  Texts of equal size and prefix form one group, which stands in the
 join once; groups are expanded to their members for the comparison.
 
 Groups of copies stay linear.  First, where texts meet, each is compared
-only with the first one there, and the links found give components.  Only
+only with the one it meets most often as the first or the next smaller there, and
+the links found give components.  Only
 texts that meet others outside their component are then compared with all of
 those, so every pair of texts in different components has been ruled out.
 """
@@ -32,7 +33,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 
 # Shingles are counted in this many buckets to tell common ones; the order needs no exact counts.
-BUCKETS = 1 << 20
+BUCKETS = 1 << 22
 
 # Bits of the filter that spares unneeded texts the shuffle.
 FILTER_BITS = 1 << 24
@@ -44,22 +45,23 @@ def _least(n):
 
 
 def shingle_levels(docs: DataFrame) -> np.ndarray:
-    """How common the shingles of each bucket are, in quarters of a power of two, over all rows."""
+    """How common the shingles of each bucket are, in sixths of a power of two, over all rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros(BUCKETS, np.int32)
         for _, data, offsets in W.pieces(batches, "text"):
             hashes = W.ngram_hashes(W.word_hashes(data, offsets)[0], SHINGLE_WORDS)
-            total += np.bincount((hashes & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
+            np.add.at(total, (hashes & np.uint64(BUCKETS - 1)).astype(np.int64), 1)
         for part in range(0, BUCKETS, 1 << 14):
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [total[part : part + (1 << 14)].tobytes()]})
+            counts = np.minimum(total[part : part + (1 << 14)], 65535).astype(np.uint16)  # beyond that, a task's count only says common
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [counts.tobytes()]})
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 14, np.int64)
         for batch in batches:
             for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_py(), np.int64)
-        levels = np.rint(4 * np.log2(total + 1)).astype(np.uint8)
+                total += np.frombuffer(counts.as_py(), np.uint16)
+        levels = np.minimum(np.rint(6 * np.log2(total + 1)), 255).astype(np.uint8)
         yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "levels": [levels.tobytes()]})
 
     # One byte for each bucket reaches this process, however large the corpus.
@@ -99,36 +101,55 @@ def prefixes(docs: DataFrame) -> DataFrame:
 
 
 def meetings(groups: DataFrame) -> DataFrame:
-    """``token, first, leader, n, place``: the prefix shingles found in more than one group.
+    """``token, first, previous, leader, n, place``: the prefix shingles found in more than one group.
 
-    ``first`` is the smallest group of similar size that the group meets there.
+    ``first`` is the smallest group of similar size that the group meets
+    there, ``previous`` the next smaller one; either may be the group itself.
     """
     tokens = groups.select(F.posexplode("prefix").alias("place", "token"), "leader", "n")
+    columns = ["token", "leader", "n", "place"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last row, until the next one shows whether it is alone
+        # The last two rows stay behind until it shows whether the next row has their token.
+        held = [np.zeros(0, np.int64)] * 4
         head = (None, 0, 0)  # token, size and group of the current first one
-        for batch in batches:
-            token, n, leader, place = (np.asarray(batch.column(c)) for c in ("token", "n", "leader", "place"))
-            if held is not None:
-                token, n, leader, place = (np.concatenate((h, x)) for h, x in zip(held, (token, n, leader, place), strict=True))
+
+        def shared(rows: list[np.ndarray], ends: bool) -> pa.RecordBatch:
+            nonlocal head
+            token, leader, n, place = rows
             same = token[1:] == token[:-1]
-            shared = np.concatenate(([head[0] is not None and head[0] == token[0]], same)) | np.concatenate((same, [False]))
-            held = tuple(x[-1:].copy() for x in (token, n, leader, place))
-            at = np.flatnonzero(shared[:-1])
+            before, after = np.concatenate(([False], same)), np.concatenate((same, [False]))
+            at = np.flatnonzero(before | after)
+            at = at[(at >= start) & (ends | (at < len(token) - 1))]
             firsts = np.empty(len(at), np.int64)
             for i, (t, size, group) in enumerate(zip(token[at].tolist(), n[at].tolist(), leader[at].tolist(), strict=True)):
                 if head[0] != t or head[1] < _least(size):
                     head = (t, size, group)
                 firsts[i] = head[2]
-            yield pa.RecordBatch.from_pydict({"token": token[at], "first": firsts, "leader": leader[at], "n": n[at], "place": place[at]})
-        if held is not None and head[0] == held[0][0]:
-            t, n, leader, place = (int(x[0]) for x in held)
-            first = leader if head[1] < _least(n) else head[2]
-            yield pa.RecordBatch.from_pydict({"token": [t], "first": [first], "leader": [leader], "n": pa.array([n], pa.int64()), "place": pa.array([place], pa.int32())})
+            previous = np.where(before[at], leader[at - 1], leader[at])
+            return pa.RecordBatch.from_pydict(
+                {"token": token[at], "first": firsts, "previous": previous, "leader": leader[at], "n": n[at], "place": place[at]}
+            )
+
+        start = 0
+        for batch in batches:
+            rows = [np.concatenate((h, np.asarray(batch.column(c)).astype(np.int64))) for h, c in zip(held, columns, strict=True)]
+            yield shared(rows, ends=False)
+            held = [x[-2:].copy() for x in rows]
+            start = len(held[0]) - 1
+        if len(held[0]):
+            yield shared(held, ends=True)
+
+    ordered = tokens.repartition("token").sortWithinPartitions("token", "n", "leader").select(*columns)
+    return ordered.mapInArrow(runs, "token long, first long, previous long, leader long, n long, place long")
+
 
-    ordered = tokens.repartition("token").sortWithinPartitions("token", "n", "leader")
-    return ordered.mapInArrow(runs, "token long, first long, leader long, n long, place int")
+def likeliest(met: DataFrame) -> DataFrame:
+    """``x, y``: for each group y, the first and the next smaller group that it meets at most tokens."""
+    kinds = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("first").alias("x")), F.struct(F.lit(1).alias("kind"), F.col("previous").alias("x"))))
+    counts = met.select("leader", kinds.alias("to")).where("to.x != leader").groupBy("leader", "to").agg(F.count(F.lit(1)).alias("times"))
+    best = counts.groupBy("leader", "to.kind").agg(F.max(F.struct("times", "to.x"))["x"].alias("x"))
+    return best.select("x", F.col("leader").alias("y"))
 
 
 def _with_text(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -216,15 +237,16 @@ def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     repeated = repeated.select("a", F.explode("reps").alias("b")).where("a < b")
 
     pair = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
-    first = met.select(F.col("first").alias("x"), F.col("leader").alias("y")).unionByName(
+    first = likeliest(met).unionByName(
         members.select(F.col("leader").alias("x"), F.col("rep").alias("y"))
     ).where("x != y").select(*pair).distinct()
-    links = stored(spark, linked(docs, stored(spark, first, "text-pairs")).unionByName(repeated), "text-links")
+    first = stored(spark, first, "text-pairs")
+    links = stored(spark, linked(docs, first).unionByName(repeated), "text-links")
     found = _components(spark, links)
 
     # Where texts of several components meet, compare those outside the largest one with all others.
     places = met.select("token", "leader", "place").unionByName(
-        members.where("rep != leader").select(F.col("leader").alias("token"), "leader", F.lit(-1).alias("place")).distinct()
+        members.where("rep != leader").select(F.col("leader").alias("token"), "leader", F.lit(-1).cast("long").alias("place")).distinct()
     )
     labels = members.join(found, "rep", "left").select(
         "rep", "n", "leader", F.coalesce("component", "rep").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
