@@ -113,3 +113,15 @@ def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
     if len(words) == 0:
         return words
     return np.unique(ngram_hashes(words, min(n, len(words))))
+
+
+class Substrings:
+    """Hashes of any byte ranges of one array, each in constant time."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        powers, self.inverse = _powers_up_to(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
