@@ -7,7 +7,6 @@ from tagatlas.functions.strings import (
     trim_control,
     clean_token,
     form_decode,
-    has_malformed_escape,
 )
 from tagatlas.functions.geo import parse_degrees, centre_distance
 from tagatlas.functions.time import epoch_seconds_to_timestamp
@@ -19,7 +18,6 @@ __all__ = [
     "trim_control",
     "clean_token",
     "form_decode",
-    "has_malformed_escape",
     "parse_degrees",
     "centre_distance",
     "epoch_seconds_to_timestamp",

@@ -68,9 +68,5 @@ def form_decode(text: Column) -> Column:
     followed by two hex digits) gives null, so callers can drop or quarantine
     the record.
     """
-    return F.try_url_decode(text)
-
-
-def has_malformed_escape(text: Column) -> Column:
-    """True when ``text`` holds a ``%`` that is not followed by two hex digits."""
-    return F.try_url_decode(text).isNull() & text.isNotNull()
+    malformed = (F.instr(text, "%") > 0) & text.rlike(MALFORMED_ESCAPE_PATTERN)
+    return F.when(~malformed, F.try_url_decode(text))

@@ -6,13 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def epoch_seconds_to_timestamp(text: Column) -> Column:
-    """Epoch seconds stored as text to a timestamp; null unless the text is an integer."""
+# Seconds from the epoch to the start of year 1 and the end of year 9999; times outside are taken for errors.
+MIN_SECONDS, MAX_SECONDS = -62_135_596_800, 253_402_300_799
+
+
+def epoch_seconds(text: Column) -> Column:
+    """Epoch seconds stored as text to a number; null unless the text is an integer in range."""
     seconds = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
-    return F.timestamp_seconds(seconds)
+    return F.when(seconds.between(MIN_SECONDS, MAX_SECONDS), seconds)
+
+
+def epoch_seconds_to_timestamp(text: Column) -> Column:
+    """Epoch seconds stored as text to a timestamp; null unless the text is an integer in range."""
+    return F.timestamp_seconds(epoch_seconds(text))
 
 
 def epoch_seconds_to_utc_date(text: Column) -> Column:
     """The UTC calendar date of epoch seconds stored as text, whatever the session time zone."""
-    seconds = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(epoch_seconds(text) / F.lit(86400)).cast("int"))

@@ -195,11 +195,14 @@ def country_tags_job(
         # One scan of the input gives both outputs; the small combined result
         # is staged once and split.
         staged = work_folder(spark, "country_tags_job")
-        counts_and_quarantine(read_numbered_lines(spark, src), boxes).write.partitionBy("kind").parquet(staged)
-        quarantine = spark.read.parquet(f"{staged}/kind=quarantine").select("path", "line_no", "reason", "line")
+        both = counts_and_quarantine(read_numbered_lines(spark, src), boxes)
+        both.write.partitionBy("kind").parquet(staged)
+        # Either kind may be missing from the input, so the schema is given and the folder's root is read.
+        both = spark.read.schema(both.schema).parquet(staged)
+        quarantine = both.where("kind = 'quarantine'").select("path", "line_no", "reason", "line")
         quarantine.write.parquet(quarantine_path)
         quarantine = spark.read.parquet(quarantine_path)
-        counts = spark.read.parquet(f"{staged}/kind=count").select("country", "tag", "n")
+        counts = both.where("kind = 'count'").select("country", "tag", "n")
     else:
         records, bad_lines = dump_records(spark, src, on_error)
         occurrences, bad_records = located_record_tags(records, boxes, on_error)

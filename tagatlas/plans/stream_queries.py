@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagatlas.session import work_folder
+from tagatlas.sources.reports import is_folder
 from tagatlas.sources.tables import PHOTO_SCHEMA, read_table
 from tagatlas.streaming import jobs as sj
 
@@ -18,6 +19,10 @@ MAX_FILES_PER_TRIGGER = 1
 
 
 def _stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
+    """A stream of the table's files: those of its folder, or the one file that it is."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, path):
+        return sj.parquet_stream(spark, path, schema, MAX_FILES_PER_TRIGGER)
     return sj.parquet_stream(spark, folder, schema, MAX_FILES_PER_TRIGGER, glob=f"{table}.parquet")
 
 

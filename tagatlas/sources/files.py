@@ -15,6 +15,8 @@ line numbers; lines end at LF only, so carriage returns stay in the text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +49,8 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None,
 def read_numbered_lines_of_files(spark: SparkSession, files: list[str], root: str,
                                  whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
     """``read_numbered_lines`` over an explicit list of files; ``root`` (with a final '/') is cut off the paths."""
-    listing = spark.read.format("binaryFile").load(files)
+    # Characters of file patterns stand for themselves here.
+    listing = spark.read.format("binaryFile").load([re.sub(r"([\\{}\[\]*?])", r"\\\1", f) for f in files])
     small = listing.where(F.col("length") <= whole_file_limit).select("path", "content")
     lines = numbered_lines_of(small, root)
     large = [(r["path"], r["length"]) for r in listing.where(F.col("length") > whole_file_limit).select("path", "length").collect()]

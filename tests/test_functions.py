@@ -85,18 +85,18 @@ def test_parse_degrees_nan(spark):
     assert value != value
 
 
-# A short French sample text of eight lines, three of them blank.
-SAMPLE = ["Sur plusieurs", "lignes", "", "", "je vais", "écrire quelques lignes", "", "mais pas trop de lignes non plus"]
+# A made-up text of eight lines, three of them blank.
+SAMPLE = ["Über den", "Dächern", "", "", "sie singt", "heute über den Dächern", "", "aber nicht so laut wie gestern Dächern"]
 
 
 def test_sample_word_count(spark):
     lines = spark.createDataFrame([(s,) for s in SAMPLE], "line string")
     got = {r["word"]: r["n"] for r in text.word_count(lines).collect()}
     assert got == {
-        "": 3, "Sur": 1, "de": 1, "je": 1, "lignes": 3, "mais": 1, "non": 1, "pas": 1, "plus": 1,
-        "plusieurs": 1, "quelques": 1, "trop": 1, "vais": 1, "écrire": 1,
+        "": 3, "Über": 1, "den": 2, "Dächern": 3, "sie": 1, "singt": 1, "heute": 1, "über": 1, "aber": 1,
+        "nicht": 1, "so": 1, "laut": 1, "wie": 1, "gestern": 1,
     }
-    assert sum(got.values()) == 18
+    assert sum(got.values()) == 19
     assert text.blank_line_count(lines).first()["missing_lines"] == 3
 
 
@@ -118,3 +118,22 @@ def test_utc_dates_do_not_follow_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == ["2004-12-31", "2005-01-01", "1969-12-31", "None"]
+
+
+def test_upload_times_out_of_range_are_null(spark):
+    from tagatlas.functions.time import epoch_seconds_to_timestamp, epoch_seconds_to_utc_date
+
+    texts = ["99999999999999", "9223372036854775807", "-99999999999999", "253402300799"]
+    rows = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = rows.select(epoch_seconds_to_utc_date(F.col("s")).cast("string"), epoch_seconds_to_timestamp(F.col("s")).isNull()).collect()
+    assert [tuple(r) for r in got] == [(None, True)] * 3 + [("9999-12-31", False)]
+
+
+@pytest.mark.parametrize("value", ["12.5d", "1F", "0x10p0", "3.d "])
+def test_degrees_are_decimal_text(spark, value):
+    assert _one(spark, parse_degrees(F.col("s")), value) is None
+
+
+@pytest.mark.parametrize(("value", "expected"), [("100%+cotton", None), ("%+1", None), ("a%20b+c", "a b c"), ("%", None), ("", "")])
+def test_escapes_need_two_hex_digits(spark, value, expected):
+    assert _one(spark, form_decode(F.col("s")), value) == expected

@@ -117,15 +117,15 @@ def test_numbered_lines_keep_bom_and_carriage_returns(spark, tmp_path):
 
 def test_word_count_job(spark, tmp_path):
     src = tmp_path / "text"
-    _write(str(src / "a.txt"), ["Sur plusieurs", "lignes", "", ""])
-    _write(str(src / "b.txt"), ["je vais", "écrire quelques lignes", "", "mais pas trop de lignes non plus", "a\tb , x"])
+    _write(str(src / "a.txt"), ["Über den", "Dächern", "", ""])
+    _write(str(src / "b.txt"), ["sie singt", "heute über den Dächern", "", "aber nicht so laut Dächern", "a\tb , x"])
     dst = str(tmp_path / "wc")
     result = jobs.word_count_job(spark, str(src), dst)
     lines = _read_lines(dst)
     words = [line.rsplit("\t", 1)[0] for line in lines]
     assert words == sorted(words, key=lambda w: w.encode("utf-8"))
     assert lines[0] == "\t4"  # three blank lines and one lone comma
-    assert "a\tb\t1" in lines and "lignes\t3" in lines
+    assert "a\tb\t1" in lines and "Dächern\t3" in lines
     assert result.missing_lines == 3
     with pytest.raises(FileExistsError):
         jobs.word_count_job(spark, str(src), dst)
@@ -245,3 +245,30 @@ def test_command_line(spark, tmp_path, dump, capsys):
     assert "missing_lines\t1" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main(["country-tags", dump, str(tmp_path / "x"), "two", "--boxes", str(boxes)], spark=spark)
+
+
+@pytest.mark.parametrize(("lines", "report", "bad"), [
+    (["good"], ["FR\tzoo\t1"], 0),
+    (["1\t2\t3"], [], 1),
+    ([], [], 0),
+])
+def test_country_tags_job_without_one_kind_of_line(spark, tmp_path, lines, report, bad):
+    """A dump with no unusable lines, one with no usable lines, and an empty one."""
+    boxes = spark.createDataFrame(BOXES, BOX_SCHEMA)
+    path = tmp_path / "in" / "one.tsv"
+    os.makedirs(path.parent)
+    path.write_text("".join((_line("1", "paris", "zoo") if line == "good" else line) + "\n" for line in lines))
+    result = jobs.country_tags_job(spark, str(path.parent), str(tmp_path / "out"), boxes, quarantine_path=str(tmp_path / "bad"))
+    assert _read_lines(str(tmp_path / "out")) == report
+    assert result.quarantine.count() == bad and result.selected.count() == len(report)
+
+
+def test_file_names_with_pattern_characters(spark, tmp_path):
+    from tagatlas.sources.files import read_numbered_lines_of_files
+
+    names = ["a1.tsv", "a[1].tsv", "b{x,y}.tsv"]
+    for name in names:
+        _write(str(tmp_path / name), [f"line of {name}"])
+    root = f"file:{tmp_path}/"
+    rows = read_numbered_lines_of_files(spark, [root + name for name in names], root).collect()
+    assert sorted(r["line"] for r in rows) == sorted(f"line of {name}" for name in names)

@@ -174,3 +174,13 @@ def test_ingest_picks_up_each_landed_file_once(spark, tmp_path):
     _same(sj.current_ingested(spark, tables["records"]), want)
     bad = sj.current_ingested(spark, tables["quarantine"]).collect()
     assert [(r["path"], r["line_no"], r["reason"]) for r in bad] == [("b.tsv", 1, "short")]
+
+
+def test_tables_stored_as_part_files(spark, sf0001, tmp_path):
+    from tagatlas.plans import record_queries, stream_queries, tag_queries
+
+    for table in ("photos", "country_boxes"):
+        read_table(spark, sf0001, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    folder = str(tmp_path)
+    _same(stream_queries.streaming_photo_dedup(spark, folder), record_queries.distinct_photo_records(spark, folder))
+    _same(stream_queries.streaming_country_tag_counts(spark, folder), tag_queries.tag_counts(spark, folder))
