@@ -8,8 +8,7 @@ compared.  Texts of equal size and prefix form one group, which stands in the
 join once; groups are expanded to their members for the comparison.
 
 Groups of copies stay linear.  First, where texts meet, each is compared
-only with the one it meets most often as the first or the next smaller there, and
-the links found give components.  Only
+only with a few likely partners, and the links found give components.  Only
 texts that meet others outside their component are then compared with all of
 those, so every pair of texts in different components has been ruled out.
 """
@@ -145,9 +144,17 @@ def meetings(groups: DataFrame) -> DataFrame:
 
 
 def likeliest(met: DataFrame) -> DataFrame:
-    """``x, y``: for each group y, the first and the next smaller group that it meets at most tokens."""
-    kinds = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("first").alias("x")), F.struct(F.lit(1).alias("kind"), F.col("previous").alias("x"))))
-    counts = met.select("leader", kinds.alias("to")).where("to.x != leader").groupBy("leader", "to").agg(F.count(F.lit(1)).alias("times"))
+    """``x, y``: for each group y, up to three others that it meets at most tokens.
+
+    They are chosen among the first and the next smaller group at each token
+    and the token's hub: the group that meets others at most tokens.  In a
+    set of edited copies that is the text they come from, as every edit
+    brings shingles found nowhere else.
+    """
+    degrees = met.groupBy("leader").agg(F.count(F.lit(1)).alias("degree"))
+    hubs = met.join(degrees, "leader").groupBy("token").agg(F.max(F.struct("degree", "leader"))["leader"].alias("hub"))
+    kinds = F.explode(F.array(*(F.struct(F.lit(i).alias("kind"), F.col(c).alias("x")) for i, c in enumerate(("first", "previous", "hub")))))
+    counts = met.join(hubs, "token").select("leader", kinds.alias("to")).where("to.x != leader").groupBy("leader", "to").agg(F.count(F.lit(1)).alias("times"))
     best = counts.groupBy("leader", "to.kind").agg(F.max(F.struct("times", "to.x"))["x"].alias("x"))
     return best.select("x", F.col("leader").alias("y"))
 
