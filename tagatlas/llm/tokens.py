@@ -14,6 +14,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,21 +40,21 @@ WRITE_OPTIONS = {
 
 SCHEMA = "part int, doc_id long, start_in_part long, n_tokens long, ids array<int>"
 
-# Words whose ids a task remembers.
-REMEMBERED = 500_000
+# Words, and parts of words, whose ids a worker process remembers: the first it meets, so all common ones.
+REMEMBERED = 400_000
 
 
 class _Remembered(dict):
-    """What a function gives for the keys met so far; it is called when a key is first looked up."""
+    """What a function gives for the first keys looked up; for later ones it is called each time."""
 
     def __init__(self, function) -> None:
         super().__init__()
         self.function = function
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.function(key)
+        value = self.function(key)
+        if len(self) < REMEMBERED:
+            self[key] = value
         return value
 
 
@@ -64,8 +65,9 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
+@lru_cache(maxsize=1)
 def text_encoder(tokenizer_json: str, end_id: int):
-    """A function from a text to its ids and ``end_id``.
+    """A function from a text to its ids and ``end_id``; tasks of one worker process share it and what it remembers.
 
     The tokenizer must drop white space and take the matches of one pattern,
     as bytes, for the parts that it merges.  A text is then encoded word by
