@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagatlas.session import checkpoint_root
+
 
 def check_k(k: int) -> int:
     if not isinstance(k, int) or isinstance(k, bool) or k < 1:
@@ -30,9 +32,19 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col
 
 
 def rank_all(df: DataFrame, group: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Number every row of each group 1..n in ``order``."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w))
+    """Number every row of each group 1..n in ``order``.
+
+    A global sort deals even one large group over many tasks.  A row's number
+    is the size of its group in earlier partitions plus its place in its own.
+    The sorted rows are checkpointed, so both parts see the same partitions.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = df.orderBy(*group, *order).withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}).checkpoint()
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row for each group and each partition.
+    parts = rows.groupBy(*group, "_part").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    offsets = parts.select(*group, "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return rows.join(offsets, [*group, "_part"]).select(*df.columns, (F.col("_id") + F.col("_offset")).cast("int").alias(rank_col))
 
 
 def top_tags(counts: DataFrame, k: int = 5, group: list[str] | None = None) -> DataFrame:
@@ -62,15 +74,8 @@ def sort_by_frequency(counts: DataFrame) -> DataFrame:
     return counts.orderBy(*frequency_order())
 
 
-def sort_by_key(df: DataFrame, keys: list[str], single_file: bool = False) -> DataFrame:
-    """Rows ordered by ``keys`` (byte order for strings).
-
-    A global sort range-partitions the rows; ``single_file`` instead gathers
-    them into one partition sorted within it, meant for small results that
-    must land in one file.
-    """
-    if single_file:
-        return df.repartition(1).sortWithinPartitions(*keys)
+def sort_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows ordered by ``keys`` (byte order for strings)."""
     return df.orderBy(*keys)
 
 

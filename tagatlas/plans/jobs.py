@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tagatlas.functions.geo import parse_degrees
 from tagatlas.functions.strings import form_decode, split_dropping_trailing
 from tagatlas.operators.common import with_computed_once
-from tagatlas.session import work_folder
+from tagatlas.session import delete_work_folder, work_folder
 from tagatlas.operators import geo, ingest, ranking, records, tags, text
 from tagatlas.sources.files import read_lines, read_numbered_lines
 from tagatlas.sources.reports import load_counts, path_exists, save_counts, write_tsv
@@ -180,7 +180,8 @@ def country_tags_job(
       ``country<TAB>tag<TAB>n``.
 
     With ``counts_path``, the ``(country, tag, n)`` counts are stored there
-    and the ranking reads them back.  With ``quarantine_path``, unusable
+    and the ranking reads them back; without it, the selected rows may read a
+    table in the checkpoint folder.  With ``quarantine_path``, unusable
     lines and undecodable located records are written there as Parquet.
     ``on_error='fail'`` stops the job at the first unusable line or
     undecodable located record instead.
@@ -191,6 +192,7 @@ def country_tags_job(
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     _refuse_existing(spark, dst, counts_path, quarantine_path)
+    staged = None
     if quarantine_path and on_error != "fail":
         # One scan of the input gives both outputs; the small combined result
         # is staged once and split.
@@ -213,6 +215,8 @@ def country_tags_job(
     if counts_path:
         save_counts(counts, counts_path)
         counts = load_counts(spark, counts_path)
+        if staged:
+            delete_work_folder(spark, staged)
     if selection == "top":
         selected = ranking.top_tags(counts, k).select("country", "tag", "n", "tag_rank")
         write_tsv(selected, dst, ["country", "tag", "n"], ranking.frequency_order())
@@ -274,18 +278,14 @@ class WordCountResult:
     missing_lines: int
 
 
-def word_count_job(spark: SparkSession, src: str, dst: str, whole_files: bool = True) -> WordCountResult:
+def word_count_job(spark: SparkSession, src: str, dst: str) -> WordCountResult:
     """Text files under ``src`` to ``word<TAB>n`` lines at ``dst``, sorted by word.
 
     The number of zero-length lines is collected as a metric of the same
-    scan.  ``whole_files`` reads files as ``read_numbered_lines`` does (files
-    up to the size limit decoded from their bytes, so a leading byte-order
-    mark stays part of the first word; larger ones split); ``False`` reads
-    every file with Spark's splittable text line reader.
+    scan.  A leading byte-order mark stays part of a file's first word.
     """
     _refuse_existing(spark, dst)
-    lines = read_numbered_lines(spark, src).select("line") if whole_files else read_lines(spark, src)
-    counts, observation = text.word_count_observed(lines)
+    counts, observation = text.word_count_observed(read_lines(spark, src))
     write_tsv(counts, dst, ["word", "n"], [F.col("word").asc()])
     missing = observation.get.get("missing_lines", 0) if observation.get else 0
     return WordCountResult(counts, int(missing or 0))

@@ -155,7 +155,8 @@ def country_tag_lift(spark: SparkSession, folder: str, k: int = 5, min_count: in
     over pairs seen at least ``min_count`` times; ties by n descending, then
     tag.  Columns: country, tag, n, lift, tag_rank.
     """
-    counts = tag_counts(spark, folder)
+    # With the filters that every branch needs, all of them share one scan and one shuffle.
+    counts = tag_counts(spark, folder).where("country is not null and tag is not null")
     # One row per country (codes come from the checked box table); the grand
     # total is summed over those few rows.
     per_country = counts.groupBy("country").agg(F.sum("n").alias("country_n")).withColumn(
@@ -164,7 +165,7 @@ def country_tag_lift(spark: SparkSession, folder: str, k: int = 5, min_count: in
     per_tag = counts.groupBy("tag").agg(F.sum("n").alias("tag_n"))
     lifted = (
         counts.where(F.col("n") >= min_count)
-        .join(F.broadcast(per_country), "country")
+        .join(per_country, "country")
         .join(per_tag, "tag")
         .select(
             "country",
@@ -187,11 +188,10 @@ def tag_trend_changes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     """
     yearly = tag_counts_by_year(spark, folder)
     shifted = yearly.select("country", "tag", (F.col("year") + 1).alias("year"), F.col("n").alias("prev_n"))
-    # One row per country, bounded by the checked box table.
     last_year = yearly.groupBy("country").agg(F.max("year").alias("_last"))
     changes = (
         yearly.join(shifted, ["country", "tag", "year"], "full")
-        .join(F.broadcast(last_year), "country")
+        .join(last_year, "country")
         .where(F.col("year") <= F.col("_last"))
         .select(
             "country",

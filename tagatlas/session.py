@@ -61,3 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def delete_work_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``work_folder`` named in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

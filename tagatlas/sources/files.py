@@ -3,14 +3,12 @@
 ``read_numbered_lines`` gives ``(path, line_no, line)`` rows with exact 1-based
 line numbers; lines end at LF only, so carriage returns stay in the text.
 
-* Files up to ``whole_file_limit`` bytes are decoded from their bytes, one
-  file per task, so a leading byte-order mark stays part of the first line.
-* Larger files are split across tasks like any text input.  Within a task
-  the rows of one split arrive in file order, so a line's number is the
-  number of lines in the file's earlier splits plus its position in its own
-  split; the per-split line counts form a small table (one row per split)
-  that is broadcast back to the lines.  Spark's text line reader used for
-  these files drops a UTF-8 byte-order mark at the very start of a file.
+Files of every size are split across tasks.  Within a task the rows of one
+split arrive in file order, so a line's number is the number of lines in the
+file's earlier splits plus its position in its own split.  Spark's text reader
+drops a byte-order mark at the start of a file; a file that is two or three
+bytes longer than its lines had one, and its first line gets it back.  Bytes
+that are not UTF-8 become U+FFFD.
 """
 
 from __future__ import annotations
@@ -20,77 +18,75 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Files larger than this are split across tasks instead of decoded whole.
-WHOLE_FILE_LIMIT = 256 * 1024 * 1024
-
-# Most splits whose line offsets are broadcast (a file name and three numbers,
+# Most splits whose line offsets are broadcast (a file name and four numbers,
 # some 150 bytes each); more are joined by a shuffle.
 MAX_BROADCAST_SPLITS = 200_000
 
 
-def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None,
-                        whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """One row per line of every file under ``path``: ``path, line_no, line``.
 
     ``path`` in the result is the file name relative to ``path``.  A final line
-    feed ends the last line; it does not start an empty one.  Empty files give
-    no rows.
+    feed ends the last line; it does not start an empty one.  Empty files, and
+    those of a byte-order mark alone, give no rows.
     """
-    root = qualified_root(spark, path)
-    listing = _binary_files(spark, path, glob)
-    small = listing.where(F.col("length") <= whole_file_limit).select("path", "content")
-    lines = numbered_lines_of(small, root)
-    large = [(r["path"], r["length"]) for r in listing.where(F.col("length") > whole_file_limit).select("path", "length").collect()]
-    if large:
-        lines = lines.unionByName(_split_numbered_lines(spark, [p for p, _ in large], sum(n for _, n in large), root))
-    return lines
-
-
-def read_numbered_lines_of_files(spark: SparkSession, files: list[str], root: str,
-                                 whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+    return _numbered_lines(spark, [path], qualified_root(spark, path), glob)
+
+
+def read_numbered_lines_of_files(spark: SparkSession, files: list[str], root: str) -> DataFrame:
     """``read_numbered_lines`` over an explicit list of files; ``root`` (with a final '/') is cut off the paths."""
     # Characters of file patterns stand for themselves here.
-    listing = spark.read.format("binaryFile").load([re.sub(r"([\\{}\[\]*?])", r"\\\1", f) for f in files])
-    small = listing.where(F.col("length") <= whole_file_limit).select("path", "content")
-    lines = numbered_lines_of(small, root)
-    large = [(r["path"], r["length"]) for r in listing.where(F.col("length") > whole_file_limit).select("path", "length").collect()]
-    if large:
-        lines = lines.unionByName(_split_numbered_lines(spark, [p for p, _ in large], sum(n for _, n in large), root))
-    return lines
+    return _numbered_lines(spark, [re.sub(r"([\\{}\[\]*?])", r"\\\1", f) for f in files], root, None)
 
 
-def _binary_files(spark: SparkSession, path: str, glob: str | None) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row ``line`` per line of every file under ``path``, blank lines kept."""
+    return read_numbered_lines(spark, path).select("line")
 
 
-def _split_numbered_lines(spark: SparkSession, files: list[str], total_bytes: int, root: str) -> DataFrame:
-    """Exactly numbered lines of large files read as splittable text."""
-    text = spark.read.option("lineSep", "\n").text(files).select(
+def _numbered_lines(spark: SparkSession, paths: list[str], root: str, glob: str | None) -> DataFrame:
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    # Only names and lengths are listed here, not contents.
+    files = reader.format("binaryFile").load(paths).agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).first()
+    text = reader.option("lineSep", "\n").format("text").load(paths).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("_size"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
-    per_split = text.groupBy("file", "block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_split.select("file", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    per_split = text.groupBy("file", "block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"), F.sum(F.octet_length("line") + 1).alias("_bytes"), F.first("_size").alias("_size")
+    )
+    whole = Window.partitionBy("file")
+    earlier = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select(
+        "file", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        (F.col("_size") - F.sum("_bytes").over(whole)).isin(2, 3).alias("_marked"),
+    )
     split_bytes = _as_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if total_bytes // max(split_bytes, 1) + len(files) <= MAX_BROADCAST_SPLITS:
+    # Spark makes smaller splits than this setting only to give every core one.
+    if files["bytes"] // max(split_bytes, 1) + files["n"] + spark.sparkContext.defaultParallelism <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
-    numbered = text.join(offsets, ["file", "block"])
-    rel = F.when(F.startswith(F.col("file"), F.lit(root)), F.substring(F.col("file"), len(root) + 1, 1 << 30)).otherwise(
-        F.col("file")
-    )
-    return numbered.select(
-        rel.alias("path"),
-        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
-        "line",
+    number = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint")
+    valid = F.make_valid_utf8("line")
+    # File names come URL-encoded, where a plus sign is itself.
+    name = _one_slash(F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B"))))
+    start = re.sub("^([a-z0-9]+:)/+", r"\1/", root)
+    return text.drop("_size").join(offsets, ["file", "block"]).select(
+        F.when(F.startswith(name, F.lit(start)), F.substring(name, len(start) + 1, 1 << 30)).otherwise(name).alias("path"),
+        number.alias("line_no"),
+        F.when(F.col("_marked") & (number == 1), F.concat(F.lit("\ufeff"), valid)).otherwise(valid).alias("line"),
     )
 
 
+def _one_slash(name):
+    """A file address with one slash after its scheme; ``file:/a`` and ``file:///a`` are the same."""
+    return F.regexp_replace(name, "^([a-z0-9]+:)/+", "$1/")
+
+
 def _as_bytes(value: str) -> int:
     """A Spark size setting such as ``134217728``, ``128m`` or ``1g`` in bytes."""
     text = value.strip().lower().rstrip("b")
@@ -100,36 +96,6 @@ def _as_bytes(value: str) -> int:
     return int(text)
 
 
-def numbered_lines_of(files: DataFrame, root: str) -> DataFrame:
-    """``path, line_no, line`` of ``(path, content)`` file rows; ``root`` is cut off the paths."""
-    text = F.col("text")
-    # Drop the one empty piece after a final line feed.
-    body = F.when(F.endswith(text, F.lit("\n")), F.expr("substring(text, 1, length(text) - 1)")).otherwise(text)
-    lines = (
-        files.select(F.col("path").alias("file"), F.decode(F.col("content"), "UTF-8").alias("text"))
-        .where(F.length("text") > 0)
-        .select("file", body.alias("body"))
-        .select("file", F.posexplode(F.split("body", "\n", -1)).alias("pos", "line"))
-    )
-    rel = F.when(F.startswith(F.col("file"), F.lit(root)), F.substring(F.col("file"), len(root) + 1, 1 << 30)).otherwise(
-        F.col("file")
-    )
-    return lines.select(
-        rel.alias("path"),
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.col("line"),
-    )
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Splittable line reader: one row ``line`` per LF-terminated line, blank lines kept.
-
-    Large files are split across tasks.  Spark's text line reader drops a UTF-8
-    byte-order mark at the very start of a file.
-    """
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
-
-
 def qualified_root(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` as the file sources report it, with a final '/'."""
     jvm = spark.sparkContext._jvm

@@ -19,19 +19,15 @@ def tsv_line(*cols: str | Column) -> Column:
     return F.concat_ws("\t", *[F.col(c).cast("string") if isinstance(c, str) else c.cast("string") for c in cols])
 
 
-def write_tsv(df: DataFrame, path: str, columns: list[str], order_by: list[Column] | None = None,
-              single_file: bool = False) -> None:
+def write_tsv(df: DataFrame, path: str, columns: list[str], order_by: list[Column] | None = None) -> None:
     """Write ``columns`` of ``df`` as tab-separated lines under the new folder ``path``.
 
     With ``order_by`` the rows are sorted globally (range partitioning), so the
     part files read in name order give the lines in that order.
-    ``single_file`` writes one part file and is meant for small reports.
     """
     if order_by:
         df = df.orderBy(*order_by)
     lines = df.select(tsv_line(*columns).alias("value"))
-    if single_file:
-        lines = lines.coalesce(1)
     lines.write.option("lineSep", "\n").text(path)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagatlas.functions.time import epoch_seconds_to_utc_date
 from tagatlas.operators import ingest, ranking, records, tags, text
-from tagatlas.sources.files import WHOLE_FILE_LIMIT, qualified_root, read_numbered_lines_of_files
+from tagatlas.sources.files import qualified_root, read_numbered_lines_of_files
 from tagatlas.sources.tables import BATCH_SCHEMA, PHOTO_COLUMNS, PHOTO_SCHEMA
 from tagatlas.streaming.epoch_table import (
     EPOCH,
@@ -243,8 +243,7 @@ def compact_records(spark: SparkSession, table: str) -> int | None:
 
 
 def start_photo_lines_ingest(spark: SparkSession, folder: str, records_table: str, quarantine_table: str,
-                             checkpoint: str, max_files: int | None = None, available_now: bool = True,
-                             whole_file_limit: int = WHOLE_FILE_LIMIT) -> StreamingQuery:
+                             checkpoint: str, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Parse dump files as they land in ``folder`` into records and a quarantine.
 
     The stream tracks file names only (each new file once, recorded in the
@@ -268,7 +267,7 @@ def start_photo_lines_ingest(spark: SparkSession, folder: str, records_table: st
         paths = [r["path"] for r in batch.select("path").collect()]
         if not paths:
             return
-        lines = read_numbered_lines_of_files(batch.sparkSession, paths, root, whole_file_limit).persist()
+        lines = read_numbered_lines_of_files(batch.sparkSession, paths, root).persist()
         write_epoch(ingest.parse_photo_lines(lines), records_table, epoch_id)
         write_epoch(ingest.quarantine_lines(lines), quarantine_table, epoch_id)
         lines.unpersist()

@@ -147,23 +147,43 @@ def test_rank_stored_counts_job(spark, tmp_path):
     ]
 
 
-def test_split_reading_numbers_lines_like_whole_files(spark, tmp_path):
-    # Invented text files, one large enough to be cut into many small splits.
+def test_lines_are_the_same_however_files_are_split(spark, tmp_path):
+    # Invented text files: long, marked, not UTF-8, with odd names, without a last line feed, and empty.
     src = tmp_path / "big"
     long_lines = [f"line {i} " + "x" * (i % 37) + ("\r" if i % 11 == 0 else "") for i in range(5000)]
-    _write(str(src / "a" / "one.txt"), long_lines)
-    _write(str(src / "two.txt"), ["", "b", "", "c , "] * 300)
-    whole = read_numbered_lines(spark, str(src))
+    files = {
+        "a/one.txt": "\n".join(long_lines).encode() + b"\n", "two.txt": b"\nb\n\nc , \n" * 300,
+        "marked.txt": "\ufeff".encode() + "\n".join(long_lines).encode(), "only mark.txt": "\ufeff".encode(),
+        "my file+100%.txt": b"caf\xe9 au lait\nend", "[b] {c}.txt": "\ufeffé\n".encode(), "none.txt": b"",
+    }
+    want = []
+    for name, data in files.items():
+        (src / name).parent.mkdir(parents=True, exist_ok=True)
+        (src / name).write_bytes(data)
+        lines = data.decode("utf-8", "replace").split("\n") if data != "\ufeff".encode() else [""]
+        want += [(name, i, line) for i, line in enumerate(lines[: -1 if lines[-1] == "" else None], start=1)]
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        split = read_numbered_lines(spark, str(src), whole_file_limit=0)
-        got = sorted((r["path"], r["line_no"], r["line"]) for r in split.collect())
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    want = sorted((r["path"], r["line_no"], r["line"]) for r in whole.collect())
-    assert got == want
-    assert len(got) == 5000 + 1200
+    for size in (previous, "4096"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            got = sorted((r["path"], r["line_no"], r["line"]) for r in read_numbered_lines(spark, str(src)).collect())
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        assert got == sorted(want)
+
+
+def test_tag_job_leaves_no_staging_folder(spark, tmp_path):
+    from tagatlas.session import checkpoint_root
+
+    _write(str(tmp_path / "dump" / "a.tsv"), [_line("1", "paris", "zoo%0Apark,zoo"), "too short"])
+    boxes = spark.createDataFrame(BOXES, BOX_SCHEMA)
+    result = jobs.country_tags_job(
+        spark, str(tmp_path / "dump"), str(tmp_path / "out"), boxes, counts_path=str(tmp_path / "counts"), quarantine_path=str(tmp_path / "bad")
+    )
+    assert sorted((r["country"], r["tag"], r["n"]) for r in result.selected.collect()) == [("FR", "zoo", 1), ("FR", "zoo\npark", 1)]
+    root = checkpoint_root(spark).removeprefix("file:")
+    assert not [name for name in os.listdir(root) if name.startswith("country_tags_job-")]
+
 
 
 def test_merge_latest_keeps_rows_that_are_not_older(spark, tmp_path):

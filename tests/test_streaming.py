@@ -163,7 +163,7 @@ def test_ingest_picks_up_each_landed_file_once(spark, tmp_path):
 
     def run_once():
         sj.run(sj.start_photo_lines_ingest(
-            spark, str(landing), tables["records"], tables["quarantine"], tables["ck"], max_files=1, whole_file_limit=0))
+            spark, str(landing), tables["records"], tables["quarantine"], tables["ck"], max_files=1))
 
     for name in ("a.tsv", "b.tsv"):
         os.link(staging / name, landing / name)

@@ -134,5 +134,19 @@ def test_sort_helpers(located):
     counts = tags.count_tags(located)
     ordered = [(r["country"], r["n"], r["tag"]) for r in ranking.sort_by_frequency(counts).collect()]
     assert ordered == sorted(ordered, key=lambda t: (t[0], -t[1], t[2].encode()))
-    keyed = [r["tag"] for r in ranking.sort_by_key(counts, ["tag", "country"], single_file=True).collect()]
+    keyed = [r["tag"] for r in ranking.sort_by_key(counts, ["tag", "country"]).collect()]
     assert keyed == sorted(keyed, key=lambda t: t.encode())
+
+
+def test_one_large_group_is_ranked_over_many_tasks(spark):
+    from tagatlas.operators.ranking import rank_all
+
+    # Invented counts: one country holds most rows.
+    rows = [("FR", f"tag{i}", i % 50) for i in range(3000)] + [("BE", f"tag{i}", i % 3) for i in range(40)]
+    counts = spark.createDataFrame(rows, "country string, tag string, n long")
+    got = rank_all(counts, ["country"], [F.col("n").desc(), F.col("tag").asc()]).collect()
+    want = []
+    for country in ("FR", "BE"):
+        ordered = sorted((r for r in rows if r[0] == country), key=lambda r: (-r[2], r[1]))
+        want += [(*r, i) for i, r in enumerate(ordered, start=1)]
+    assert sorted(map(tuple, got)) == sorted(want)
