@@ -186,9 +186,10 @@ def tag_trend_changes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     |change| descending, then change descending, year, tag.  Columns:
     country, tag, year, n, prev_n, change, change_rank.
     """
-    yearly = tag_counts_by_year(spark, folder)
+    yearly = tag_counts_by_year(spark, folder).where("country is not null and tag is not null and year is not null")
     shifted = yearly.select("country", "tag", (F.col("year") + 1).alias("year"), F.col("n").alias("prev_n"))
-    last_year = yearly.groupBy("country").agg(F.max("year").alias("_last"))
+    # The count goes along so that this reads the same shuffled rows as the join.
+    last_year = yearly.groupBy("country").agg(F.max(F.struct("year", "n"))["year"].alias("_last"))
     changes = (
         yearly.join(shifted, ["country", "tag", "year"], "full")
         .join(last_year, "country")
