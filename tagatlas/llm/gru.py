@@ -21,7 +21,10 @@ WINDOW = 24  # steps that gradients reach back
 RATE = 0.004
 
 # Word states whose outputs are computed together.
-OUTPUT_ROWS = 60_000
+OUTPUT_ROWS = 8_000
+
+# Parameters that are updated together.
+ADAM_BLOCK = 1 << 15
 
 Parameters = dict[str, np.ndarray]
 
@@ -46,84 +49,130 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def _step(p: Parameters, words: np.ndarray, state: np.ndarray):
-    """The next state after ``words``, and what its gradient needs."""
-    x, own = p["input"][words], state @ p["recurrent"]
+def _step(p: Parameters, x: np.ndarray, state: np.ndarray):
+    """The next state after words with the input rows ``x``, and what its gradient needs."""
+    own = state @ p["recurrent"]
     gates = _sigmoid(x[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])
     keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
     new = np.tanh(x[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
-    after = new + keep * (state - new)
-    after[words == 0] = 0
-    return after, (keep, reset, new, own[:, 2 * HIDDEN :])
+    return new + keep * (state - new), (gates, new, own[:, 2 * HIDDEN :])
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
+def _log_chances_of(x: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The log softmax of each row of ``x`` at its ``column``; ``x`` becomes the softmax."""
+    rows = np.arange(len(x))
     x -= x.max(axis=1, keepdims=True)
-    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
-    return x
+    found = x[rows, column]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    x /= total[:, None]
+    return found - np.log(total)
 
 
 def _outputs(p: Parameters, states: np.ndarray, words: np.ndarray, gradient: Parameters | None = None):
     """The log chance of each word (for words beyond the classes, of being one), and the states' gradient if asked."""
-    rows, group = np.arange(len(words)), np.minimum(words // CLASS_SIZE, CLASSES)
-    logs = _log_softmax(states @ p["to_class"] + p["class_bias"])
-    found = logs[rows, group]
+    group = np.minimum(words // CLASS_SIZE, CLASSES)
+    chances = states @ p["to_class"] + p["class_bias"]
+    found = _log_chances_of(chances, group)
     back = None
     if gradient is not None:
-        error = np.exp(logs)
-        error[rows, group] -= 1
-        gradient["to_class"] += states.T @ error
-        gradient["class_bias"] += error.sum(0)
-        back = error @ p["to_class"].T
-    order = np.argsort(group, kind="stable")
+        chances[np.arange(len(words)), group] -= 1
+        gradient["to_class"] += states.T @ chances
+        gradient["class_bias"] += chances.sum(0)
+        back = chances @ p["to_class"].T
+    order = np.argsort(group.astype(np.int8), kind="stable")
     borders = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(borders)):
-        at = order[borders[c] : borders[c + 1]]
-        inner = _log_softmax(states[at] @ p["to_word"][c] + p["word_bias"][c])
-        member = words[at] - c * CLASS_SIZE
-        found[at] += inner[np.arange(len(at)), member]
-        if gradient is not None:
-            error = np.exp(inner)
-            error[np.arange(len(at)), member] -= 1
-            gradient["to_word"][c] += states[at].T @ error
-            gradient["word_bias"][c] += error.sum(0)
-            back[at] += error @ p["to_word"][c].T
+    order = order[: borders[-1]]
+    used = [(c, slice(borders[c], borders[c + 1])) for c in np.flatnonzero(np.diff(borders)).tolist()]
+    own, member = states[order], words[order] % CLASS_SIZE
+    inner = p["word_bias"][group[order]]
+    for c, at in used:
+        inner[at] += own[at] @ p["to_word"][c]
+    found[order] += _log_chances_of(inner, member)
+    if gradient is not None and used:
+        inner[np.arange(len(order)), member] -= 1
+        gradient["word_bias"][[c for c, _ in used]] += np.add.reduceat(inner, [at.start for _, at in used])
+        inner_back = np.empty_like(own)
+        for c, at in used:
+            gradient["to_word"][c] += own[at].T @ inner[at]
+            np.matmul(inner[at], p["to_word"][c].T, out=inner_back[at])
+        back[order] += inner_back
     return found, back
 
 
+def joined(p: Parameters) -> np.ndarray:
+    """All parameters in one row."""
+    return np.concatenate([value.ravel() for value in p.values()])
+
+
+def parted(row: np.ndarray, like: Parameters) -> Parameters:
+    """The parameters in ``row``, as views with the names and shapes of ``like``."""
+    ends = np.cumsum([value.size for value in like.values()])
+    return {name: part.reshape(like[name].shape) for name, part in zip(like, np.split(row, ends[:-1]), strict=True)}
+
+
+def _adam(row: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, n: int) -> None:
+    """The ``n``-th Adam step, in place and in blocks that stay in the processor's cache.
+
+    ``gradient`` is summed over the streams; ``mean`` and ``square`` are decaying sums, brought to means in the step.
+    """
+    to_mean, to_square = 0.1 / STREAMS / (1 - 0.9**n), (0.01 / (1 - 0.99**n)) ** 0.5 / STREAMS
+    for start in range(0, len(row), ADAM_BLOCK):
+        at = slice(start, start + ADAM_BLOCK)
+        g, m, s = gradient[at], mean[at], square[at]
+        m *= 0.9
+        m += g
+        g *= g
+        s *= 0.99
+        s += g
+        np.sqrt(s, out=g)
+        g += 1e-6 / to_square
+        np.divide(m, g, out=g)
+        g *= RATE * to_mean / to_square
+        row[at] -= g
+
+
 def train(p: Parameters, words: np.ndarray) -> Parameters:
     """Parameters after one pass over ``words`` by truncated backpropagation through time (Adam steps)."""
-    p = {name: value.copy() for name, value in p.items()}
+    row = joined(p)
+    p, slope, mean, square = parted(row, p), np.zeros_like(row), np.zeros_like(row), np.zeros_like(row)
+    gradient = parted(slope, p)
     length = len(words) // STREAMS
-    streams = words[: length * STREAMS].reshape(STREAMS, length)
-    state = np.zeros((STREAMS, HIDDEN), np.float32)
-    mean = {name: np.zeros_like(value) for name, value in p.items()}
-    square = {name: np.zeros_like(value) for name, value in p.items()}
+    streams = np.ascontiguousarray(words[: length * STREAMS].reshape(STREAMS, length).T)
+    states = np.zeros((WINDOW + 1, STREAMS, HIDDEN), np.float32)
+    gates = np.empty((WINDOW, STREAMS, 2 * HIDDEN), np.float32)
+    new, own, later = (np.empty((WINDOW, STREAMS, HIDDEN), np.float32) for _ in range(3))
     for n, start in enumerate(range(0, length - WINDOW + 1, WINDOW), 1):
-        gradient = {name: np.zeros_like(value) for name, value in p.items()}
-        window, states, inner = streams[:, start : start + WINDOW], [state], []
+        slope[:] = 0
+        window = streams[start : start + WINDOW]
+        x, goes_on = p["input"][window], (window != 0)[:, :, None].astype(np.float32)
         for t in range(WINDOW):
-            state, kept = _step(p, window[:, t], state)
-            states.append(state)
-            inner.append(kept)
-        _, back = _outputs(p, np.concatenate(states[:-1]), window.T.ravel(), gradient)
+            after, (gates[t], new[t], own[t]) = _step(p, x[t], states[t])
+            np.multiply(after, goes_on[t], out=states[t + 1])
+        before, flat = states[:-1], window.ravel()
+        _, back = _outputs(p, before.reshape(-1, HIDDEN), flat, gradient)
         back = back.reshape(WINDOW, STREAMS, HIDDEN)
-        later = np.zeros_like(state)
+        # What a change of the next state means for the sums in the gates and the new state.
+        keep, reset = gates[:, :, :HIDDEN], gates[:, :, HIDDEN:]
+        by_new = (1 - keep) * (1 - new**2)
+        by_keep = (before - new) * keep * (1 - keep)
+        by_reset = by_new * own * reset * (1 - reset)
+        by_own = np.stack((by_keep, by_reset, by_new * reset), axis=2)
+        turned, change = np.ascontiguousarray(p["recurrent"].T), np.zeros((STREAMS, HIDDEN), np.float32)
         for t in range(WINDOW - 1, -1, -1):
-            (keep, reset, new, own), before = inner[t], states[t]
-            later[window[:, t] == 0] = 0
-            d_new = later * (1 - keep) * (1 - new**2)
-            d_keep = later * (before - new) * keep * (1 - keep)
-            d_reset = d_new * own * reset * (1 - reset)
-            np.add.at(gradient["input"], window[:, t], np.concatenate((d_keep, d_reset, d_new), axis=1))
-            d_own = np.concatenate((d_keep, d_reset, d_new * reset), axis=1)
-            gradient["recurrent"] += before.T @ d_own
-            later = later * keep + d_own @ p["recurrent"].T + back[t]
-        for name, value in gradient.items():
-            value /= STREAMS
-            mean[name] += 0.1 * (value - mean[name])
-            square[name] += 0.01 * (value**2 - square[name])
-            p[name] -= RATE * (mean[name] / (1 - 0.9**n)) / (np.sqrt(square[name] / (1 - 0.99**n)) + 1e-6)
+            np.multiply(change, goes_on[t], out=later[t])
+            by_own[t] *= later[t][:, None]
+            change = later[t] * keep[t]
+            change += by_own[t].reshape(STREAMS, -1) @ turned
+            change += back[t]
+        gradient["recurrent"] += before.reshape(-1, HIDDEN).T @ by_own.reshape(-1, 3 * HIDDEN)
+        by_own[:, :, 2] = later * by_new  # the others are the same for the input
+        order = np.argsort(flat, kind="stable")
+        known = flat[order]
+        first = np.flatnonzero(np.diff(known, prepend=-1))
+        gradient["input"][known[first]] = np.add.reduceat(by_own.reshape(-1, 3 * HIDDEN)[order], first)
+        _adam(row, slope, mean, square, n)
+        states[0] = states[-1]
     return p
 
 
@@ -142,7 +191,8 @@ def log_chances(p: Parameters, texts: list[np.ndarray]) -> np.ndarray:
         words, state = flat[begins[:active] + t], state[:active]
         held.append((state, words, np.arange(active)))
         n_held += active
-        state, _ = _step(p, words, state)
+        state, _ = _step(p, p["input"][words], state)
+        state[words == 0] = 0
         if n_held >= OUTPUT_ROWS or t == lengths[0] - 1:
             states, told, text = (np.concatenate(x) for x in zip(*held, strict=True))
             total += np.bincount(text, _outputs(p, states, told)[0], minlength=len(texts))

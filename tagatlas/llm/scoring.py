@@ -2,10 +2,9 @@
 
 Word counts cover all training documents.  The recurrent model knows the
 most frequent words; any other word has its share of the class of other
-words, by its count, so the chances of all words add up to one.  The model is
-trained in parallel: documents for training are dealt out to trainers, whose
-parameters are averaged.  Both the counts and the training text grow with the
-corpus.
+words, by its count, so the chances of all words add up to one.  It learns
+from all training documents too, in parallel: they are dealt out to trainers,
+as many as the text needs, whose parameters are averaged.
 """
 
 from __future__ import annotations
@@ -26,13 +25,15 @@ from tagatlas.sources.tables import read_table
 # The most frequent words, whose counts every task has at hand; the others' are joined.
 AT_HAND = 1 << 16
 
-# The recurrent model reads this share of the training text, or this many words where that is more.
-TRAINING_SHARE = 1 / 64
+# Words of the training text for each trainer of the recurrent model, about.
 TRAINING_WORDS = 1_000_000
 
 # A trainer with less text than that reads it again, up to so many times in all.
 MOST_PASSES = 3
 
+# Parameters that are averaged together; trainers give theirs in pieces of that length, so no task reads them all.
+PIECE = 1 << 12
+
 # Texts are scored side by side until they hold this many words; long ones among themselves.
 SIDE_BY_SIDE = 1_500_000
 LONG_TEXT = 2_000
@@ -77,11 +78,9 @@ class Vocabulary:
 
 
 def train_model(docs: DataFrame, start: gru.Parameters, vocabulary: Vocabulary, n_words: int) -> gru.Parameters:
-    """The recurrent model, trained on a share of ``docs``; each trainer reads about ``TRAINING_WORDS`` words."""
-    share = min(1.0, max(TRAINING_SHARE, TRAINING_WORDS / max(1, n_words)))
-    trainers = max(1, round(share * n_words / TRAINING_WORDS))
+    """The recurrent model, trained on all of ``docs``; each trainer reads about ``TRAINING_WORDS`` of the ``n_words`` words."""
+    trainers = max(1, round(n_words / TRAINING_WORDS))
     known = docs.sparkSession.sparkContext.broadcast((start, vocabulary))
-    names = list(start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parameters, vocabulary = known.value
@@ -91,20 +90,21 @@ def train_model(docs: DataFrame, start: gru.Parameters, vocabulary: Vocabulary,
             texts.append(np.insert(vocabulary.numbers(hashes.view(np.int64)), first[1:], 0))
         if texts:
             text = np.concatenate(texts)
-            learnt = gru.train(parameters, np.tile(text, min(MOST_PASSES, max(1, TRAINING_WORDS // len(text)))))
-            yield pa.RecordBatch.from_pydict({"name": names, "values": [learnt[n].tobytes() for n in names]})
+            learnt = gru.joined(gru.train(parameters, np.tile(text, min(MOST_PASSES, max(1, TRAINING_WORDS // len(text))))))
+            pieces = [learnt[at : at + PIECE].tobytes() for at in range(0, len(learnt), PIECE)]
+            yield pa.RecordBatch.from_pydict({"piece": range(len(pieces)), "values": pieces})
 
     def average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, trainers = 0.0, 0
         for batch in batches:
             for values in batch.column("values"):
                 total, trainers = total + np.frombuffer(values.as_py(), np.float32).astype(np.float64), trainers + 1
-        yield pa.RecordBatch.from_pydict({"name": [key[0].as_py()], "values": [(total / trainers).astype(np.float32).tobytes()]})
+        yield pa.RecordBatch.from_pydict({"piece": [key[0].as_py()], "values": [(total / trainers).astype(np.float32).tobytes()]})
 
-    chosen = docs.where(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    learnt = chosen.select("text").repartition(trainers).mapInArrow(learn, "name string, values binary")
-    rows = learnt.groupBy("name").applyInArrow(average, "name string, values binary").collect()
-    return start | {r["name"]: np.frombuffer(r["values"], np.float32).reshape(start[r["name"]].shape) for r in rows}
+    schema = "piece long, values binary"
+    learnt = docs.select("text").repartition(trainers).mapInArrow(learn, schema)
+    rows = sorted(learnt.groupBy("piece").applyInArrow(average, schema).collect())
+    return gru.parted(np.frombuffer(b"".join(r["values"] for r in rows), np.float32), start)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -54,6 +55,19 @@ def test_held_out_documents(spark, sf001):
     assert sums[0] > 0.95 * sums[1]  # less than 95% of the plain model's surprise
 
 
+def test_recurrent_model_learns_from_every_text(make_docs, monkeypatch):
+    def note_words(_, words):
+        return {"seen": (np.bincount(words, minlength=500) > 0).astype(np.float32)}
+
+    monkeypatch.setattr(scoring, "TRAINING_WORDS", 1_000)
+    monkeypatch.setattr(scoring, "gru", SimpleNamespace(WORDS=gru.WORDS, train=note_words, joined=gru.joined, parted=gru.parted))
+    docs = make_docs([(i, f"word{i} " * 50) for i in range(400)])
+    counts = scoring.word_counts(docs).toArrow()
+    vocabulary = scoring.Vocabulary(np.asarray(counts["word"]), np.asarray(counts["n"]))
+    seen = scoring.train_model(docs, {"seen": np.zeros(500, np.float32)}, vocabulary, 20_000)["seen"]
+    assert np.count_nonzero(seen) == 401  # the words and the end of a text
+
+
 def test_chances_add_up_and_gradients():
     rng = np.random.default_rng(1)
     model = gru.initial(rng.integers(0, 50, gru.WORDS), 300)
