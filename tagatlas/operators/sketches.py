@@ -12,20 +12,18 @@ task as raw rows:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # log2 of the number of HLL buckets per group (16 KiB of registers).
 HLL_LG_K = 14
 
-# Counters kept by the frequent-items sketch of each group; its count error
-# is a few parts in ten thousand of the group's rows.
+# Least counters kept by the frequent-items sketch of each group; its count
+# error is then a few parts in ten thousand of the group's rows.
 FREQUENT_ITEMS_TRACKED = 8192
 
-# Most items a group can report.  Only items above the report threshold
-# are kept, and at most 1 / threshold of them can exceed it.
-FREQUENT_ITEMS_REPORTED = 1000
-
 # Percentile accuracy: rank error is at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -52,12 +50,17 @@ def frequent_items(df: DataFrame, group: list[str], item: str, support: float =
     Reported: every item with estimated count >= (support + floor) / 2 of the
     group's rows ``T``.  With the sketch's error far below ``(support -
     floor) / 2 * T``, every item at or above ``support`` appears and none
-    below ``floor`` does.  Output: ``group..., item, n_estimate``.
+    below ``floor`` does.  The sketch grows as the two get smaller or closer;
+    Spark raises an error where it would need over a million counters.
+    Output: ``group..., item, n_estimate``.
     """
     if not 0 < floor < support <= 1:
         raise ValueError("need 0 < floor < support <= 1")
     threshold = (support + floor) / 2.0
-    sketch = F.expr(f"approx_top_k({item}, {FREQUENT_ITEMS_REPORTED}, {FREQUENT_ITEMS_TRACKED})")
+    reported = math.ceil(1 / floor)  # no more items can have a share of floor
+    # The count error is at most 3.5 / tracked of the group's rows.
+    tracked = max(FREQUENT_ITEMS_TRACKED, reported, math.ceil(7 / (support - floor)))
+    sketch = F.expr(f"approx_top_k({item}, {reported}, {tracked})")
     per_group = df.groupBy(*group).agg(sketch.alias("_top"), F.count(F.lit(1)).alias("_T"))
     return (
         per_group.select(*group, "_T", F.explode("_top").alias("_e"))

@@ -66,6 +66,12 @@ def test_frequent_items_on_a_hot_group(spark):
     assert sum(1 for k in got if k[0] == "cold") == 50
 
 
+def test_frequent_items_at_low_support(spark):
+    df = spark.range(12_000).selectExpr("'g' AS g", "concat('t', id % 3000) AS item")
+    got = sketches.frequent_items(df, ["g"], "item", support=0.0003, floor=0.0001).collect()
+    assert len({r["item"] for r in got}) == 3000
+
+
 def test_user_activity_quantiles_rank_condition(spark, sf001):
     per_user = read_table(spark, sf001, "photos").groupBy("user_nsid").agg(F.count_distinct("photo_id").alias("x"))
     xs = sorted(r["x"] for r in per_user.collect())
