@@ -83,7 +83,8 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
     A node spreads its rank over its links in proportion to their weights;
     nodes without links (dangling) spread theirs evenly over all nodes.  The
     result sums to 1.  Iterates until no rank moves by more than ``tol``
-    relative to its value.
+    relative to its value; if that takes over ``max_iter`` iterations, it
+    raises an error.
 
     The link table is partitioned by destination once and checkpointed, so
     each iteration is one map-side join with the current ranks (broadcast
@@ -136,6 +137,8 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
         linked, dangling_rank = new_linked, new_dangling
         if moved is not None and moved <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move by more than {tol} after {max_iter} iterations")
     dangling = nodes.select("tag").join(linked.select("tag"), "tag", "left_anti").withColumn("rank", F.lit(dangling_rank))
     return linked.select("tag", "rank").unionByName(dangling)
 
@@ -177,7 +180,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     Alternating large-star and small-star steps (Kiveris et al., 2014) turn
     the graph into stars around each component's smallest node in a
     logarithmic number of rounds, with every step linear in the number of
-    edges.  Each round is checkpointed.
+    edges.  Each round is checkpointed.  Raises an error if the graph still
+    changes in round ``max_rounds``.
     """
     nodes = _checkpoint(spark, nodes.select("tag"))
     current = _checkpoint(spark, edges.select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b")))
@@ -187,6 +191,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         current = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components are not complete after {max_rounds} rounds")
     # Every node now links only to its component's smallest node.
     labels = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     labelled = nodes.join(labels, nodes["tag"] == labels["u"], "left").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tagatlas.operators import graph
 
@@ -58,6 +59,15 @@ def test_components(spark):
     }
 
 
+def test_unfinished_results_are_errors(spark):
+    sets = _sets(spark)
+    nodes, edges = graph.nodes_of(sets), graph.cooccurrence_edges(sets)
+    with pytest.raises(RuntimeError, match="after 1 rounds"):
+        graph.connected_components(spark, nodes, edges, max_rounds=1)
+    with pytest.raises(RuntimeError, match="after 2 iterations"):
+        graph.pagerank(spark, nodes, edges, max_iter=2)
+
+
 def test_pairs_are_within_records(spark):
     sets = _sets(spark)
     edges = {(r["tag_a"], r["tag_b"]): r["w"] for r in graph.cooccurrence_edges(sets).collect()}
