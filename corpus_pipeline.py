@@ -25,10 +25,24 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates; documents without an id stay."""
-    groups = similar.similar_groups(spark, docs)
-    first = stored(spark, groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """The document with the smallest doc_id of each group of near duplicates; documents without an id stay.
+
+    Groups are of texts, so different texts with one doc_id all stay.  Of
+    similar texts with the smallest doc_id, a checksum of the text decides.
+    A text without words is only like the same text with the same doc_id.
+    """
+    # Each row has a number of its own, stored so that every reader sees the same one.
+    numbered = docs.where("doc_id is not null").select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document"))
+    numbered = stored(spark, numbered, "numbered-documents")
+    groups = similar.similar_groups(spark, numbered.select(F.col("row").alias("doc_id"), "document.text")).withColumnRenamed("doc_id", "row")
+    order = numbered.select("row", F.struct("document.doc_id", F.xxhash64("document.text").alias("checksum"), "row").alias("order"))
+    wordless = F.col("n_shingles") == 0
+    first = groups.join(order, "row").groupBy(
+        F.when(~wordless, F.col("component_id")).alias("group"),
+        F.when(wordless, F.struct("order.doc_id", "order.checksum")).alias("alone"),
+    ).agg(F.min("order")["row"].alias("row"))
+    kept = numbered.join(stored(spark, first.select("row"), "kept-documents"), "row", "left_semi")
+    return kept.select("document.*").unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

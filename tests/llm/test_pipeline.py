@@ -21,6 +21,16 @@ def test_stages(spark, odd):
     assert tokens.count() == seen[4]
 
 
+def test_one_id_on_different_texts(spark, make_docs):
+    # Invented texts without a common word.
+    one, two = (" ".join(f"{name}{i}" for i in range(40)) for name in ("oak", "elm"))
+    docs = make_docs([(7, one), (7, two), (9, two), (8, one + " more"), (7, one), (5, "?"), (5, "!"), (5, "!"), (None, one)])
+    left = pipeline.keep_one_of_each_group(spark, docs, "")
+    assert left.columns == docs.columns
+    got = sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=str)
+    assert got == sorted([(7, one), (7, two), (5, "?"), (5, "!"), (None, one)], key=str)
+
+
 def test_no_documents(spark, sf0001):
     docs = read_table(spark, sf0001, "documents").where("doc_id < 0")
     for _, stage in pipeline.STAGES:
