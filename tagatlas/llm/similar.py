@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.llm import words as W
-from tagatlas.llm.storage import stored
+from tagatlas.llm.storage import Scratch, stored
 from tagatlas.operators.graph import connected_components
 from tagatlas.sources.tables import read_table
 
@@ -34,6 +34,9 @@ PERCENT = 80
 # Shingles are counted in this many buckets to tell common ones; the order needs no exact counts.
 BUCKETS = 1 << 22
 
+# Bytes of text hashed at once; small, since sorting shingles takes many times the space of their text.
+PIECE_BYTES = 1 << 20
+
 # Bits of the filter that spares unneeded texts the shuffle.
 FILTER_BITS = 1 << 24
 
@@ -48,7 +51,7 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int32)
-        for _, data, offsets in W.pieces(batches, "text"):
+        for _, data, offsets in W.pieces(batches, "text", PIECE_BYTES):
             hashes = W.ngram_hashes(W.word_hashes(data, offsets)[0], SHINGLE_WORDS)
             np.add.at(total, (hashes & np.uint64(BUCKETS - 1)).astype(np.int64), 1)
         for part in range(0, BUCKETS, 1 << 14):
@@ -77,7 +80,7 @@ def prefixes(docs: DataFrame) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mask = np.uint64(BUCKETS - 1)
-        for rows, data, offsets in W.pieces(batches, "text"):
+        for rows, data, offsets in W.pieces(batches, "text", PIECE_BYTES):
             hashes, first = W.word_hashes(data, offsets)
             sizes, keys, prefix_keys, found = [], [], [], []
             for a, b in zip(first[:-1], first[1:], strict=True):
@@ -185,14 +188,14 @@ def _with_text(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").mapInArrow(some, "doc_id long, text string")
 
 
-def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the distinct ``pairs (a, b)`` of doc_ids whose texts are similar enough."""
-    texts = stored(docs.sparkSession, _with_text(docs, pairs), "compared-texts")
+def linked(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """Those of the distinct ``pairs (a, b)`` of doc_ids whose texts are similar enough, stored as ``name``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows = batch.slice(start, 500)
+            sizes = sum(np.diff(W.utf8(batch.column(c))[1]) for c in ("text_a", "text_b"))
+            for piece in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(np.cumsum(sizes) // PIECE_BYTES)) + 1):
+                rows = batch.slice(piece[0], len(piece)) if len(piece) else batch
                 sets = []
                 for column in ("text_a", "text_b"):
                     hashes, first = W.word_hashes(*W.utf8(rows.column(column)))
@@ -203,10 +206,12 @@ def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                     right.append(both > 0 and 100 * both >= PERCENT * (len(x) + len(y) - both))
                 yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b")], names=["a", "b"]).filter(pa.array(right, pa.bool_()))
 
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct()
+    with Scratch(docs.sparkSession) as scratch:
+        texts = scratch.stored(_with_text(docs, pairs), "compared-texts")
+        both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+            texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+        )
+        return stored(docs.sparkSession, both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct(), name)
 
 
 def _components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -217,6 +222,57 @@ def _components(spark: SparkSession, links: DataFrame) -> DataFrame:
     return stored(spark, found, "text-components")
 
 
+def _linked_classes(spark: SparkSession, docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``rep, component, size`` for every class of equal shingle sets that is linked with another."""
+    usable = rows.where("n_shingles > 0 and doc_id is not null")
+    with Scratch(spark) as scratch:
+        groups = usable.groupBy(F.col("n_shingles").alias("n"), "prefix_key").agg(F.min("doc_id").alias("leader"), F.first("prefix").alias("prefix"))
+        met = scratch.stored(meetings(groups), "text-meetings")
+        leaders = classes.groupBy("n", "prefix_key").agg(F.min("rep").alias("leader"))
+        members = scratch.stored(classes.join(leaders, ["n", "prefix_key"]).select("rep", "n", "leader"), "text-members")
+
+        # A doc_id with several texts links their classes.
+        own = usable.join(classes.select("set_key", "rep"), "set_key").groupBy("doc_id")
+        repeated = own.agg(F.min("rep").alias("a"), F.collect_set("rep").alias("reps")).where(F.size("reps") > 1)
+        repeated = repeated.select("a", F.explode("reps").alias("b")).where("a < b")
+
+        pair = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
+        first = likeliest(met).unionByName(
+            members.select(F.col("leader").alias("x"), F.col("rep").alias("y"))
+        ).where("x != y").select(*pair).distinct()
+        first = scratch.stored(first, "text-pairs")
+        links = linked(docs, first, "text-links").unionByName(repeated)
+        found = _components(spark, links)
+
+        # Where texts of several components meet, compare those outside the largest one with all others.
+        places = met.select("token", "leader", "place").unionByName(
+            members.where("rep != leader").select(F.col("leader").alias("token"), "leader", F.lit(-1).cast("long").alias("place")).distinct()
+        )
+        labels = members.join(found, "rep", "left").select(
+            "rep", "n", "leader", F.coalesce("component", "rep").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
+        )
+        placed = places.join(labels, "leader").withColumn("token", F.struct("token", (F.col("place") < 0).alias("group")))
+        mixed = placed.groupBy("token").agg(
+            F.max(F.struct("size", "component"))["component"].alias("largest"), F.min("component").alias("low"), F.max("component").alias("high")
+        ).where("low < high").select("token", "largest")
+        open_places = scratch.stored(placed.join(mixed, "token"), "text-open-places")
+        one, two = open_places.where("component != largest").alias("s"), open_places.alias("t")
+        # Linked texts also meet at the first shingle that they share; from there on they can share no more than either has left.
+        most = F.least(F.col("s.n") - F.col("s.place"), F.col("t.n") - F.col("t.place"))
+        smaller, larger = F.least("s.n", "t.n"), F.greatest("s.n", "t.n")
+        rest = one.join(two, F.col("s.token") == F.col("t.token")).where(
+            (F.col("s.component") != F.col("t.component"))
+            & ((F.col("t.component") == F.col("t.largest")) | (F.col("s.rep") < F.col("t.rep")))
+            & (100 * smaller >= PERCENT * larger)
+            & ((F.col("s.place") < 0) | ((100 + PERCENT) * most >= PERCENT * (F.col("s.n") + F.col("t.n"))))
+        ).select(F.col("s.rep").alias("x"), F.col("t.rep").alias("y")).select(*pair).distinct()
+        rest = scratch.stored(rest.join(first, ["a", "b"], "left_anti"), "text-rest")
+        if rest.isEmpty():
+            return found
+        more = linked(docs, rest, "text-more-links")
+        return found if more.isEmpty() else _components(spark, links.unionByName(more))
+
+
 def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs (doc_id, text, ...)``.
 
@@ -224,60 +280,15 @@ def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     included.  A text of fewer than five words is one shingle; a null text
     or one without words has none and is linked with nothing.  Rows that
     repeat a doc_id count as one document with the links of all its texts.
-    Rows without a doc_id are linked with nothing and have no component.
+    Rows without a doc_id are linked with nothing and have no component.  An
+    empty table gives an empty result.
     """
     rows = stored(spark, prefixes(docs), "text-prefixes")
-    usable = rows.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(
-        spark,
-        usable.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("prefix_key").alias("prefix_key")),
-        "text-classes",
-    )
-    groups = usable.groupBy(F.col("n_shingles").alias("n"), "prefix_key").agg(F.min("doc_id").alias("leader"), F.first("prefix").alias("prefix"))
-    met = stored(spark, meetings(groups), "text-meetings")
-    leaders = classes.groupBy("n", "prefix_key").agg(F.min("rep").alias("leader"))
-    members = stored(spark, classes.join(leaders, ["n", "prefix_key"]).select("rep", "n", "leader"), "text-members")
-
-    # A doc_id with several texts links their classes.
-    own = rows.where("doc_id is not null and n_shingles > 0").join(classes.select("set_key", "rep"), "set_key").groupBy("doc_id")
-    repeated = own.agg(F.min("rep").alias("a"), F.collect_set("rep").alias("reps")).where(F.size("reps") > 1)
-    repeated = repeated.select("a", F.explode("reps").alias("b")).where("a < b")
-
-    pair = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
-    first = likeliest(met).unionByName(
-        members.select(F.col("leader").alias("x"), F.col("rep").alias("y"))
-    ).where("x != y").select(*pair).distinct()
-    first = stored(spark, first, "text-pairs")
-    links = stored(spark, linked(docs, first).unionByName(repeated), "text-links")
-    found = _components(spark, links)
-
-    # Where texts of several components meet, compare those outside the largest one with all others.
-    places = met.select("token", "leader", "place").unionByName(
-        members.where("rep != leader").select(F.col("leader").alias("token"), "leader", F.lit(-1).cast("long").alias("place")).distinct()
+    classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("prefix_key").alias("prefix_key")
     )
-    labels = members.join(found, "rep", "left").select(
-        "rep", "n", "leader", F.coalesce("component", "rep").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
-    )
-    placed = places.join(labels, "leader").withColumn("token", F.struct("token", (F.col("place") < 0).alias("group")))
-    mixed = placed.groupBy("token").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"), F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low < high").select("token", "largest")
-    open_places = stored(spark, placed.join(mixed, "token"), "text-open-places")
-    one, two = open_places.where("component != largest").alias("s"), open_places.alias("t")
-    left_s, left_t = F.col("s.n") - F.col("s.place"), F.col("t.n") - F.col("t.place")
-    most = F.least("s.place", "t.place") + F.least(left_s, left_t)  # shingles that both can share, by the place where they meet
-    smaller, larger = F.least("s.n", "t.n"), F.greatest("s.n", "t.n")
-    rest = one.join(two, F.col("s.token") == F.col("t.token")).where(
-        (F.col("s.component") != F.col("t.component"))
-        & ((F.col("t.component") == F.col("t.largest")) | (F.col("s.rep") < F.col("t.rep")))
-        & (100 * smaller >= PERCENT * larger)
-        & ((F.col("s.place") < 0) | ((100 + PERCENT) * most >= PERCENT * (F.col("s.n") + F.col("t.n"))))
-    ).select(F.col("s.rep").alias("x"), F.col("t.rep").alias("y")).select(*pair).distinct()
-    rest = stored(spark, rest.join(first, ["a", "b"], "left_anti"), "text-rest")
-    more = stored(spark, linked(docs, rest), "text-more-links")
-    if not more.isEmpty():
-        found = _components(spark, links.unionByName(more))
-
+    classes = stored(spark, classes, "text-classes")
+    found = _linked_classes(spark, docs, rows, classes)
     labelled = classes.join(found, "rep", "left").select("set_key", F.coalesce("component", "rep").alias("component_id"))
     return rows.join(labelled, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")

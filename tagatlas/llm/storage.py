@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagatlas.session import work_folder
+from tagatlas.session import delete_work_folder, work_folder
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -16,3 +16,24 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = work_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Stored tables that are deleted at the end of a ``with`` block, when nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        path = work_folder(self.spark, name)
+        self.paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for path in self.paths:
+            delete_work_folder(self.spark, path)

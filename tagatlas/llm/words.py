@@ -54,13 +54,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into runs of whole rows with about ``PIECE_BYTES`` of text; yields rows, bytes, offsets."""
+def pieces(
+    batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut batches into runs of whole rows with about ``size`` bytes of text; yields rows, bytes, offsets."""
     for batch in batches:
         data, offsets = utf8(batch.column(column))
         start = 0
         while start < len(offsets) - 1:
-            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + PIECE_BYTES, "right")) - 1)
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
             yield batch.slice(start, end - start), data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start]
             start = end
 
