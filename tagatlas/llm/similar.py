@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.llm import words as W
@@ -102,11 +102,21 @@ def prefixes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, schema)
 
 
+def can_be_similar(n_a: Column, place_a: Column, n_b: Column, place_b: Column) -> Column:
+    """Whether two sets of ``n_a`` and ``n_b`` shingles can be linked, if the first one that they share has these places.
+
+    From there on they can share no more than either has left.
+    """
+    most = F.least(n_a - place_a, n_b - place_b)
+    return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * most >= PERCENT * (n_a + n_b))
+
+
 def meetings(groups: DataFrame) -> DataFrame:
     """``token, first, previous, leader, n, place``: the prefix shingles found in more than one group.
 
     ``first`` is the smallest group of similar size that the group meets
     there, ``previous`` the next smaller one; either may be the group itself.
+    Both have ``x`` (the group) and its own ``n`` and ``place``.
     """
     tokens = groups.select(F.posexplode("prefix").alias("place", "token"), "leader", "n")
     columns = ["token", "leader", "n", "place"]
@@ -114,7 +124,7 @@ def meetings(groups: DataFrame) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last two rows stay behind until it shows whether the next row has their token.
         held = [np.zeros(0, np.int64)] * 4
-        head = (None, 0, 0)  # token, size and group of the current first one
+        head = (None, 0, 0, 0)  # token, group, size and place of the current first one
 
         def shared(rows: list[np.ndarray], ends: bool) -> pa.RecordBatch:
             nonlocal head
@@ -123,14 +133,16 @@ def meetings(groups: DataFrame) -> DataFrame:
             before, after = np.concatenate(([False], same)), np.concatenate((same, [False]))
             at = np.flatnonzero(before | after)
             at = at[(at >= start) & (ends | (at < len(token) - 1))]
-            firsts = np.empty(len(at), np.int64)
-            for i, (t, size, group) in enumerate(zip(token[at].tolist(), n[at].tolist(), leader[at].tolist(), strict=True)):
-                if head[0] != t or head[1] < _least(size):
-                    head = (t, size, group)
-                firsts[i] = head[2]
-            previous = np.where(before[at], leader[at - 1], leader[at])
+            firsts = np.empty((len(at), 3), np.int64)
+            for i, row in enumerate(zip(*(x[at].tolist() for x in rows), strict=True)):
+                if head[0] != row[0] or head[2] < _least(row[2]):
+                    head = row
+                firsts[i] = head[1:]
+            previous = np.where(before[at], at - 1, at)
+            group = [np.stack([x[previous] for x in (leader, n, place)], axis=1), firsts]
+            previous, first = (pa.StructArray.from_arrays([pa.array(x) for x in g.T.copy()], names=["x", "n", "place"]) for g in group)
             return pa.RecordBatch.from_pydict(
-                {"token": token[at], "first": firsts, "previous": previous, "leader": leader[at], "n": n[at], "place": place[at]}
+                {"token": token[at], "first": first, "previous": previous, "leader": leader[at], "n": n[at], "place": place[at]}
             )
 
         start = 0
@@ -142,12 +154,13 @@ def meetings(groups: DataFrame) -> DataFrame:
         if len(held[0]):
             yield shared(held, ends=True)
 
+    group = "struct<x: long, n: long, place: long>"
     ordered = tokens.repartition("token").sortWithinPartitions("token", "n", "leader").select(*columns)
-    return ordered.mapInArrow(runs, "token long, first long, previous long, leader long, n long, place long")
+    return ordered.mapInArrow(runs, f"token long, first {group}, previous {group}, leader long, n long, place long")
 
 
 def likeliest(met: DataFrame) -> DataFrame:
-    """``x, y``: for each group y, up to three others that it meets at most tokens.
+    """``x, y``: for each group y, up to three others that it meets at most tokens and may be linked with.
 
     They are chosen among the first and the next smaller group at each token
     and the token's hub: the group that meets others at most tokens.  In a
@@ -155,10 +168,13 @@ def likeliest(met: DataFrame) -> DataFrame:
     brings shingles found nowhere else.
     """
     degrees = met.groupBy("leader").agg(F.count(F.lit(1)).alias("degree"))
-    hubs = met.join(degrees, "leader").groupBy("token").agg(F.max(F.struct("degree", "leader"))["leader"].alias("hub"))
-    kinds = F.explode(F.array(*(F.struct(F.lit(i).alias("kind"), F.col(c).alias("x")) for i, c in enumerate(("first", "previous", "hub")))))
-    counts = met.join(hubs, "token").select("leader", kinds.alias("to")).where("to.x != leader").groupBy("leader", "to").agg(F.count(F.lit(1)).alias("times"))
-    best = counts.groupBy("leader", "to.kind").agg(F.max(F.struct("times", "to.x"))["x"].alias("x"))
+    hubs = met.join(degrees, "leader").groupBy("token").agg(F.max(F.struct("degree", F.col("leader").alias("x"), "n", "place")).alias("hub"))
+    kinds = F.explode(F.array(*(F.struct(F.lit(i).alias("kind"), f"{c}.x", f"{c}.n", f"{c}.place") for i, c in enumerate(("first", "previous", "hub")))))
+    found = met.join(hubs, "token").select("leader", "n", "place", kinds.alias("to")).where(
+        (F.col("to.x") != F.col("leader")) & can_be_similar(F.col("n"), F.col("place"), F.col("to.n"), F.col("to.place"))
+    )
+    counts = found.groupBy("leader", "to.kind", "to.x").agg(F.count(F.lit(1)).alias("times"))
+    best = counts.groupBy("leader", "kind").agg(F.max(F.struct("times", "x"))["x"].alias("x"))
     return best.select("x", F.col("leader").alias("y"))
 
 
@@ -257,14 +273,10 @@ def _linked_classes(spark: SparkSession, docs: DataFrame, rows: DataFrame, class
         ).where("low < high").select("token", "largest")
         open_places = scratch.stored(placed.join(mixed, "token"), "text-open-places")
         one, two = open_places.where("component != largest").alias("s"), open_places.alias("t")
-        # Linked texts also meet at the first shingle that they share; from there on they can share no more than either has left.
-        most = F.least(F.col("s.n") - F.col("s.place"), F.col("t.n") - F.col("t.place"))
-        smaller, larger = F.least("s.n", "t.n"), F.greatest("s.n", "t.n")
         rest = one.join(two, F.col("s.token") == F.col("t.token")).where(
             (F.col("s.component") != F.col("t.component"))
             & ((F.col("t.component") == F.col("t.largest")) | (F.col("s.rep") < F.col("t.rep")))
-            & (100 * smaller >= PERCENT * larger)
-            & ((F.col("s.place") < 0) | ((100 + PERCENT) * most >= PERCENT * (F.col("s.n") + F.col("t.n"))))
+            & ((F.col("s.place") < 0) | can_be_similar(F.col("s.n"), F.col("s.place"), F.col("t.n"), F.col("t.place")))
         ).select(F.col("s.rep").alias("x"), F.col("t.rep").alias("y")).select(*pair).distinct()
         rest = scratch.stored(rest.join(first, ["a", "b"], "left_anti"), "text-rest")
         if rest.isEmpty():
