@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Number spellings of programming languages that a cast accepts but decimal text does not have.
-NOT_DECIMAL_PATTERN = r"(?i)0x|[0-9.][df]\s*$"
+NOT_DECIMAL_PATTERN = r"(?i)0x|inf|[0-9.][df]\s*$"
 
 
 def parse_degrees(text: Column) -> Column:
     """Decimal text to a double; white space around is allowed and 'NaN' is NaN.
 
     Text that does not parse gives null, as do numbers with a type suffix
-    (``12.5d``) or in hexadecimal.  There is no range check.
+    (``12.5d``), in hexadecimal, and the names of infinity.  There is no range check.
     """
     return F.when(~text.rlike(NOT_DECIMAL_PATTERN), text.try_cast("double"))
 

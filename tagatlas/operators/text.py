@@ -140,13 +140,12 @@ def vocabulary_size(lines: DataFrame) -> DataFrame:
     )
 
 
-def tfidf_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
-    """Per document, the ``k`` words with the highest tf-idf, ties by word; ``term_rank``.
+def tfidf_scores(lines: DataFrame) -> DataFrame:
+    """``path, word, n, docs, score``: the tf-idf of every word of every document.
 
     tf = n / (non-empty tokens of the document), idf = ln(D / docs), D the
     number of documents.  The empty word is ignored.
     """
-    check_k(k)
     # The per-document counts feed three branches; a reliable checkpoint in
     # the session's checkpoint folder computes them once.
     checkpoint_root(lines.sparkSession)
@@ -157,14 +156,13 @@ def tfidf_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
     # (not windowed), so a word found in every document is not one group.
     doc_tokens = per_doc.groupBy("path").agg(F.sum("n").alias("doc_tokens"))
     dfreq = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
-    scored = (
-        per_doc.join(doc_tokens, "path")
-        .join(dfreq, "word")
-        .select(
-            "path",
-            "word",
-            ((F.col("n") / F.col("doc_tokens")) * F.log(F.lit(float(n_docs)) / F.col("docs"))).alias("score"),
-        )
-    )
+    score = (F.col("n") / F.col("doc_tokens")) * F.log(F.lit(float(n_docs)) / F.col("docs"))
+    return per_doc.join(doc_tokens, "path").join(dfreq, "word").select("path", "word", "n", "docs", score.alias("score"))
+
+
+def tfidf_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
+    """Per document, the ``k`` words with the highest tf-idf, ties by word; ``term_rank``."""
+    check_k(k)
     w = Window.partitionBy("path").orderBy(F.col("score").desc(), F.col("word").asc())
+    scored = tfidf_scores(lines).select("path", "word", "score")
     return scored.withColumn("term_rank", F.row_number().over(w)).where(F.col("term_rank") <= k)

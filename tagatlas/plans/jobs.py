@@ -25,19 +25,12 @@ from tagatlas.operators.common import with_computed_once
 from tagatlas.session import delete_work_folder, work_folder
 from tagatlas.operators import geo, ingest, ranking, records, tags, text
 from tagatlas.sources.files import read_lines, read_numbered_lines
-from tagatlas.sources.reports import load_counts, path_exists, save_counts, write_tsv
+from tagatlas.sources.reports import load_counts, refuse_existing, save_counts, write_tsv
 from tagatlas.sources.tables import BATCH_SCHEMA
 
 SELECTIONS = ("top", "first", "first_counted")
 
 
-
-def _refuse_existing(spark: SparkSession, *paths: str | None) -> None:
-    for p in paths:
-        if p and path_exists(spark, p):
-            raise FileExistsError(f"output path already exists: {p}")
-
-
 def dump_records(spark: SparkSession, src: str, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """Records and quarantined lines of the dump files under ``src``."""
     lines = read_numbered_lines(spark, src)
@@ -63,7 +56,7 @@ def ingest_job(spark: SparkSession, src: str, records_path: str, quarantine_path
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    _refuse_existing(spark, records_path, quarantine_path)
+    refuse_existing(spark, records_path, quarantine_path)
     lines = read_numbered_lines(spark, src)
     ingest.parse_photo_lines(lines, on_error=on_error).write.parquet(records_path)
     quarantine = None
@@ -191,7 +184,7 @@ def country_tags_job(
         raise ValueError(f"selection must be one of {SELECTIONS}")
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    _refuse_existing(spark, dst, counts_path, quarantine_path)
+    refuse_existing(spark, dst, counts_path, quarantine_path)
     staged = None
     if quarantine_path and on_error != "fail":
         # One scan of the input gives both outputs; the small combined result
@@ -241,7 +234,7 @@ def rank_stored_counts_job(spark: SparkSession, src: str, dst: str, k: int = 5)
     ``country_tags_job`` and returns the ranked rows.
     """
     ranking.check_k(k)
-    _refuse_existing(spark, dst)
+    refuse_existing(spark, dst)
     merged = tags.merge_count_batches(read_count_batches(spark, src)).select("country", "tag", "n")
     ranked = ranking.top_tags(merged, k).select("country", "tag", "n", "tag_rank")
     write_tsv(ranked, dst, ["country", "tag", "n"], ranking.frequency_order())
@@ -250,7 +243,7 @@ def rank_stored_counts_job(spark: SparkSession, src: str, dst: str, k: int = 5)
 
 def merge_batches_job(spark: SparkSession, src: str, dst: str) -> DataFrame:
     """Merge stored per-batch counts under ``src`` into a totals table at ``dst`` (Parquet)."""
-    _refuse_existing(spark, dst)
+    refuse_existing(spark, dst)
     merged = tags.merge_count_batches(read_count_batches(spark, src))
     merged.write.parquet(dst)
     return spark.read.parquet(dst)
@@ -264,12 +257,27 @@ def merge_latest_job(spark: SparkSession, incoming: DataFrame, current_path: str
     when its ``version`` is greater.  The new table is written to the new
     folder ``dst`` (the current one is left as it is) and returned.
     """
-    _refuse_existing(spark, dst)
+    refuse_existing(spark, dst)
     current = spark.read.parquet(current_path) if current_path else None
     records.upsert_latest(current, incoming, key, version).write.parquet(dst)
     return spark.read.parquet(dst)
 
 
+def word_index_job(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Text files under ``src`` to an index at ``dst``: ``word, path, n, lines``, sorted by word and path.
+
+    ``lines`` has the numbers of the lines that hold the word, ascending.  A
+    word's rows are dealt by document, and repeats within a line are counted
+    before that, so a common word is not gathered in one task.
+    """
+    refuse_existing(spark, dst)
+    words = text.words(read_numbered_lines(spark, src), keep=["path", "line_no"]).where("word != ''")
+    by_line = words.groupBy("word", "path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    index = by_line.groupBy("word", "path").agg(F.sum("n").alias("n"), F.array_sort(F.collect_list("line_no")).alias("lines"))
+    index.orderBy("word", "path").write.parquet(dst)
+    return spark.read.parquet(dst)
+
+
 @dataclass
 class WordCountResult:
     """The word counts and the blank-line metric of one ``word_count_job`` run."""
@@ -284,7 +292,7 @@ def word_count_job(spark: SparkSession, src: str, dst: str) -> WordCountResult:
     The number of zero-length lines is collected as a metric of the same
     scan.  A leading byte-order mark stays part of a file's first word.
     """
-    _refuse_existing(spark, dst)
+    refuse_existing(spark, dst)
     counts, observation = text.word_count_observed(read_lines(spark, src))
     write_tsv(counts, dst, ["word", "n"], [F.col("word").asc()])
     missing = observation.get.get("missing_lines", 0) if observation.get else 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tagatlas.operators import ingest, ranking, records, tags
+from tagatlas.operators import ingest, ranking, records, tags, timelines
 from tagatlas.sources.tables import PHOTO_COLUMNS, read_table
 
 
@@ -99,3 +99,9 @@ def uploader_share_per_country(spark: SparkSession, folder: str) -> DataFrame:
         "top_records",
         (F.col("top_records") / F.col("records")).alias("share"),
     )
+
+
+def country_travel_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """How often users move from one country to another, by the places and times of their photos."""
+    columns = ["photo_id", "fetched_at", "user_nsid", "date_taken", "latitude", "longitude"]
+    return timelines.country_moves(records.upsert_latest(None, _photos(spark, folder).select(*columns)), _boxes(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagatlas.operators import geo, graph, ranking, tags
+from tagatlas.operators import geo, graph, ranking, records, tag_sets, tags
 from tagatlas.sources.tables import read_table
 from tagatlas.functions.time import epoch_seconds_to_timestamp, epoch_seconds_to_utc_date
 
@@ -207,3 +207,14 @@ def tag_trend_changes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     return ranking.top_k(changes, ["country"], order, k, "change_rank").select(
         "country", "tag", "year", "n", "prev_n", "change", "change_rank"
     )
+
+
+def frequent_tag_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """All sets of two or more tags that are together on at least one in a hundred tagged photos."""
+    columns = ["photo_id", "fetched_at", "user_tags"]
+    return tag_sets.frequent_tag_sets(records.upsert_latest(None, _photos(spark, folder).select(*columns)))
+
+
+def tag_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tag with the most used spelling among those that differ only in case or spaces."""
+    return tag_sets.spelling_groups(tags.count_tags(photo_tags(spark, folder), ["tag"]))

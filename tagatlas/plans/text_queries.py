@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagatlas.operators import text
+from tagatlas.operators import similarity, text
 from tagatlas.sources.tables import read_table
 
 
@@ -64,6 +64,11 @@ def tfidf_top_terms(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     )
 
 
+def document_similar_pairs(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The ``k`` pairs of documents whose wording is most alike, by cosine of their tf-idf vectors."""
+    return similarity.similar_pairs(_lines(spark, folder).select("path", "line"), k)
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated vocabulary size from an HLL sketch (under 1% relative error)."""
     from tagatlas.operators.sketches import distinct_estimate

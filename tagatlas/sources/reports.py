@@ -51,6 +51,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def refuse_existing(spark: SparkSession, *paths: str | None) -> None:
+    """Raise an error if one of the output folders exists already."""
+    for path in paths:
+        if path and path_exists(spark, path):
+            raise FileExistsError(f"output path already exists: {path}")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder on its file system."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
