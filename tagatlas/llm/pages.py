@@ -3,9 +3,11 @@
 Each page is parsed into elements, and every element's subtree gets a hash
 made from its tag, text and children.  Spark counts on how many pages of a
 host each subtree occurs; those found on at least half of them belong to the
-site's template and are deleted.  Elements whose tag, class, id or role
-marks them as navigation, notice, advert, form or comment are left out as
-well, and if a page marks its article, only that is taken.
+site's template and are deleted.  Elements whose tag marks them as navigation,
+header, footer or form are left out as well, and so are those with a class, id
+or role that as a whole names such a part, an advert, a notice or comments.  If
+a page marks its article, only that is taken; its own header holds the headline
+and stays.  A name never hides the only article of a page.
 """
 
 from __future__ import annotations
@@ -36,13 +38,15 @@ RAW = frozenset("script style textarea title noscript template iframe xmp".split
 LEFT_OUT = RAW | frozenset(
     "head nav header footer aside form button select option datalist dialog menu svg math canvas object video audio map".split()
 )
-LEFT_OUT_WORDS = frozenset(
+# A name is made of words like "site-nav".  It marks an element if all its words are listed here, at least one of them not neutral.
+COMMENT_WORDS = frozenset("comment comments commentlist disqus reply replies respond discussion".split())
+LEFT_OUT_WORDS = COMMENT_WORDS | frozenset(
     """ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner banners cookie cookies consent gdpr
     notice notices alert popup modal overlay nav navbar navigation menu menus breadcrumb breadcrumbs pagination pager toolbar sidebar
-    sidebars widget widgets aside header masthead footer comment comments commentlist disqus reply replies respond discussion
-    share sharing social related recommended recommendations newsletter subscribe subscription signup login search form
-    contentinfo complementary""".split()
+    sidebars widget widgets aside header masthead footer share sharing social related recommended recommendations newsletter subscribe
+    subscription signup login search form contentinfo complementary""".split()
 )
+NEUTRAL_WORDS = frozenset("area bar block box container inner list main page section site user wrap wrapper".split())
 BLOCKS = frozenset(
     """address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5
     h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
@@ -53,11 +57,17 @@ ENDED_BY_PEER = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"t
 FENCES = frozenset("html body article main section div table ul ol dl td th blockquote".split())
 
 
+def names(attributes: str) -> set[frozenset[str]]:
+    """The words of each class, id and role in the attributes of an element."""
+    values = " ".join(m[1] or m[2] or m[3] or "" for m in MARKS.finditer(attributes)).lower().split()
+    return {frozenset(re.findall("[^\\W\\d_]+", v)) for v in values}
+
+
 class Page:
     """The elements of one page: parent, subtree hash and flags by number, and the text pieces in page order."""
 
     def __init__(self, source: str) -> None:
-        self.parents, self.hidden, self.main, self.hashes = [-1], [False], [False], [0]
+        self.parents, self.hidden, self.named, self.main, self.hashes = [-1], [False], [False], [False], [0]
         self.pieces: list[tuple[int, str | None]] = []  # (element, text), or None for the border of a block
         digests = [xxhash.xxh64()]
         stack, tags = [0], ["#page"]
@@ -112,12 +122,15 @@ class Page:
                 if tags[depth] in FENCES:
                     break
             parent, node = stack[-1], len(self.parents)
-            marks = {w for m in MARKS.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+            marks = names(attributes) if tag not in ("html", "body") else set()
+            parts = [m for m in marks if m <= LEFT_OUT_WORDS | NEUTRAL_WORDS and not m <= NEUTRAL_WORDS]
+            comments = any(m & COMMENT_WORDS for m in parts)
+            headline = tag == "header" and self.main[parent]
             self.parents.append(parent)
             self.hashes.append(0)
-            hidden = self.hidden[parent] or tag in LEFT_OUT or (tag not in ("html", "body") and not marks.isdisjoint(LEFT_OUT_WORDS))
-            self.hidden.append(hidden)
-            self.main.append(self.main[parent] or tag in ("article", "main") or "main" in marks and tag != "body")
+            self.hidden.append(self.hidden[parent] or comments or (tag in LEFT_OUT and not headline))
+            self.named.append(bool(parts) and not headline)
+            self.main.append(self.main[parent] or tag in ("article", "main") or frozenset(["main"]) in marks)
             if tag in BLOCKS:
                 self.pieces.append((node, None))
             stack.append(node)
@@ -130,9 +143,33 @@ class Page:
         close(1)
         self.hashes[0] = digests[0].intdigest() - (1 << 63)
 
+    def _removed(self, named: list[bool], template: frozenset[int]) -> list[bool]:
+        removed = list(self.hidden)
+        for node in range(1, len(removed)):
+            removed[node] = removed[node] or removed[self.parents[node]] or named[node] or self.hashes[node] in template
+        return removed
+
+    def _shows_main(self, removed: list[bool]) -> bool:
+        return any(text and text.strip() and self.main[node] and not removed[node] for node, text in self.pieces)
+
+    def removed(self, template: frozenset[int] = frozenset()) -> tuple[list[bool], bool]:
+        """Which elements are left out, and whether text of a marked article is left."""
+        removed = self._removed(self.named, template)
+        if self._shows_main(removed):
+            return removed, True
+        # If names hide every article, they do not count for what holds one.
+        named = list(self.named)
+        for node in range(len(named) - 1, 0, -1):
+            if self.main[node] and not self.main[self.parents[node]] and not self.hidden[node]:
+                while node > 0:
+                    named[node], node = False, self.parents[node]
+        lifted = self._removed(named, template) if named != self.named else removed
+        return (lifted, True) if self._shows_main(lifted) else (removed, False)
+
     def subtrees(self) -> list[int]:
         """The distinct hashes of elements that hold text still to be taken."""
-        nodes = {node for node, text in self.pieces if text and text.strip()}
+        removed, _ = self.removed()
+        nodes = {node for node, text in self.pieces if text and text.strip() and not removed[node]}
         found: set[int] = set()
         while nodes:
             found |= nodes
@@ -141,10 +178,7 @@ class Page:
 
     def text(self, template: frozenset[int] = frozenset()) -> str:
         """The blocks of text outside hidden and template elements, one on each line."""
-        removed = list(self.hidden)
-        for node in range(1, len(removed)):
-            removed[node] = removed[node] or removed[self.parents[node]] or self.hashes[node] in template
-        only_main = any(text and text.strip() and self.main[node] and not removed[node] for node, text in self.pieces)
+        removed, only_main = self.removed(template)
         blocks, current = [], []
         for node, text in [*self.pieces, (0, None)]:
             if text is None:
@@ -195,7 +229,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space; blocks are joined by line
     ends.  A null or empty page gives an empty text; pages without a URL
-    form one site.  Repeated rows each give their row.
+    form one site.  Repeated rows each give their row, and an empty table gives
+    an empty result.
     """
     templates = stored(pages.sparkSession, site_templates(pages), "site-templates")
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import html
+import re
+
 import pytest
 
 from tagatlas.llm.pages import Page, main_text
+from tagatlas.sources.tables import read_table
 
 SCHEMA = "page_id long, url string, html string, text int"
 
@@ -21,6 +25,15 @@ SCHEMA = "page_id long, url string, html string, text int"
     ("<p>1 < 2 and <unclosed", "1 < 2 and <unclosed"),
     ("<article><p><b>first<br><p>second<br></article><footer>f</footer>", "first\nsecond"),
     ("<div><form>f<input></form>x<script>never closed <p>y", "x"),
+    # A word in a name does not hide the text; a whole name does, but never the only article.
+    ("<div class='content no-sidebar'><p>text</p></div>", "text"),
+    ("<article class='post comment-open has-banner'><p>text</p></article>", "text"),
+    ("<div class='sidebar'><p>s</p><article><p>text</p></article></div><p>outside</p>", "text"),
+    ("<div class='site-header'><article><p>teaser</p></article></div><article><p>text</p></article>", "text"),
+    ("<main><p>text</p></main><ol class='comment-list'><li><article class='comment'><p>c</p></article></ol>", "text"),
+    ("<p>text</p><div id='comments'><article><p>c</p></article></div>", "text"),
+    # The header of an article holds its headline; that of the page does not belong to it.
+    ("<header><h1>Site</h1></header><article><header class='header'><h1>T</h1></header><p>text</p><footer>f</footer></article>", "T\ntext"),
 ])
 def test_page_text(source, text):
     assert Page(source).text() == text
@@ -48,3 +61,14 @@ def test_recurring_subtrees_go(spark):
             expected = "the same article"
         assert (r["text"], r["n_chars"]) == (expected, len(expected))
     assert main_text(pages.where("page_id < 0")).count() == 0
+
+
+def test_every_page_of_the_tables(spark, sf001):
+    """Pages whose article is one marked element with headings, paragraphs and simple markup."""
+    pages = read_table(spark, sf001, "pages")
+    sources = {r["page_id"]: r["html"] for r in pages.collect()}
+    for r in main_text(pages).collect():
+        article = re.search("<article>(.*?)</article>", sources[r["page_id"]], re.DOTALL)[1]
+        blocks = [re.sub("<[^>]*>", " ", re.sub("</?(?:b|i|em|strong|a|span)(?: [^>]*)?>", "", b)) for b in re.split("</?(?:p|h[1-6])>", article)]
+        lines = [" ".join(html.unescape(b).split()) for b in blocks]
+        assert r["text"] == "\n".join(filter(None, lines))
