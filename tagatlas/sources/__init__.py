@@ -4,15 +4,7 @@ from tagatlas.sources.tables import read_table, PHOTO_FIELDS, PHOTO_COLUMNS, COU
 from tagatlas.sources.files import read_numbered_lines, read_lines
 from tagatlas.sources.reports import write_tsv, save_counts, load_counts, path_exists
 
-def read_photos(spark, path, on_error="quarantine"):
-    """Records of the tab-separated dump files under ``path`` (see ``tagatlas.sources.photos``)."""
-    from tagatlas.sources.photos import read_photos as read
-
-    return read(spark, path, on_error)
-
-
 __all__ = [
-    "read_photos",
     "read_table",
     "PHOTO_FIELDS",
     "PHOTO_COLUMNS",

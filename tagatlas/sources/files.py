@@ -7,8 +7,9 @@ Files of every size are split across tasks.  Within a task the rows of one
 split arrive in file order, so a line's number is the number of lines in the
 file's earlier splits plus its position in its own split.  Spark's text reader
 drops a byte-order mark at the start of a file; a file that is two or three
-bytes longer than its lines had one, and its first line gets it back.  Bytes
-that are not UTF-8 become U+FFFD.
+bytes longer than its lines had one, and its first line gets it back.  The size
+of a compressed file says nothing about its text, so there the mark stays off.
+Bytes that are not UTF-8 become U+FFFD.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 # some 150 bytes each); more are joined by a shuffle.
 MAX_BROADCAST_SPLITS = 200_000
 
+# Names of files that the text reader decompresses.
+COMPRESSED_NAME = r"(?i)\.(?:gz|bz2|deflate|snappy|lz4|zst|xz)$"
+
 
 def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """One row per line of every file under ``path``: ``path, line_no, line``.
@@ -64,7 +68,7 @@ def _numbered_lines(spark: SparkSession, paths: list[str], root: str, glob: str
     earlier = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select(
         "file", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        (F.col("_size") - F.sum("_bytes").over(whole)).isin(2, 3).alias("_marked"),
+        ((F.col("_size") - F.sum("_bytes").over(whole)).isin(2, 3) & ~F.col("file").rlike(COMPRESSED_NAME)).alias("_marked"),
     )
     split_bytes = _as_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     # Spark makes smaller splits than this setting only to give every core one.

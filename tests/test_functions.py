@@ -129,7 +129,7 @@ def test_upload_times_out_of_range_are_null(spark):
     assert [tuple(r) for r in got] == [(None, True)] * 3 + [("9999-12-31", False)]
 
 
-@pytest.mark.parametrize("value", ["12.5d", "1F", "0x10p0", "3.d "])
+@pytest.mark.parametrize("value", ["12.5d", "1F", "0x10p0", "3.d ", "inf", "-Infinity", "+INF "])
 def test_degrees_are_decimal_text(spark, value):
     assert _one(spark, parse_degrees(F.col("s")), value) is None
 
