@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder), works on all documents that the one
 before it left, and gives documents with the same columns; the last one gives
-their tokens.  ``run`` stores each stage's result in the shared checkpoint
+their tokens.  Columns that a stage does not know pass through unchanged, a null
+text counts as empty, and no documents give none.  ``run`` stores each stage's result in the shared checkpoint
 folder and reads it again for the next.
 """
 
@@ -46,14 +47,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that occur earlier in the corpus."""
-    left = repeats.remove_repeats(docs).select(docs.columns)
-    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
+    """Documents without the passages that occur earlier in the corpus; every row stays, even if its text becomes empty."""
+    own = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")  # columns named like a result stay untouched
+    row = F.col("_row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return repeats.remove_repeats(own, ["_row", "text"]).select(row.alias("_row")).select("_row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that small sources gain weight, in random order."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    own = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text", "source")
+    return mixing.mix_sources(own).select("_row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -73,23 +73,23 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
     counts.  A null text counts as empty; an empty table stays empty.
     """
     kept = [c for c in docs.columns if c not in ("copy", "rate")]
+    # The row travels in one struct, so that its names cannot clash with those used here.
+    rows = docs.select(F.struct(*kept).alias("_row"), "source", _uniform(F.lit(seed), F.col("doc_id"), F.col("text")).alias("_drawn"))
     # Stored, its size is known, and Spark broadcasts it unless there are very many sources.
     rates = stored(docs.sparkSession, source_rates(docs, weights, epochs), "source-rates").select(
         F.col("source").alias("_source"), "rate",
         F.when(F.col("rate") > 0, _poisson_steps(F.col("rate"))).otherwise(F.array(F.lit(1.0))).alias("_steps"),
     )
-    drawn = _uniform(F.lit(seed), F.col("doc_id"), F.col("text"))
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy")
+    order = F.xxhash64(F.lit(seed + 1), "_row.doc_id", "_row.text", "copy")
     return (
-        docs.select(*kept, drawn.alias("_drawn"))
-        .join(rates, F.col("source").eqNullSafe(F.col("_source")))
-        .select(*kept, "rate", F.size(F.filter("_steps", lambda s: s <= F.col("_drawn"))).alias("_count"))
+        rows.join(rates, F.col("source").eqNullSafe(F.col("_source")))
+        .select("_row", "rate", F.size(F.filter("_steps", lambda s: s <= F.col("_drawn"))).alias("_count"))
         .where(F.col("_count") > 0)
-        .select(*kept, "rate", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("copy"))
+        .select("_row", "rate", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("copy"))
         .withColumn("_order", order)
         .repartition("_order")
         .sortWithinPartitions("_order")
-        .select(*kept, "copy", "rate")
+        .select("_row.*", "copy", "rate")
     )
 
 

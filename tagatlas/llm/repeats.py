@@ -165,16 +165,21 @@ def remove_repeats(docs: DataFrame, columns: list[str] | None = None) -> DataFra
     loses some of its bytes goes whole.  A null text stays null and counts as
     empty.  Rows that repeat a doc_id with another text follow each other in
     the order of a checksum; rows equal in both are one document and are cut
-    alike.  Rows without a doc_id come before all others.
+    alike.  Rows without a doc_id come before all others.  An empty table gives
+    an empty result.
     """
     spark = docs.sparkSession
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
     carried = [c for c in (docs.columns if columns is None else columns) if c not in added]
-    keyed = docs.select(*dict.fromkeys([*carried, "doc_id", "text"])).withColumn("doc_id", F.col("doc_id").cast("long"))
-    keyed = keyed.withColumn("text_key", F.crc32(F.coalesce("text", F.lit(""))))
+    # The other columns travel in one struct, so that their names cannot clash with those used here.
+    others = [c for c in carried if c != "text"]
+    keyed = docs.select(
+        F.struct(*others or [F.lit(0).alias("none")]).alias("_row"), F.col("doc_id").cast("long").alias("doc_id"), "text",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_key"),
+    )
     one_each = keyed.select(*KEY, "text")
     spans = stored(spark, repeated_spans(one_each), "repeated-spans").groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    schema = keyed.select(*carried).schema
+    schema = keyed.select("_row", "text").schema
     for name in added[:3]:
         schema = schema.add(name, "long")
     schema = schema.add(added[3], "string")
@@ -198,12 +203,13 @@ def remove_repeats(docs: DataFrame, columns: list[str] | None = None) -> DataFra
                     digests.append(hashlib.sha256(kept).hexdigest())
                     texts.append(None if null.as_py() else kept.decode("utf-8", "ignore"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(texts, pa.string()) if c == "text" else rows.column(c) for c in carried]
+                    [rows.column("_row"), pa.array(texts, pa.string())]
                     + [pa.array(x, pa.int64()) for x in zip(*numbers, strict=True)] + [pa.array(digests, pa.string())],
-                    names=carried + added,
+                    names=["_row", "text", *added],
                 )
 
-    return _by_document(keyed, spans, "left").select(*dict.fromkeys([*carried, "text", "_spans"])).mapInArrow(cut, schema)
+    left = _by_document(keyed, spans, "left").select("_row", "text", "_spans").mapInArrow(cut, schema)
+    return left.select(*[F.col(c) if c == "text" else F.col("_row")[c].alias(c) for c in carried], *added)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

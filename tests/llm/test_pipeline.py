@@ -38,3 +38,13 @@ def test_no_documents(spark, sf0001):
         assert docs.count() == 0
         if "text" not in docs.columns:
             break
+
+
+def test_columns_of_any_name(spark, sf0001):
+    """Columns named like those that stages use or add come through unchanged."""
+    names = ["text_key", "n_bytes", "rate", "copy", "_spans", "_count", "_row", "_drawn", "kept", "score", "row", "component_id"]
+    docs = read_table(spark, sf0001, "documents").selectExpr("*", *(f"concat('{n}', doc_id) as `{n}`" for n in names))
+    for _, stage in pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001).checkpoint()
+        rows = docs.collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
