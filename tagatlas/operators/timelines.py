@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagatlas.functions.geo import parse_degrees
@@ -38,24 +38,32 @@ def photo_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def user_stops(photos: DataFrame, boxes: DataFrame) -> DataFrame:
+    """``user_nsid, month, at``: when and in which country each user's photos were taken.
+
+    ``at`` has ``taken, photo_id, country`` and sorts in the order of time,
+    equal times by photo_id.  Photos without a country or a usable
+    ``date_taken`` are left out.  Months number the calendar, so that a user's
+    photos can be compared month by month, in many tasks.
+    """
+    taken = F.when(F.col("date_taken") != UNKNOWN_TIME, dump_time(F.col("date_taken")))
+    placed = photos.select(
+        "photo_id", "user_nsid", taken.alias("taken"), parse_degrees(F.col("latitude")).alias("latitude"), parse_degrees(F.col("longitude")).alias("longitude")
+    ).where("taken is not null and latitude is not null and longitude is not null and user_nsid is not null")
+    return filter_located(locate_country(placed, boxes)).select(
+        "user_nsid", (F.year("taken") * 12 + F.month("taken")).alias("month"), F.struct("taken", "photo_id", "country").alias("at")
+    )
+
+
 def country_moves(photos: DataFrame, boxes: DataFrame) -> DataFrame:
     """``from_country, to_country, moves, users``: how often users' successive photos lie in different countries.
 
-    ``photos`` has one row for each photo.  Those without a country or a
-    usable ``date_taken`` are left out; equal times go by photo_id.
-
-    A user's photos are compared month by month, and then the last of each
+    ``photos`` has one row for each photo; ``user_stops`` tells which count.
+    A user's photos are compared within each month, and then the last of each
     month with the first of the next one that has any.  So even the largest
     user is dealt over many tasks.
     """
-    placed = photos.select(
-        "photo_id", "user_nsid", F.when(F.col("date_taken") != UNKNOWN_TIME, dump_time(F.col("date_taken"))).alias("taken"), parse_degrees(F.col("latitude")).alias("latitude"),
-        parse_degrees(F.col("longitude")).alias("longitude"),
-    ).where("taken is not null and latitude is not null and longitude is not null and user_nsid is not null")
-    at = F.struct("taken", "photo_id", "country")
-    stops = filter_located(locate_country(placed, boxes)).select(
-        "user_nsid", (F.year("taken") * 12 + F.month("taken")).alias("month"), at.alias("at")
-    )
+    stops = user_stops(photos, boxes)
     by_month = Window.partitionBy("user_nsid", "month").orderBy("at")
     inside = stops.select("user_nsid", F.lag("at.country").over(by_month).alias("from_country"), F.col("at.country").alias("to_country"))
     months = stops.groupBy("user_nsid", "month").agg(F.min("at").alias("first"), F.max("at").alias("last"))
@@ -65,3 +73,37 @@ def country_moves(photos: DataFrame, boxes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("moves")
     )
     return per_user.groupBy("from_country", "to_country").agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("users"))
+
+
+def _from_earlier(rows: DataFrame, column: str, value: Column, within: Column) -> DataFrame:
+    """Add ``column``: the greatest ``value`` of the user's earlier rows, taken from ``within`` for rows of the same month.
+
+    ``within`` may be null for rows before the month's first value; those look
+    at the months before, of which each has one row.
+    """
+    months = rows.groupBy("user_nsid", "month").agg(F.max(value).alias("_last"))
+    earlier = Window.partitionBy("user_nsid").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = months.select("user_nsid", "month", F.max("_last").over(earlier).alias("_carried"))
+    return rows.withColumn(column, within).join(carried, ["user_nsid", "month"]).withColumn(column, F.coalesce(column, "_carried")).drop("_carried")
+
+
+def user_trips(photos: DataFrame, boxes: DataFrame, most_hours: int = 72) -> DataFrame:
+    """``user_nsid, trip_no, started, ended, photos, route``: runs of a user's photos without a longer gap.
+
+    Photos count as in ``country_moves``.  ``route`` has the countries in the
+    order of the photos, immediate repeats once.
+    """
+    by_month = Window.partitionBy("user_nsid", "month").orderBy("at")
+    stops = _from_earlier(user_stops(photos, boxes), "before", F.col("at"), F.lag("at").over(by_month))
+    gap = F.unix_seconds("at.taken") - F.unix_seconds("before.taken")
+    begins = F.when(F.col("before").isNull() | (gap > most_hours * 3600), F.col("at"))
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    stops = _from_earlier(stops.withColumn("begins", begins), "trip", F.col("begins"), F.last("begins", ignorenulls=True).over(so_far))
+    arrives = F.col("begins").isNotNull() | (F.col("before.country") != F.col("at.country"))
+    trips = stops.groupBy("user_nsid", "trip").agg(
+        F.max("at.taken").alias("ended"), F.count(F.lit(1)).alias("photos"), F.array_sort(F.collect_list(F.when(arrives, F.col("at")))).alias("stops")
+    )
+    return trips.select(
+        "user_nsid", F.row_number().over(Window.partitionBy("user_nsid").orderBy("trip")).alias("trip_no"), F.col("trip.taken").alias("started"), "ended",
+        "photos", F.col("stops.country").alias("route"),
+    )

@@ -13,11 +13,11 @@ from pyspark.sql import types as T
 
 from tagatlas.functions.geo import parse_degrees
 from tagatlas.functions.strings import form_decode, split_dropping_trailing
-from tagatlas.functions.time import dump_time, epoch_seconds_to_timestamp
+from tagatlas.functions.time import dump_time, epoch_seconds_to_timestamp, epoch_seconds_to_utc_date
 from tagatlas.operators import geo, ingest, records, timelines
 from tagatlas.session import checkpoint_root, delete_work_folder, work_folder
 from tagatlas.sources.files import read_numbered_lines
-from tagatlas.sources.reports import refuse_existing
+from tagatlas.sources.reports import escaped, read_fields, refuse_existing, unescaped, write_fields
 from tagatlas.sources.tables import PHOTO_FIELDS, read_table
 
 DECODED_FIELDS = ["user_nickname", "capture_device", "title", "description", "license_name"]
@@ -108,31 +108,11 @@ class CreditsResult:
 CREDIT_FIELDS = ["photo_id", "author", "title", "license_url", "page_url"]
 CREDIT_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("license_name", T.StringType())])
 
-# In a line of credits, these characters are written as a backslash and a letter, and an absent title as \N.
-_ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
-
-
-def _escaped(text: Column) -> Column:
-    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    for raw, written in _ESCAPES.items():
-        text = F.replace(text, F.lit(raw), F.lit(written))
-    return F.coalesce(text, F.lit("\\N"))
-
-
-def _unescaped(text: Column) -> Column:
-    def plain(piece: Column) -> Column:
-        for raw, written in _ESCAPES.items():
-            piece = F.replace(piece, F.lit(written), F.lit(raw))
-        return piece
-
-    return F.when(text != "\\N", F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\"))
-
-
 def read_credits(spark: SparkSession, path: str) -> DataFrame:
     """The credits written by ``credits_job``, in columns."""
     lines = spark.read.schema(CREDIT_SCHEMA).option("lineSep", "\n").text(path)
     fields = F.split("value", "\t")
-    columns = {c: _unescaped(F.get(fields, i)).alias(c) for i, c in enumerate(CREDIT_FIELDS)}
+    columns = {c: unescaped(F.get(fields, i)).alias(c) for i, c in enumerate(CREDIT_FIELDS)}
     return lines.select(columns["photo_id"], columns["author"], columns["title"], "license_name", columns["license_url"], columns["page_url"])
 
 
@@ -154,7 +134,7 @@ def credits_job(spark: SparkSession, photos: DataFrame, dst: str, quarantine_pat
     needed = ["license_name", "license_url", "page_url"]
     missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in needed]), lambda c: c.isNotNull())
     stated.where(F.size(missing) > 0).select("photo_id", missing.alias("missing")).write.parquet(quarantine_path)
-    lines = stated.where(F.size(missing) == 0).select("license_name", F.concat_ws("\t", *[_escaped(F.col(c)) for c in CREDIT_FIELDS]).alias("value"))
+    lines = stated.where(F.size(missing) == 0).select("license_name", F.concat_ws("\t", *[escaped(F.col(c)) for c in CREDIT_FIELDS]).alias("value"))
     lines.hint("rebalance", "license_name").write.partitionBy("license_name").option("lineSep", "\n").text(dst)
     return CreditsResult(read_credits(spark, dst), spark.read.parquet(quarantine_path))
 
@@ -164,3 +144,61 @@ def photo_credits_job(spark: SparkSession, folder: str) -> DataFrame:
     photos = records.upsert_latest(None, read_table(spark, folder, "photos"))
     work = work_folder(spark, "photo-credits")
     return credits_job(spark, photos, f"{work}/credits", f"{work}/quarantine").credits
+
+
+def trips_job(photos: DataFrame, boxes: DataFrame, dst: str) -> DataFrame:
+    """The trips of all users, written to the table ``dst``; ``photos`` has one row for each photo."""
+    refuse_existing(photos.sparkSession, dst)
+    timelines.user_trips(photos, boxes).write.parquet(dst)
+    return photos.sparkSession.read.parquet(dst)
+
+
+def photo_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The written trips of all users, from every photo's latest version."""
+    columns = ["photo_id", "fetched_at", "user_nsid", "date_taken", "latitude", "longitude"]
+    photos = records.upsert_latest(None, read_table(spark, folder, "photos").select(*columns))
+    return trips_job(photos, read_table(spark, folder, "country_boxes"), work_folder(spark, "photo-trips"))
+
+
+TOTAL_KEYS = ["country", "year", "license_url"]
+TOTALS_SCHEMA = T.StructType(
+    [T.StructField("grouped_by", T.StringType()), T.StructField("country", T.StringType()), T.StructField("year", T.IntegerType())]
+    + [T.StructField("license_url", T.StringType())] + [T.StructField(c, T.LongType()) for c in ("photos", "videos", "users")]
+)
+
+
+def photo_totals(photos: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Photos, videos and users by country, upload year and licence, with the totals over each subset of the three.
+
+    ``grouped_by`` names the properties that a row is about; the others are
+    null.  Unknown values are null too and counted like any other.  Records
+    are counted for each user first, so only those counts are repeated for
+    the subsets.
+    """
+    placed = geo.locate_country(
+        photos.select(
+            "user_nsid", "media_marker", F.year(epoch_seconds_to_utc_date(F.col("date_uploaded"))).alias("year"),
+            F.nullif("license_url", F.lit("")).alias("license_url"), parse_degrees(F.col("latitude")).alias("latitude"),
+            parse_degrees(F.col("longitude")).alias("longitude"),
+        ),
+        boxes,
+    )
+    per_user = placed.groupBy(*TOTAL_KEYS, "user_nsid").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("media_marker") == "1").alias("videos"))
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in TOTAL_KEYS])
+    return per_user.cube(*TOTAL_KEYS).agg(
+        named.alias("grouped_by"), F.sum("n").alias("photos"), F.sum("videos").alias("videos"), F.count_distinct("user_nsid").alias("users")
+    ).select(*TOTALS_SCHEMA.names)
+
+
+def totals_job(photos: DataFrame, boxes: DataFrame, dst: str) -> DataFrame:
+    """``photo_totals`` written as tab-separated lines at ``dst``, sorted by their keys, and read back."""
+    refuse_existing(photos.sparkSession, dst)
+    write_fields(photo_totals(photos, boxes).orderBy("grouped_by", *TOTAL_KEYS), dst)
+    return read_fields(photos.sparkSession, dst, TOTALS_SCHEMA)
+
+
+def photo_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The written totals of every photo's latest version."""
+    columns = ["photo_id", "fetched_at", "user_nsid", "date_uploaded", "license_url", "latitude", "longitude", "media_marker"]
+    photos = records.upsert_latest(None, read_table(spark, folder, "photos").select(*columns))
+    return totals_job(photos, read_table(spark, folder, "country_boxes"), work_folder(spark, "photo-totals"))

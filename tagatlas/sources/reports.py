@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagatlas.sources.tables import COUNT_SCHEMA
 
@@ -31,6 +32,40 @@ def write_tsv(df: DataFrame, path: str, columns: list[str], order_by: list[Colum
     lines.write.option("lineSep", "\n").text(path)
 
 
+# Where fields can hold any text or none, these characters are written as a backslash and a letter, and null as \\N.
+_ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def escaped(text: Column) -> Column:
+    """Any text or null as text without tabs and line breaks."""
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for raw, written in _ESCAPES.items():
+        text = F.replace(text, F.lit(raw), F.lit(written))
+    return F.coalesce(text, F.lit("\\N"))
+
+
+def unescaped(text: Column) -> Column:
+    """What ``escaped`` was given."""
+
+    def plain(piece: Column) -> Column:
+        for raw, written in _ESCAPES.items():
+            piece = F.replace(piece, F.lit(written), F.lit(raw))
+        return piece
+
+    return F.when(text != "\\N", F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\"))
+
+
+def write_fields(df: DataFrame, path: str) -> None:
+    """Write all columns of ``df`` as lines of escaped, tab-separated fields under the new folder ``path``."""
+    df.select(F.concat_ws("\t", *[escaped(F.col(c).cast("string")) for c in df.columns]).alias("value")).write.option("lineSep", "\n").text(path)
+
+
+def read_fields(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``write_fields`` wrote, in the types of ``schema``."""
+    fields = F.split("value", "\t")
+    return spark.read.option("lineSep", "\n").text(path).select(*[unescaped(F.get(fields, i)).cast(f.dataType).alias(f.name) for i, f in enumerate(schema)])
+
+
 def save_counts(counts: DataFrame, path: str) -> None:
     """Store typed ``(country, tag, n)`` rows as Parquet at the new folder ``path``."""
     counts.select(

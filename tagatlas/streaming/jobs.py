@@ -62,7 +62,7 @@ def _query_name(name: str) -> str:
     return f"{name}-{uuid.uuid4().hex[:8]}"
 
 
-def _start(df: DataFrame, mode: str, checkpoint: str, sink: Callable, available_now: bool, name: str) -> StreamingQuery:
+def start_batches(df: DataFrame, mode: str, checkpoint: str, sink: Callable, available_now: bool, name: str) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.queryName(_query_name(name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -83,7 +83,7 @@ def start_country_tag_counts(photos: DataFrame, boxes: DataFrame, table: str, ch
                              available_now: bool = True) -> StreamingQuery:
     """Running ``(country, tag, n)`` totals; each micro-batch publishes the keys it changed."""
     counts = tags.count_tags(tags.located_tags(photos, boxes))
-    return _start(counts, "update", checkpoint, _count_sink(table), available_now, "country_tag_counts")
+    return start_batches(counts, "update", checkpoint, _count_sink(table), available_now, "country_tag_counts")
 
 
 def current_counts(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -125,7 +125,7 @@ def start_top_tags(photos: DataFrame, boxes: DataFrame, counts_table: str, ranki
         write_epoch(ranked, ranking_table, epoch_id)
         batch.unpersist()
 
-    return _start(counts, "update", checkpoint, sink, available_now, "top_tags")
+    return start_batches(counts, "update", checkpoint, sink, available_now, "top_tags")
 
 
 def current_ranking(spark: SparkSession, ranking_table: str) -> DataFrame:
@@ -154,7 +154,7 @@ def start_word_count(lines: DataFrame, table: str, checkpoint: str, available_no
         .groupBy("blank", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _start(counted, "update", checkpoint, _count_sink(table), available_now, "word_count")
+    return start_batches(counted, "update", checkpoint, _count_sink(table), available_now, "word_count")
 
 
 def current_word_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -182,7 +182,7 @@ def start_monthly_tag_counts(photos: DataFrame, boxes: DataFrame, table: str, ch
     counts = dated.groupBy("country", F.trunc(F.col("upload_day"), "month").alias("month"), "tag").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return _start(counts, "update", checkpoint, _count_sink(table), available_now, "monthly_tag_counts")
+    return start_batches(counts, "update", checkpoint, _count_sink(table), available_now, "monthly_tag_counts")
 
 
 # --- record de-duplication and current records --------------------------------------------
@@ -212,7 +212,7 @@ def start_latest_photo_state(photos: DataFrame, table: str, checkpoint: str, ava
     def sink(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(records.latest_versions(batch.select(*PHOTO_COLUMNS)), table, epoch_id)
 
-    return _start(photos, "append", checkpoint, sink, available_now, "latest_photo_state")
+    return start_batches(photos, "append", checkpoint, sink, available_now, "latest_photo_state")
 
 
 def _current_record_rows(rows: DataFrame) -> DataFrame:
@@ -299,7 +299,7 @@ def start_tag_count_totals(batches: DataFrame, table: str, checkpoint: str, avai
     totals = once.groupBy("country", "tag").agg(
         F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("batches")
     )
-    return _start(totals, "update", checkpoint, _count_sink(table), available_now, "tag_count_totals")
+    return start_batches(totals, "update", checkpoint, _count_sink(table), available_now, "tag_count_totals")
 
 
 __all__ = [

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tagatlas.plans import geo_queries, photo_jobs, record_queries, tag_queries, text_queries
+from tagatlas.plans import geo_queries, photo_jobs, record_queries, stream_queries, tag_queries, text_queries
 from tests.oracle import PLANS, assert_same, sql_for
 
-MODULES = [tag_queries, text_queries, geo_queries, record_queries, photo_jobs]
+MODULES = [tag_queries, text_queries, geo_queries, record_queries, photo_jobs, stream_queries]
 
 
 def _query(name):

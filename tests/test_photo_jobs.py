@@ -8,8 +8,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tagatlas.operators.timelines import HISTORY_COLUMNS, country_moves
+from tagatlas.operators.timelines import HISTORY_COLUMNS, country_moves, user_trips
 from tagatlas.plans import jobs, photo_jobs
 from tagatlas.sources.tables import BOX_SCHEMA, PHOTO_FIELDS
 
@@ -41,6 +42,54 @@ def test_moves_between_countries(spark, boxes):
     assert {tuple(r) for r in country_moves(photos, boxes).collect()} == {(*k, n, len(users[k])) for k, n in moves.items()}
 
 
+def test_trips(spark, boxes):
+    rng = random.Random(7)
+    start, rows = datetime.datetime(2012, 1, 28), []
+    for user, n in (("u", 300), ("v", 20), ("w", 1)):
+        at = start
+        for i in range(n):
+            # Gaps of exactly 72 hours belong to a trip; some trips span several months.
+            at += datetime.timedelta(hours=rng.choice((0, 0, 5, 30, 71, 72, 72, 73, 800)))
+            rows.append((f"{user}{i:03}", user, at, rng.randrange(3)))
+    expected = []
+    for user in "uvw":
+        trips, last = [], None
+        for photo, _, at, country in sorted((r for r in rows if r[1] == user), key=lambda r: (r[2], r[0])):
+            if last is None or at - last > datetime.timedelta(hours=72):
+                trips.append([at, at, 0, []])
+            last, trip, code = at, trips[-1], "ABC"[country]
+            trip[1], trip[2] = at, trip[2] + 1
+            trip[3] += [code] if trip[3][-1:] != [code] else []
+        expected += [(user, i, str(a), str(b), n, route) for i, (a, b, n, route) in enumerate(trips, 1)]
+    rng.shuffle(rows)
+    photos = spark.createDataFrame(
+        [(p, u, f"{at}.0", str(10.0 * c + 1), "1") for p, u, at, c in rows], "photo_id string, user_nsid string, date_taken string, longitude string, latitude string"
+    )
+    got = user_trips(photos, boxes).withColumns({c: F.col(c).cast("string") for c in ("started", "ended")})
+    assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_totals(spark, boxes, tmp_path):
+    rows = [
+        ("1", "u", "0", "l\\\tx", "1", "1", "0"), ("2", "u", "31536000", "", "11", "1", "1"), ("3", "v", "x", None, "", None, "1"), ("4", "v", "5", "l\\\tx", "2", "2", "0")
+    ]
+    photos = spark.createDataFrame(
+        rows, "photo_id string, user_nsid string, date_uploaded string, license_url string, longitude string, latitude string, media_marker string"
+    )
+    got = [tuple(r) for r in photo_jobs.totals_job(photos, boxes, str(tmp_path / "out")).collect()]
+    known = [("A", 1970, "l\\\tx", "u", 0), ("B", 1971, None, "u", 1), (None, None, None, "v", 1), ("A", 1970, "l\\\tx", "v", 0)]
+    expected = set()
+    for kept in range(8):
+        names = [n for i, n in enumerate(photo_jobs.TOTAL_KEYS) if kept >> i & 1]
+        groups = {}
+        for *keys, user, video in known:
+            groups.setdefault(tuple(k if kept >> i & 1 else None for i, k in enumerate(keys)), []).append((user, video))
+        expected |= {(",".join(names), *k, len(g), sum(v for _, v in g), len({u for u, _ in g})) for k, g in groups.items()}
+    assert len(got) == len(expected) and set(got) == expected
+    with pytest.raises(FileExistsError):
+        photo_jobs.totals_job(photos, boxes, str(tmp_path / "out"))
+
+
 def harvest(photo, day, title, tags):
     return (photo, datetime.datetime(2020, 1, day), title, tags)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagatlas.operators import ranking, records, tags, text
 from tagatlas.sources.tables import PHOTO_COLUMNS, PHOTO_SCHEMA, read_table
 from tagatlas.streaming import jobs as sj
+from tagatlas.streaming import photo_counts
 from tagatlas.streaming.epoch_table import read_epochs, write_epoch
 from tests.oracle import spark_rows
 
@@ -184,3 +185,25 @@ def test_tables_stored_as_part_files(spark, sf0001, tmp_path):
     folder = str(tmp_path)
     _same(stream_queries.streaming_photo_dedup(spark, folder), record_queries.distinct_photo_records(spark, folder))
     _same(stream_queries.streaming_country_tag_counts(spark, folder), tag_queries.tag_counts(spark, folder))
+
+
+def test_photos_count_once_with_their_latest_version(spark, sf001, tmp_path):
+    """Harvests in random order and several deliveries, with a stop, a compaction and a repeated micro-batch in between."""
+    photos, boxes = read_table(spark, sf001, "photos"), read_table(spark, sf001, "country_boxes")
+    src, versions, counts, ck = (str(tmp_path / n) for n in ("src", "versions", "counts", "ck"))
+    files = _split(photos.unionByName(photos.limit(300)).orderBy(F.xxhash64("photo_id", "fetched_at")), src, 4)
+    _same(photo_counts.current_tag_counts(spark, counts), spark.createDataFrame([], photo_counts.COUNT_SCHEMA))
+    for upto in (2, 3, 4):
+        landing = _stage(tmp_path, "landing", src, files, upto)
+        sj.run(photo_counts.start_current_tag_counts(sj.parquet_stream(spark, landing, PHOTO_SCHEMA, 1), boxes, versions, counts, ck))
+        seen = spark.read.schema(PHOTO_SCHEMA).parquet(landing)
+        current = tags.located_tags(records.latest_versions(seen), boxes).groupBy("country", "tag")
+        _same(photo_counts.current_tag_counts(spark, counts), current.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("photo_id").alias("photos")))
+        if upto == 3:
+            photo_counts.compact_current_tag_counts(spark, versions, counts)
+    # The last commit is lost, as when a stream dies before it: its micro-batch comes again.
+    before = spark_rows(photo_counts.current_tag_counts(spark, counts), ["country", "tag", "n", "photos"])
+    for name in ("3", ".3.crc"):
+        (tmp_path / "ck" / "commits" / name).unlink(missing_ok=True)
+    sj.run(photo_counts.start_current_tag_counts(sj.parquet_stream(spark, landing, PHOTO_SCHEMA, 1), boxes, versions, counts, ck))
+    assert spark_rows(photo_counts.current_tag_counts(spark, counts), ["country", "tag", "n", "photos"]) == before
