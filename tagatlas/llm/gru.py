@@ -16,9 +16,9 @@ CLASS_SIZE = 64
 WORDS = CLASSES * CLASS_SIZE  # this number stands for any other word
 HIDDEN = 24
 
-STREAMS = 64
+STREAMS = 256
 WINDOW = 24  # steps that gradients reach back
-RATE = 0.004
+RATE = 0.02
 
 # Word states whose outputs are computed together.
 OUTPUT_ROWS = 8_000
