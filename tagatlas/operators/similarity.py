@@ -5,8 +5,8 @@ out unseen.  A word's documents side by side in the order of its weight are
 good guesses; the k-th best of the likeliest ones is a similarity that every
 result must reach.  With each document's words in one order, rare ones first,
 the length of what is left of its vector bounds what later words can add.  Two
-documents are compared only if they meet at a word from where both have enough
-left to reach the limit.
+documents are compared only if the words at which they meet and what both have
+left after them can reach the limit.
 """
 
 from __future__ import annotations
@@ -66,14 +66,24 @@ def likely_pairs(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def pairs_above(vectors: DataFrame, limit: float) -> DataFrame:
-    """``path_a, path_b``: a set of pairs that holds all with a similarity of ``limit`` or more."""
+    """``path_a, path_b``: a set of pairs that holds all with a similarity of ``limit`` or more.
+
+    Words that neither of two documents has below the limit add up exactly;
+    the rest adds no more than the product of what both have left after the
+    last of those words.
+    """
     later = Window.partitionBy("path").orderBy(F.desc("docs"), F.desc("word")).rowsBetween(Window.unboundedPreceding, 0)
-    left = vectors.select("path", "word", F.sqrt(F.sum(F.col("w") * F.col("w")).over(later)).alias("left"))
+    square = F.sum(F.col("w") * F.col("w")).over(later)
+    left = vectors.select("path", "word", "w", square.alias("square")).select(
+        "path", "word", "w", F.sqrt("square").alias("left"), F.sqrt(F.greatest(F.col("square") - F.col("w") * F.col("w"), F.lit(0.0))).alias("after")
+    )
     # Whoever has less than the limit left can reach it with nobody.
     left = left.where(F.col("left") >= limit)
     one, two = left.alias("a"), left.alias("b")
-    meeting = (F.col("a.word") == F.col("b.word")) & (F.col("a.path") < F.col("b.path")) & (F.col("a.left") * F.col("b.left") >= limit)
-    return one.join(two, meeting).select(F.col("a.path").alias("path_a"), F.col("b.path").alias("path_b")).distinct()
+    meeting = one.join(two, (F.col("a.word") == F.col("b.word")) & (F.col("a.path") < F.col("b.path")))
+    return meeting.groupBy(F.col("a.path").alias("path_a"), F.col("b.path").alias("path_b")).agg(
+        F.max(F.col("a.left") * F.col("b.left")).alias("all"), F.sum(F.col("a.w") * F.col("b.w")).alias("sum"), F.min(F.col("a.after") * F.col("b.after")).alias("rest")
+    ).where((F.col("all") >= limit) & (F.col("sum") + F.col("rest") >= limit)).select("path_a", "path_b")
 
 
 def similar_pairs(lines: DataFrame, k: int = 100) -> DataFrame:
