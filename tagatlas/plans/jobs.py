@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tagatlas.functions.geo import parse_degrees
 from tagatlas.functions.strings import form_decode, split_dropping_trailing
 from tagatlas.operators.common import with_computed_once
-from tagatlas.session import delete_work_folder, work_folder
+from tagatlas.session import checkpoint_root, delete_work_folder, work_folder
 from tagatlas.operators import geo, ingest, ranking, records, tags, text
-from tagatlas.sources.files import read_lines, read_numbered_lines
+from tagatlas.sources.files import had_mark, raw_lines, read_numbered_lines
 from tagatlas.sources.reports import load_counts, refuse_existing, save_counts, write_tsv
 from tagatlas.sources.tables import BATCH_SCHEMA
 
@@ -286,17 +286,52 @@ class WordCountResult:
     missing_lines: int
 
 
+def _counted_text(lines: DataFrame) -> DataFrame:
+    """Words and files of ``raw_lines`` in one aggregation.
+
+    Rows with a ``word`` have its count ``n``.  The others tell about a
+    ``file``: its lines that begin with ``piece`` (only of its first split),
+    their bytes and the id of the first one.
+    """
+    line = F.make_valid_utf8("line")
+    pieces = split_dropping_trailing(line, " ")
+    opening = F.when(F.col("block") == 0, F.substring_index(line, " ", 1)).otherwise(F.lit(""))
+    # Each line's own row follows those of its words.
+    rows = lines.select(
+        "file", "size", "id", (F.octet_length("line") + 1).alias("bytes"), text.is_blank(line).alias("blank"), (F.size(pieces) == 0).alias("spaces"),
+        (F.col("block") == 0).alias("begins"), F.size(pieces).alias("words"), F.posexplode(F.concat(pieces, F.array(opening))).alias("pos", "piece"),
+    )
+    own = F.col("pos") == F.col("words")
+    keys = [F.when(~own, text.clean_token(F.col("piece"))).alias("word")] + [F.when(own, F.col(c)).alias(c) for c in ("file", "piece", "spaces", "blank", "begins")]
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(own, F.col("bytes"))).alias("bytes"),
+        F.min(F.when(own & F.col("begins"), F.col("id"))).alias("first"), F.max("size").alias("size"),
+    )
+
+
 def word_count_job(spark: SparkSession, src: str, dst: str) -> WordCountResult:
     """Text files under ``src`` to ``word<TAB>n`` lines at ``dst``, sorted by word.
 
-    The number of zero-length lines is collected as a metric of the same
-    scan.  A leading byte-order mark stays part of a file's first word.
+    The number of zero-length lines comes from the same, only scan of the
+    text.  A leading byte-order mark is part of a file's first word.  The
+    reader drops it, so the first word of each file that had one is counted
+    anew with it.
     """
     refuse_existing(spark, dst)
-    counts, observation = text.word_count_observed(read_lines(spark, src))
+    checkpoint_root(spark)
+    counted = _counted_text(raw_lines(spark, [src])).checkpoint()
+    files = counted.where("file is not null").groupBy("file").agg(
+        F.max("size").alias("size"), F.sum("bytes").alias("bytes"), F.min(F.when(F.col("begins"), F.struct("first", "piece", "spaces", "blank"))).alias("line")
+    )
+    marked = files.where(had_mark(F.col("file"), F.col("size"), F.col("bytes"))).select("line.*")
+    with_mark = text.clean_token(F.concat(F.lit("\ufeff"), F.col("piece")))
+    # A line of spaces has no words, but a mark before them is one.
+    taken = F.when(~F.col("spaces"), F.struct(text.clean_token(F.col("piece")).alias("word"), F.lit(-1).cast("long").alias("n")))
+    changes = marked.select(F.explode(F.array(F.struct(with_mark.alias("word"), F.lit(1).cast("long").alias("n")), taken)).alias("c")).where("c is not null").select("c.*")
+    counts = counted.where("word is not null").select("word", "n").unionByName(changes).groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
     write_tsv(counts, dst, ["word", "n"], [F.col("word").asc()])
-    missing = observation.get.get("missing_lines", 0) if observation.get else 0
-    return WordCountResult(counts, int(missing or 0))
+    blank = counted.where("blank").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return WordCountResult(counts, int(blank) - marked.where("blank").count())
 
 
 # A report line split at its last tab into the text before and a decimal count.

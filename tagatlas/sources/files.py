@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Most splits whose line offsets are broadcast (a file name and four numbers,
@@ -48,19 +48,33 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_numbered_lines(spark, path).select("line")
 
 
+def raw_lines(spark: SparkSession, paths: list[str], glob: str | None = None) -> DataFrame:
+    """``file, block, size, id, line`` as the text reader gives them: without byte-order marks, bytes not checked.
+
+    ``block`` is where the split of the file begins and ``size`` the file's
+    length; ids of a split's lines rise in the order of the file.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.option("lineSep", "\n").format("text").load(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("_metadata.file_size").alias("size"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
+    )
+
+
+def had_mark(file: Column, size: Column, text_bytes: Column) -> Column:
+    """Whether a file began with a byte-order mark, by its size and the bytes of its lines with a line feed each."""
+    return (size - text_bytes).isin(2, 3) & ~file.rlike(COMPRESSED_NAME)
+
+
 def _numbered_lines(spark: SparkSession, paths: list[str], root: str, glob: str | None) -> DataFrame:
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     # Only names and lengths are listed here, not contents.
     files = reader.format("binaryFile").load(paths).agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).first()
-    text = reader.option("lineSep", "\n").format("text").load(paths).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_size").alias("_size"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line"),
-    )
+    text = raw_lines(spark, paths, glob).withColumnsRenamed({"size": "_size", "id": "_id"})
     per_split = text.groupBy("file", "block").agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"), F.sum(F.octet_length("line") + 1).alias("_bytes"), F.first("_size").alias("_size")
     )
@@ -68,7 +82,7 @@ def _numbered_lines(spark: SparkSession, paths: list[str], root: str, glob: str
     earlier = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select(
         "file", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        ((F.col("_size") - F.sum("_bytes").over(whole)).isin(2, 3) & ~F.col("file").rlike(COMPRESSED_NAME)).alias("_marked"),
+        had_mark(F.col("file"), F.col("_size"), F.sum("_bytes").over(whole)).alias("_marked"),
     )
     split_bytes = _as_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     # Spark makes smaller splits than this setting only to give every core one.

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tagatlas.operators.text import word_count
 from tagatlas.plans import jobs
 from tagatlas.sources.files import read_numbered_lines
 from tagatlas.sources.tables import PHOTO_FIELDS
@@ -115,6 +116,30 @@ def test_numbered_lines_keep_bom_and_carriage_returns(spark, tmp_path):
     assert rows == [("doc.txt", 1, "﻿first\r"), ("doc.txt", 2, ""), ("doc.txt", 3, "third")]
 
 
+def test_word_count_of_marked_files(spark, tmp_path):
+    """A mark belongs to the first word of its file, whatever the first line is like."""
+    mark = "\ufeff"
+    texts = [
+        mark + "sea sun\nsea", "sea sun\n\n", mark + "\nsun", mark + "   \n   \n", mark + " sea\n\n", mark + ", sun", "\n", mark + "sea", "", mark + "\n",
+        "".join(f"w{i % 50} line\n" for i in range(3000)), mark + "".join(f"w{i % 50}  line\n" for i in range(3000)), mark + "caf\xe9, b",
+    ]
+    src = tmp_path / "in"
+    src.mkdir()
+    for i, text in enumerate(texts):
+        (src / f"{i}.txt").write_bytes(text.encode())
+    lines = [line for text in texts for line in text.removesuffix("\n").split("\n") if text]
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    expected = {r["word"]: r["n"] for r in word_count(frame).collect()}
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        result = jobs.word_count_job(spark, str(src), str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert {r["word"]: r["n"] for r in result.counts.collect()} == expected
+    assert result.missing_lines == lines.count("")
+
+
 def test_word_count_job(spark, tmp_path):
     src = tmp_path / "text"
     _write(str(src / "a.txt"), ["Über den", "Dächern", "", ""])
