@@ -116,7 +116,8 @@ def encode_documents(docs: DataFrame, rank_file: str, with_ids: bool = True) ->
 
     The digests are of the ids as little-endian 32-bit numbers and of the
     bytes that decoding them gives.  A null text counts as an empty one, with
-    no tokens; every row gives one row, repeated or without a doc_id.
+    no tokens; every row gives one row, repeated or without a doc_id, and an
+    empty table gives none.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 

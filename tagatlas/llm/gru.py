@@ -132,6 +132,46 @@ def _adam(row: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.nd
         row[at] -= g
 
 
+def window_gradient(p: Parameters, window: np.ndarray, state: np.ndarray, gradient: Parameters) -> tuple[np.ndarray, np.ndarray]:
+    """Add to ``gradient`` the slope of the negative log chance of the words in ``window`` (steps by streams).
+
+    Gives the log chances of the words and the state after them.  The slope
+    of ``input`` is written for the window's own words only.
+    """
+    steps, streams = window.shape
+    states = np.zeros((steps + 1, streams, HIDDEN), p["input"].dtype)
+    states[0] = state
+    gates = np.empty((steps, streams, 2 * HIDDEN), states.dtype)
+    new, own, later = (np.empty((steps, streams, HIDDEN), states.dtype) for _ in range(3))
+    x, goes_on = p["input"][window], (window != 0)[:, :, None].astype(states.dtype)
+    for t in range(steps):
+        after, (gates[t], new[t], own[t]) = _step(p, x[t], states[t])
+        np.multiply(after, goes_on[t], out=states[t + 1])
+    before, flat = states[:-1], window.ravel()
+    found, back = _outputs(p, before.reshape(-1, HIDDEN), flat, gradient)
+    back = back.reshape(steps, streams, HIDDEN)
+    # What a change of the next state means for the sums in the gates and the new state.
+    keep, reset = gates[:, :, :HIDDEN], gates[:, :, HIDDEN:]
+    by_new = (1 - keep) * (1 - new**2)
+    by_keep = (before - new) * keep * (1 - keep)
+    by_reset = by_new * own * reset * (1 - reset)
+    by_own = np.stack((by_keep, by_reset, by_new * reset), axis=2)
+    turned, change = np.ascontiguousarray(p["recurrent"].T), np.zeros((streams, HIDDEN), states.dtype)
+    for t in range(steps - 1, -1, -1):
+        np.multiply(change, goes_on[t], out=later[t])
+        by_own[t] *= later[t][:, None]
+        change = later[t] * keep[t]
+        change += by_own[t].reshape(streams, -1) @ turned
+        change += back[t]
+    gradient["recurrent"] += before.reshape(-1, HIDDEN).T @ by_own.reshape(-1, 3 * HIDDEN)
+    by_own[:, :, 2] = later * by_new  # the others are the same for the input
+    order = np.argsort(flat, kind="stable")
+    known = flat[order]
+    first = np.flatnonzero(np.diff(known, prepend=-1))
+    gradient["input"][known[first]] = np.add.reduceat(by_own.reshape(-1, 3 * HIDDEN)[order], first)
+    return found, states[-1]
+
+
 def train(p: Parameters, words: np.ndarray) -> Parameters:
     """Parameters after one pass over ``words`` by truncated backpropagation through time (Adam steps)."""
     row = joined(p)
@@ -139,40 +179,11 @@ def train(p: Parameters, words: np.ndarray) -> Parameters:
     gradient = parted(slope, p)
     length = len(words) // STREAMS
     streams = np.ascontiguousarray(words[: length * STREAMS].reshape(STREAMS, length).T)
-    states = np.zeros((WINDOW + 1, STREAMS, HIDDEN), np.float32)
-    gates = np.empty((WINDOW, STREAMS, 2 * HIDDEN), np.float32)
-    new, own, later = (np.empty((WINDOW, STREAMS, HIDDEN), np.float32) for _ in range(3))
+    state = np.zeros((STREAMS, HIDDEN), np.float32)
     for n, start in enumerate(range(0, length - WINDOW + 1, WINDOW), 1):
         slope[:] = 0
-        window = streams[start : start + WINDOW]
-        x, goes_on = p["input"][window], (window != 0)[:, :, None].astype(np.float32)
-        for t in range(WINDOW):
-            after, (gates[t], new[t], own[t]) = _step(p, x[t], states[t])
-            np.multiply(after, goes_on[t], out=states[t + 1])
-        before, flat = states[:-1], window.ravel()
-        _, back = _outputs(p, before.reshape(-1, HIDDEN), flat, gradient)
-        back = back.reshape(WINDOW, STREAMS, HIDDEN)
-        # What a change of the next state means for the sums in the gates and the new state.
-        keep, reset = gates[:, :, :HIDDEN], gates[:, :, HIDDEN:]
-        by_new = (1 - keep) * (1 - new**2)
-        by_keep = (before - new) * keep * (1 - keep)
-        by_reset = by_new * own * reset * (1 - reset)
-        by_own = np.stack((by_keep, by_reset, by_new * reset), axis=2)
-        turned, change = np.ascontiguousarray(p["recurrent"].T), np.zeros((STREAMS, HIDDEN), np.float32)
-        for t in range(WINDOW - 1, -1, -1):
-            np.multiply(change, goes_on[t], out=later[t])
-            by_own[t] *= later[t][:, None]
-            change = later[t] * keep[t]
-            change += by_own[t].reshape(STREAMS, -1) @ turned
-            change += back[t]
-        gradient["recurrent"] += before.reshape(-1, HIDDEN).T @ by_own.reshape(-1, 3 * HIDDEN)
-        by_own[:, :, 2] = later * by_new  # the others are the same for the input
-        order = np.argsort(flat, kind="stable")
-        known = flat[order]
-        first = np.flatnonzero(np.diff(known, prepend=-1))
-        gradient["input"][known[first]] = np.add.reduceat(by_own.reshape(-1, 3 * HIDDEN)[order], first)
+        _, state = window_gradient(p, streams[start : start + WINDOW], state, gradient)
         _adam(row, slope, mean, square, n)
-        states[0] = states[-1]
     return p
 
 

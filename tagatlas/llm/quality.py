@@ -175,7 +175,7 @@ def judge_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, col
     given); one named like a result column gives way to it.  A text fails
     the base rules with fewer than 20 words or with more than 30% of its
     words in repeated 8-word windows.  A null text has no words.  Without
-    usable labels nothing else is rejected.
+    usable labels nothing else is rejected.  An empty table gives an empty result.
     """
     log_ratios, threshold = fit_rules(spark, docs, labels)
     added = T.StructType([T.StructField(c, T.LongType()) for c in MEASURES])

@@ -113,7 +113,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``:
     the scores are log10 chances of the whole text and its end, by the word
     counts and by the recurrent model.  A null text counts as an empty one,
-    which is only an end.  Repeated rows are scored, and counted, each.
+    which is only an end.  Repeated rows are scored, and counted, each.  An
+    empty table gives an empty result.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (~for_training(F.col("doc_id"))).alias("held_out"))

@@ -99,7 +99,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     floor(256 x).  Vectors that are null or hold a null or non-finite
     component take no part, nor do rows without an id; shorter vectors count
     as filled up with zeros.  Equal scores rank by smaller vec_id.  Repeated
-    rows are rows of their own, as queries and as candidates.
+    rows are rows of their own, as queries and as candidates.  An empty table
+    gives an empty result.
 
     Every block of queries meets every block of candidates, so tasks stay
     equally large; only each pair's ``k`` best are shuffled on.

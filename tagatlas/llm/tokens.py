@@ -113,7 +113,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     A null text counts as an empty one and gives only ``end_id``.  Rows that
     repeat a doc_id are all written, next to each other; rows without a
-    doc_id come first.  ``tokenizer_file`` is read here and sent to the tasks.
+    doc_id come first.  An empty table gives no rows.  Text that looks like a
+    special token, such as ``<|endoftext|>``, is encoded as ordinary text.
+    ``tokenizer_file`` is read here and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())

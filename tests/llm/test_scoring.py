@@ -79,3 +79,30 @@ def test_chances_add_up_and_gradients():
     texts = [rng.integers(1, 30, n) for n in (5, 1, 40)]
     together = gru.log_chances(model, texts)
     assert together == pytest.approx([gru.log_chances(model, [t])[0] for t in texts], rel=1e-4)
+
+
+def test_gradients_against_finite_differences():
+    """Every kind of parameter, over a window with ends of texts and words beyond the classes."""
+    rng = np.random.default_rng(1)
+    p = {name: value.astype(np.float64) for name, value in gru.initial(rng.integers(1, 50, gru.WORDS), 40).items()}
+    for name in ("to_class", "to_word"):
+        p[name] = rng.normal(0, 0.3, p[name].shape)
+    window = np.where(rng.random((5, 3)) < 0.2, 0, rng.integers(0, 200, (5, 3)))
+    window[1, 0], window[2, 1] = gru.WORDS, 0
+    state = rng.normal(0, 0.5, (3, gru.HIDDEN))
+    gradient = {name: np.zeros_like(value) for name, value in p.items()}
+    gru.window_gradient(p, window, state, gradient)
+
+    def loss():
+        return -gru.window_gradient(p, window, state, {name: np.zeros_like(value) for name, value in p.items()})[0].sum()
+
+    for name, value in p.items():
+        slopes = np.abs(gradient[name]).ravel()
+        for at in [*np.argsort(-slopes)[:4], *rng.choice(np.flatnonzero(slopes), 3), *rng.integers(0, value.size, 2)]:
+            old = value.flat[at]
+            value.flat[at] = old + 1e-5
+            above = loss()
+            value.flat[at] = old - 1e-5
+            below = loss()
+            value.flat[at] = old
+            assert abs((above - below) / 2e-5 - gradient[name].flat[at]) < 1e-6 + 1e-5 * abs(gradient[name].flat[at]), (name, at)
