@@ -103,9 +103,9 @@ def photos_per_country(photos: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
-def distinct_users_per_country(located_tag_rows: DataFrame) -> DataFrame:
-    """``country, users, photos`` over records that yielded at least one located tag."""
-    return located_tag_rows.groupBy("country").agg(
+def distinct_users_per_country(located: DataFrame) -> DataFrame:
+    """``country, users, photos`` over located records."""
+    return located.groupBy("country").agg(
         F.count_distinct("user_nsid").alias("users"), F.count_distinct("photo_id").alias("photos")
     )
 

@@ -66,6 +66,12 @@ def located_tags(photos: DataFrame, boxes: DataFrame, keep: list[str] | None = N
     return explode_tags(placed).select("photo_id", "country", "tag", *keep)
 
 
+def located_tagged_records(photos: DataFrame, boxes: DataFrame, keep: list[str]) -> DataFrame:
+    """The records behind ``located_tags``, each once: ``photo_id, country`` plus ``keep``."""
+    placed = filter_located(locate_country(geotagged(photos.select("photo_id", "latitude", "longitude", "user_tags", *keep)), boxes))
+    return decoded_tag_list(placed).where(F.size("tag_list") > 0).select("photo_id", "country", *keep)
+
+
 def count_tags(tags: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Occurrences per key, ``n``; by default per ``(country, tag)``.
 

@@ -26,7 +26,7 @@ from tagatlas.session import checkpoint_root, delete_work_folder, work_folder
 from tagatlas.operators import geo, ingest, ranking, records, tags, text
 from tagatlas.sources.files import had_mark, raw_lines, read_numbered_lines
 from tagatlas.sources.reports import load_counts, refuse_existing, save_counts, write_tsv
-from tagatlas.sources.tables import BATCH_SCHEMA
+from tagatlas.sources.tables import BATCH_SCHEMA, PHOTO_FIELDS
 
 SELECTIONS = ("top", "first", "first_counted")
 
@@ -37,6 +37,21 @@ def dump_records(spark: SparkSession, src: str, on_error: str = "quarantine") ->
     return ingest.parse_photo_lines(lines, on_error=on_error), ingest.quarantine_lines(lines)
 
 
+def split_dump_files(spark: SparkSession, src: str, staged: str) -> tuple[DataFrame, DataFrame]:
+    """Usable and unusable lines of the dump files under ``src``, read and split once and stored at ``staged``.
+
+    The first have ``path, line_no, fields``, the others ``path, line_no,
+    reason, line``.
+    """
+    bad = F.col("reason").isNotNull()
+    lines = ingest.classify_lines(read_numbered_lines(spark, src)).select(
+        (~bad).alias("usable"), "path", "line_no", "reason", F.when(bad, F.col("line")).alias("line"), F.when(~bad, F.col("_fields")).alias("fields")
+    )
+    lines.write.partitionBy("usable").parquet(staged)
+    lines = spark.read.schema(lines.schema).parquet(staged)
+    return lines.where("usable").select("path", "line_no", "fields"), lines.where("not usable").select("path", "line_no", "reason", "line")
+
+
 @dataclass
 class IngestResult:
     """Tables written by ``ingest_job``."""
@@ -51,19 +66,20 @@ def ingest_job(spark: SparkSession, src: str, records_path: str, quarantine_path
 
     Unusable lines go to a quarantine table ``path, line_no, reason, line``
     at ``quarantine_path``; with ``on_error='fail'`` the job stops at the
-    first one instead.  Each table is its own write, so the input is read
-    once per table.
+    first one instead.  The input is read once.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     refuse_existing(spark, records_path, quarantine_path)
-    lines = read_numbered_lines(spark, src)
-    ingest.parse_photo_lines(lines, on_error=on_error).write.parquet(records_path)
-    quarantine = None
-    if quarantine_path and on_error == "quarantine":
-        ingest.quarantine_lines(lines).write.parquet(quarantine_path)
-        quarantine = spark.read.parquet(quarantine_path)
-    return IngestResult(spark.read.parquet(records_path), quarantine)
+    if not quarantine_path or on_error == "fail":
+        ingest.parse_photo_lines(read_numbered_lines(spark, src), on_error=on_error).write.parquet(records_path)
+        return IngestResult(spark.read.parquet(records_path), None)
+    staged = work_folder(spark, "ingest_job")
+    usable, unusable = split_dump_files(spark, src, staged)
+    usable.select("path", "line_no", *[F.get("fields", i).alias(c) for i, c in enumerate(PHOTO_FIELDS)]).write.parquet(records_path)
+    unusable.write.parquet(quarantine_path)
+    delete_work_folder(spark, staged)
+    return IngestResult(spark.read.parquet(records_path), spark.read.parquet(quarantine_path))
 
 
 def located_record_tags(records: DataFrame, boxes: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:

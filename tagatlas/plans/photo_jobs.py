@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 from tagatlas.functions.geo import parse_degrees
 from tagatlas.functions.strings import form_decode, split_dropping_trailing
 from tagatlas.functions.time import dump_time, epoch_seconds_to_timestamp, epoch_seconds_to_utc_date
-from tagatlas.operators import geo, ingest, records, timelines
+from tagatlas.operators import geo, records, timelines
+from tagatlas.plans.jobs import split_dump_files
 from tagatlas.session import checkpoint_root, delete_work_folder, work_folder
-from tagatlas.sources.files import read_numbered_lines
 from tagatlas.sources.reports import escaped, read_fields, refuse_existing, unescaped, write_fields
 from tagatlas.sources.tables import PHOTO_FIELDS, read_table
 
@@ -66,14 +66,9 @@ def photo_catalogue_job(spark: SparkSession, src: str, dst: str, quarantine_path
     """
     refuse_existing(spark, dst, quarantine_path)
     staged = work_folder(spark, "photo_catalogue_job")
-    lines = ingest.classify_lines(read_numbered_lines(spark, src)).select(
-        F.col("reason").isNull().alias("usable"), "path", "line_no", "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-        F.when(F.col("reason").isNull(), F.col("_fields")).alias("fields"),
-    )
-    lines.write.partitionBy("usable").parquet(staged)
-    lines = spark.read.schema(lines.schema).parquet(staged)
-    lines.where("not usable").select("path", "line_no", "reason", "line").write.parquet(quarantine_path)
-    photos = lines.where("usable").select(*[F.get("fields", i).alias(c) for i, c in enumerate(PHOTO_FIELDS)])
+    usable, unusable = split_dump_files(spark, src, staged)
+    unusable.write.parquet(quarantine_path)
+    photos = usable.select(*[F.get("fields", i).alias(c) for i, c in enumerate(PHOTO_FIELDS)])
     catalogue = catalogue_records(photos, boxes)
     # Countries with many photos are dealt over several tasks, small ones share a task.
     catalogue.hint("rebalance", "country").write.partitionBy("country").parquet(dst)

@@ -40,7 +40,7 @@ def photos_per_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_users_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users and photos behind the located tags of each country."""
-    rows = tags.located_tags(_photos(spark, folder), _boxes(spark, folder), keep=["user_nsid"])
+    rows = tags.located_tagged_records(_photos(spark, folder), _boxes(spark, folder), ["user_nsid"])
     return records.distinct_users_per_country(rows)
 
 

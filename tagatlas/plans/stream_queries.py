@@ -16,15 +16,16 @@ from tagatlas.sources.tables import PHOTO_SCHEMA, read_table
 from tagatlas.streaming import jobs as sj
 from tagatlas.streaming import photo_counts
 
-MAX_FILES_PER_TRIGGER = 1
+# Files that a micro-batch takes at most: enough work for a cluster, and a bound on what is repeated after a stop.
+MAX_FILES_PER_TRIGGER = 1000
 
 
-def _stream(spark: SparkSession, folder: str, table: str, schema, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def _stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
     """A stream of the table's files: those of its folder, or the one file that it is."""
     path = f"{folder.rstrip('/')}/{table}.parquet"
     if is_folder(spark, path):
-        return sj.parquet_stream(spark, path, schema, max_files)
-    return sj.parquet_stream(spark, folder, schema, max_files, glob=f"{table}.parquet")
+        return sj.parquet_stream(spark, path, schema, MAX_FILES_PER_TRIGGER)
+    return sj.parquet_stream(spark, folder, schema, MAX_FILES_PER_TRIGGER, glob=f"{table}.parquet")
 
 
 def _photos(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +91,7 @@ def streaming_tag_count_totals(spark: SparkSession, folder: str) -> DataFrame:
 def current_tag_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Tag counts per country in which every photo counts once, with its latest tags and place."""
     work = work_folder(spark, "current_tag_counts")
-    photos = _stream(spark, folder, "photos", PHOTO_SCHEMA, max_files=1000)
+    photos = _photos(spark, folder)
     boxes = read_table(spark, folder, "country_boxes")
     sj.run(photo_counts.start_current_tag_counts(photos, boxes, f"{work}/versions", f"{work}/counts", f"{work}/checkpoint"))
     return photo_counts.current_tag_counts(spark, f"{work}/counts")

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagatlas.functions.time import epoch_seconds_to_utc_date
 from tagatlas.operators import ingest, ranking, records, tags, text
 from tagatlas.sources.files import qualified_root, read_numbered_lines_of_files
-from tagatlas.sources.tables import BATCH_SCHEMA, PHOTO_COLUMNS, PHOTO_SCHEMA
+from tagatlas.sources.tables import BATCH_SCHEMA, PHOTO_COLUMNS, PHOTO_FIELDS, PHOTO_SCHEMA
 from tagatlas.streaming.epoch_table import (
     EPOCH,
     committed_epochs,
@@ -57,6 +57,15 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+# Types of the columns in the published count tables.
+COUNT_TYPES = {"country": "string", "tag": "string", "word": "string", "blank": "boolean", "month": "date", "n": "bigint", "batches": "bigint", "tag_rank": "int"}
+
+
+def _no_rows(spark: SparkSession, columns: list[str]) -> DataFrame:
+    """An empty table with columns of the published counts."""
+    return spark.createDataFrame([], ", ".join(f"{c} {COUNT_TYPES[c]}" for c in columns))
+
+
 def _query_name(name: str) -> str:
     """A query name unique among the session's active queries."""
     return f"{name}-{uuid.uuid4().hex[:8]}"
@@ -87,10 +96,10 @@ def start_country_tag_counts(photos: DataFrame, boxes: DataFrame, table: str, ch
 
 
 def current_counts(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current totals: for each key, its value in the latest micro-batch that changed it."""
+    """The current totals: for each key, its value in the latest micro-batch that changed it; empty before the first."""
     rows = read_compacted(spark, table)
     if rows is None:
-        raise FileNotFoundError(f"no micro-batch published yet under {table}")
+        return _no_rows(spark, [*keys, *values])
     return latest_per_key(rows, keys, values)
 
 
@@ -129,10 +138,10 @@ def start_top_tags(photos: DataFrame, boxes: DataFrame, counts_table: str, ranki
 
 
 def current_ranking(spark: SparkSession, ranking_table: str) -> DataFrame:
-    """The ranking published by the latest micro-batch."""
+    """The ranking published by the latest micro-batch; empty before the first."""
     rows = read_last_epoch(spark, ranking_table)
     if rows is None:
-        raise FileNotFoundError(f"no ranking published yet under {ranking_table}")
+        return _no_rows(spark, ["country", "tag", "n", "tag_rank"])
     return rows.select("country", "tag", "n", "tag_rank")
 
 
@@ -227,10 +236,10 @@ def _current_record_rows(rows: DataFrame) -> DataFrame:
 
 
 def current_records(spark: SparkSession, table: str) -> DataFrame:
-    """One row per photo: the current record of the upserted table."""
+    """One row per photo: the current record of the upserted table; empty before the first micro-batch."""
     rows = read_compacted(spark, table)
     if rows is None:
-        raise FileNotFoundError(f"no micro-batch published yet under {table}")
+        return spark.createDataFrame([], PHOTO_SCHEMA)
     return _current_record_rows(rows).select(*PHOTO_COLUMNS)
 
 
@@ -248,9 +257,9 @@ def start_photo_lines_ingest(spark: SparkSession, folder: str, records_table: st
 
     The stream tracks file names only (each new file once, recorded in the
     checkpoint); a micro-batch then reads its files with the batch reader,
-    which decodes small files whole and splits large ones across tasks, with
-    exact line numbers either way.  Lines are parsed exactly as the batch
-    ingest does, and both tables are written per micro-batch.
+    which splits them across tasks and numbers their lines exactly.  Lines are
+    parsed as the batch ingest does, and both tables are written per
+    micro-batch.
     """
     root = qualified_root(spark, folder)
     reader = (
@@ -279,10 +288,10 @@ def start_photo_lines_ingest(spark: SparkSession, folder: str, records_table: st
 
 
 def current_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """Every committed row of an ingest table, without the epoch column."""
+    """Every committed row of an ingest table, without the epoch column; an empty table of records before the first micro-batch."""
     rows = read_epochs(spark, table)
     if rows is None:
-        raise FileNotFoundError(f"no micro-batch published yet under {table}")
+        return spark.createDataFrame([], ", ".join(["path string", "line_no bigint", *(f"{c} string" for c in PHOTO_FIELDS)]))
     return rows.drop(EPOCH)
 
 

@@ -207,3 +207,12 @@ def test_photos_count_once_with_their_latest_version(spark, sf001, tmp_path):
         (tmp_path / "ck" / "commits" / name).unlink(missing_ok=True)
     sj.run(photo_counts.start_current_tag_counts(sj.parquet_stream(spark, landing, PHOTO_SCHEMA, 1), boxes, versions, counts, ck))
     assert spark_rows(photo_counts.current_tag_counts(spark, counts), ["country", "tag", "n", "photos"]) == before
+
+
+def test_nothing_published_yet(spark, tmp_path):
+    table = str(tmp_path / "none")
+    assert sj.current_counts(spark, table, ["country", "month", "tag"], ["n"]).schema.simpleString() == "struct<country:string,month:date,tag:string,n:bigint>"
+    assert sj.current_records(spark, table).columns == PHOTO_COLUMNS
+    for found in (sj.current_ranking(spark, table), sj.current_word_counts(spark, table), sj.current_ingested(spark, table), sj.current_records(spark, table)):
+        assert found.count() == 0
+    assert sj.current_missing_lines(spark, table) == 0
