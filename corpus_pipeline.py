@@ -46,19 +46,24 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return kept.select("document.*").unionByName(docs.where("doc_id is null"))
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text beside a struct of all other columns, whose names then cannot clash with those of a stage."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"), "doc_id", "text", "source")
+
+
+def _together(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that occur earlier in the corpus; every row stays, even if its text becomes empty."""
-    own = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")  # columns named like a result stay untouched
-    row = F.col("_row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return repeats.remove_repeats(own, ["_row", "text"]).select(row.alias("_row")).select("_row.*")
+    left = _together(repeats.remove_repeats(_apart(docs), ["_row", "text"]), docs)
+    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that small sources gain weight, in random order."""
-    own = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text", "source")
-    return mixing.mix_sources(own).select("_row.*")
+    return _together(mixing.mix_sources(_apart(docs)), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
