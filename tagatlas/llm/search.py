@@ -26,10 +26,16 @@ CANDIDATES_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 512
 DIMENSIONS_PER_STEP = 16
 
+# Blocks that meet in one group: all queries of a group are in memory at once, and from so many groups on, these get more candidates.
+QUERY_BLOCKS_TOGETHER = 64
+CANDIDATE_BLOCKS_TOGETHER = 16
+GROUPS = 64
+
 # Sums of products below this are exact as doubles.
 EXACT = 2.0**53
 
 BLOCK_SCHEMA = "block int, n int, ids binary, numbers binary"
+FOUND = pa.schema([(c, pa.int64()) for c in ("query", "query_id", "vec_id", "score")])
 
 
 def _packed(vectors: DataFrame, per_block: int, dimensions: int) -> DataFrame:
@@ -51,9 +57,11 @@ def _packed(vectors: DataFrame, per_block: int, dimensions: int) -> DataFrame:
             parts.append(numbers)
         if ids:
             block = np.concatenate(parts).T.copy()
+            # Most vectors need only two bytes a number.
+            width = next(t for t in ("<i2", "<i4", "<i8") if t == "<i8" or -np.iinfo(t).max <= block.min(initial=0) and block.max(initial=0) <= np.iinfo(t).max)
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([TaskContext.get().partitionId()], pa.int32()), "n": pa.array([block.shape[1]], pa.int32()),
-                "ids": [np.concatenate(ids).astype("<i8").tobytes()], "numbers": [block.astype("<i8").tobytes()],
+                "ids": [np.concatenate(ids).astype("<i8").tobytes()], "numbers": [block.astype(width).tobytes()],
             })
 
     return stored(vectors.sparkSession, vectors.repartition(n_blocks).mapInArrow(pack, BLOCK_SCHEMA), "vector-blocks")
@@ -102,8 +110,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     rows are rows of their own, as queries and as candidates.  An empty table
     gives an empty result.
 
-    Every block of queries meets every block of candidates, so tasks stay
-    equally large; only each pair's ``k`` best are shuffled on.
+    Every block of queries meets every block of candidates in one of many
+    groups of bounded size; only each pair's ``k`` best are shuffled on.
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
@@ -111,31 +119,35 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     dimensions = max(1, usable.agg(F.max(F.size("embedding"))).first()[0] or 0)
     candidates = _packed(usable, CANDIDATES_PER_BLOCK, dimensions)
     queries = _packed(usable.where(is_query), QUERIES_PER_BLOCK, dimensions)
-    last = candidates.agg(F.max("block")).first()[0]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                value = {c: batch.column(c)[row].as_py() for c in batch.schema.names}
-                own, ids = np.frombuffer(value["query_ids"], "<i8"), np.frombuffer(value["ids"], "<i8")
-                asked = np.frombuffer(value["queries"], "<i8").reshape(dimensions, -1)
-                block = np.frombuffer(value["numbers"], "<i8").reshape(dimensions, -1)
-                found = list(best_in_block(asked, own, block, ids, k))
-                counts = [len(places) for places, _ in found]
-                yield pa.RecordBatch.from_pydict({
-                    "query": pa.array(np.repeat((value["query_block"] << 32) + np.arange(len(own)), counts)),
-                    "query_id": pa.array(np.repeat(own, counts)),
-                    "vec_id": pa.array(np.concatenate([ids[places] for places, _ in found])),
-                    "score": pa.array(np.concatenate([score for _, score in found])),
-                })
-
-    asked = queries.select(
-        F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("numbers").alias("queries"),
-        F.explode(F.sequence(F.lit(0), F.lit(last or 0))).alias("block"),
-    )
-    best = asked.join(candidates, "block").select("query_block", "query_ids", "queries", "ids", "numbers").mapInArrow(
-        search, "query long, query_id long, vec_id long, score long"
+    last = candidates.agg(F.max("block")).first()[0] or 0
+    last_asked = queries.agg(F.max("block")).first()[0] or 0
+    together = min(CANDIDATE_BLOCKS_TOGETHER, max(1, (last + 1) // GROUPS))
+
+    def blocks(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for number, n, ids, numbers in zip(*(table.column(c) for c in ("block", "n", "ids", "numbers")), strict=True):
+            raw = numbers.as_py()
+            width = len(raw) // (dimensions * n.as_py())
+            yield number.as_py(), np.frombuffer(ids.as_py(), "<i8"), np.frombuffer(raw, f"<i{width}").reshape(dimensions, -1).astype(np.int64)
+
+    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        found = [pa.RecordBatch.from_pylist([], FOUND)]
+        for _, ids, block in blocks(offered):
+            for number, own, wanted in blocks(asked):
+                best = list(best_in_block(wanted, own, block, ids, k))
+                counts = [len(places) for places, _ in best]
+                found.append(pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat((number << 32) + np.arange(len(own)), counts)), pa.array(np.repeat(own, counts)),
+                    pa.array(np.concatenate([ids[places] for places, _ in best])), pa.array(np.concatenate([score for _, score in best])),
+                ], schema=FOUND))
+        return pa.Table.from_batches(found)
+
+    # Both sides are dealt by group, so no machine ever gets all copies of the queries.
+    part = F.floor(F.col("block") / QUERY_BLOCKS_TOGETHER).cast("int")
+    asked = queries.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(last // together))).alias("group"))
+    offered = candidates.select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(last_asked // QUERY_BLOCKS_TOGETHER))).alias("part"), F.floor(F.col("block") / together).cast("int").alias("group")
     )
+    best = asked.groupBy("group", "part").cogroup(offered.groupBy("group", "part")).applyInArrow(search, "query long, query_id long, vec_id long, score long")
     in_order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

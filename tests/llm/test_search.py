@@ -57,3 +57,9 @@ def test_pruning_keeps_the_best(scale):
 def test_embeddings(spark, odd):
     vectors = read_table(spark, odd, "embeddings").select("vec_id", "embedding")
     assert result(vectors, 5, 50) == scan([tuple(r) for r in vectors.collect()], 5, 50)
+
+
+def test_queries_are_not_copied_to_every_machine(spark):
+    vectors = spark.createDataFrame([(i, [i / 8, 1.0]) for i in range(20)], "vec_id long, embedding array<float>")
+    plan = search.top_matches(vectors, F.col("vec_id") % 5 == 0, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
