@@ -312,11 +312,13 @@ def _counted_text(lines: DataFrame) -> DataFrame:
     line = F.make_valid_utf8("line")
     pieces = split_dropping_trailing(line, " ")
     opening = F.when(F.col("block") == 0, F.substring_index(line, " ", 1)).otherwise(F.lit(""))
-    # Each line's own row follows those of its words.
-    rows = lines.select(
+    # What is said of a line is worked out before it is taken apart, or each of its words would repeat that.
+    whole = lines.select(
         "file", "size", "id", (F.octet_length("line") + 1).alias("bytes"), text.is_blank(line).alias("blank"), (F.size(pieces) == 0).alias("spaces"),
-        (F.col("block") == 0).alias("begins"), F.size(pieces).alias("words"), F.posexplode(F.concat(pieces, F.array(opening))).alias("pos", "piece"),
+        (F.col("block") == 0).alias("begins"), F.size(pieces).alias("words"), F.concat(pieces, F.array(opening)).alias("pieces"),
     )
+    # Each line's own row follows those of its words.
+    rows = whole.select(*[c for c in whole.columns if c != "pieces"], F.posexplode("pieces").alias("pos", "piece"))
     own = F.col("pos") == F.col("words")
     keys = [F.when(~own, text.clean_token(F.col("piece"))).alias("word")] + [F.when(own, F.col(c)).alias(c) for c in ("file", "piece", "spaces", "blank", "begins")]
     return rows.groupBy(*keys).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators.text import word_count
 from tagatlas.plans import jobs
-from tagatlas.sources.files import read_numbered_lines
+from tagatlas.sources.files import raw_lines, read_numbered_lines
 from tagatlas.sources.tables import PHOTO_FIELDS
 from tests.test_geo import BOX_SCHEMA
 from tests.test_tags import BOXES, PLACES
@@ -317,3 +317,11 @@ def test_file_names_with_pattern_characters(spark, tmp_path):
     root = f"file:{tmp_path}/"
     rows = read_numbered_lines_of_files(spark, [root + name for name in names], root).collect()
     assert sorted(r["line"] for r in rows) == sorted(f"line of {name}" for name in names)
+
+
+def test_word_count_splits_a_line_once_not_for_each_word(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("a b c\n")
+    plan = jobs._counted_text(raw_lines(spark, [str(tmp_path / "in")]))._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("Generate ")]
+    assert "split(" not in above and "makeValid" not in above
