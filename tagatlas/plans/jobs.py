@@ -24,7 +24,7 @@ from tagatlas.functions.strings import form_decode, split_dropping_trailing
 from tagatlas.operators.common import with_computed_once
 from tagatlas.session import checkpoint_root, delete_work_folder, work_folder
 from tagatlas.operators import geo, ingest, ranking, records, tags, text
-from tagatlas.sources.files import had_mark, raw_lines, read_numbered_lines
+from tagatlas.sources.files import had_mark, raw_lines, read_joined_documents, read_numbered_lines
 from tagatlas.sources.reports import load_counts, refuse_existing, save_counts, write_tsv
 from tagatlas.sources.tables import BATCH_SCHEMA, PHOTO_FIELDS
 
@@ -279,15 +279,17 @@ def merge_latest_job(spark: SparkSession, incoming: DataFrame, current_path: str
     return spark.read.parquet(dst)
 
 
-def word_index_job(spark: SparkSession, src: str, dst: str) -> DataFrame:
+def word_index_job(spark: SparkSession, src: str, dst: str, joined: bool = False) -> DataFrame:
     """Text files under ``src`` to an index at ``dst``: ``word, path, n, lines``, sorted by word and path.
 
     ``lines`` has the numbers of the lines that hold the word, ascending.  A
     word's rows are dealt by document, and repeats within a line are counted
-    before that, so a common word is not gathered in one task.
+    before that, so a common word is not gathered in one task.  With
+    ``joined``, files hold many documents, as ``read_joined_documents`` tells.
     """
     refuse_existing(spark, dst)
-    words = text.words(read_numbered_lines(spark, src), keep=["path", "line_no"]).where("word != ''")
+    lines = read_joined_documents(spark, src) if joined else read_numbered_lines(spark, src)
+    words = text.words(lines, keep=["path", "line_no"]).where("word != ''")
     by_line = words.groupBy("word", "path", "line_no").agg(F.count(F.lit(1)).alias("n"))
     index = by_line.groupBy("word", "path").agg(F.sum("n").alias("n"), F.array_sort(F.collect_list("line_no")).alias("lines"))
     index.orderBy("word", "path").write.parquet(dst)

@@ -19,6 +19,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagatlas.sources.reports import unescaped
+
 # Most splits whose line offsets are broadcast (a file name and four numbers,
 # some 150 bytes each); more are joined by a shuffle.
 MAX_BROADCAST_SPLITS = 200_000
@@ -43,6 +45,25 @@ def read_numbered_lines_of_files(spark: SparkSession, files: list[str], root: st
     return _numbered_lines(spark, [re.sub(r"([\\{}\[\]*?])", r"\\\1", f) for f in files], root, None)
 
 
+def read_joined_documents(spark: SparkSession, path: str) -> DataFrame:
+    """``path, line_no, line`` of documents that share text files: each line follows its document's name and a tab.
+
+    For collections of more documents than a file system takes as files.  The
+    lines of a document stand together in one file and are numbered from 1, as
+    they come.  Names are escaped as by ``reports.escaped``.
+    """
+    value = F.make_valid_utf8("line")
+    text = raw_lines(spark, [path]).select(
+        "file", "block", "id", F.substring_index(value, "\t", 1).alias("name"), F.substring(value, F.instr(value, "\t") + 1, F.lit(1 << 30)).alias("line")
+    )
+    per_split = text.groupBy("file", "name", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file", "name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1
+    return text.join(per_split.select("file", "name", "block", start.alias("start")), ["file", "name", "block"]).select(
+        unescaped(F.col("name")).alias("path"), (F.col("id") + F.col("start")).alias("line_no"), "line"
+    )
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``line`` per line of every file under ``path``, blank lines kept."""
     return read_numbered_lines(spark, path).select("line")

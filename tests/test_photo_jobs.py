@@ -164,3 +164,20 @@ def test_word_index(spark, tmp_path):
     assert written == sorted(written)
     with pytest.raises(FileExistsError):
         jobs.word_index_job(spark, str(src), str(tmp_path / "index"))
+
+
+def test_word_index_of_documents_that_share_files(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "one").write_text("b\tsea sun sea\nb\t\nb\tSea, sun\tx\nc\\td\t\ufeffsun\n")
+    (src / "two").write_text("".join(f"long\tw{i} all\n" for i in range(3000)))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")  # the long document is read in several tasks
+    try:
+        rows = {(r["word"], r["path"]): (r["n"], r["lines"]) for r in jobs.word_index_job(spark, str(src), str(tmp_path / "index"), joined=True).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert rows == {
+        ("Sea", "b"): (1, [3]), ("sea", "b"): (2, [1]), ("sun", "b"): (1, [1]), ("sun\tx", "b"): (1, [3]), ("\ufeffsun", "c\td"): (1, [1]),
+        ("all", "long"): (3000, list(range(1, 3001))), **{(f"w{i}", "long"): (1, [i + 1]) for i in range(3000)},
+    }
