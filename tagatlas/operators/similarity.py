@@ -1,25 +1,36 @@
 """The most similar pairs of documents by cosine similarity of their tf-idf vectors.
 
-Comparing all pairs grows with the square of the collection, so most are ruled
-out unseen.  A word's documents side by side in the order of its weight are
-good guesses; the k-th best of the likeliest ones is a similarity that every
-result must reach.  With each document's words in one order, rare ones first,
-the length of what is left of its vector bounds what later words can add.  Two
-documents are compared only if the words at which they meet and what both have
-left after them can reach the limit.
+Comparing all pairs grows with the square of the collection, in time but not in
+what is stored.  Documents are dealt to groups and each task compares two
+groups, with common words as matrices.  Only a task's best pairs leave it; the
+best of all tasks are then computed again in double precision.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagatlas.operators.ranking import check_k
 from tagatlas.operators.text import tfidf_scores
 from tagatlas.session import checkpoint_root
 
-# Guesses compared to find the first limit, for each pair asked for.
-GUESSES = 20
+# Words in at least this share of the documents, but no more than so many, are multiplied as matrices; for others, sorted lists are faster.
+COMMON = 0.03
+MAX_COMMON = 4096
+
+# Documents of a group and of a slice of one, and meetings at less common words that are added up at once.
+GROUP = 16_384
+SLICE = 1024
+MEETINGS = 1 << 22
+
+# More than single precision can lose in a similarity.
+ROUNDING = 1e-3
 
 # Similarities are compared to this many decimals, so that sums in another order rank alike.
 DECIMALS = 9
@@ -53,37 +64,115 @@ def cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return pairs.join(one, "path_a").join(two, ["path_b", "word"]).groupBy("path_a", "path_b").agg(F.sum(F.col("w_a") * F.col("w_b")).alias("similarity"))
 
 
-def likely_pairs(vectors: DataFrame, k: int) -> DataFrame:
-    """``path_a, path_b``: neighbours in the lists of words by weight, those with the heaviest common word first."""
-    order = Window.partitionBy("word").orderBy(F.desc("w"), "path")
-    # A very common word weighs little, so its list gives no good guesses; leaving it out keeps every list short.
-    rare = vectors.where("docs <= 1000")
-    beside = rare.select("path", "w", F.lag(F.struct("path", "w")).over(order).alias("other")).where("other is not null")
-    pairs = beside.groupBy(F.least("path", "other.path").alias("path_a"), F.greatest("path", "other.path").alias("path_b")).agg(
-        F.sum(F.col("w") * F.col("other.w")).alias("least")
+def _seed(vectors: DataFrame) -> int:
+    """A seed with which no two words have the same number."""
+    words = vectors.select("word").distinct()
+    seed = 0
+    while not words.groupBy(_number(seed)).count().where("count > 1").isEmpty():
+        seed += 1
+    return seed
+
+
+def _number(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "word").bitwiseOR(F.lit(-(1 << 63)))
+
+
+def _numbers(vectors: DataFrame, n_docs: int) -> DataFrame:
+    """``path, words, weights`` of each document, with numbers for words: from 0 for the most common ones, below 0 for others."""
+    common = vectors.where(F.col("docs") >= COMMON * n_docs).groupBy("word").agg(F.first("docs").alias("docs")).orderBy(F.desc("docs"), "word").limit(MAX_COMMON)
+    columns = common.agg(F.sort_array(F.collect_list("word")).alias("words")).select(F.posexplode("words").alias("column", "word"))
+    number = F.coalesce(F.col("column").cast("long"), _number(_seed(vectors)))
+    return vectors.join(F.broadcast(columns), "word", "left").groupBy("path").agg(
+        F.collect_list(F.struct(number.alias("word"), F.col("w").cast("float").alias("w"))).alias("vector")
+    ).select("path", F.col("vector.word").alias("words"), F.col("vector.w").alias("weights"))
+
+
+class _Documents:
+    """Vectors of some documents as flat arrays, cut into slices that are compared at once."""
+
+    def __init__(self, batches: list[pa.RecordBatch]) -> None:
+        table = pa.Table.from_batches(batches)
+        self.paths = table.column("path").combine_chunks()
+        self.ends = np.cumsum(np.concatenate([[0], pc.list_value_length(table.column("words")).to_numpy()]))
+        self.words, self.weights = (pc.list_flatten(table.column(c)).to_numpy() for c in ("words", "weights"))
+
+    def slices(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """The first document's place, a dense matrix of common words, and the others as sorted numbers, documents and weights."""
+        for start in range(0, len(self.paths), SLICE):
+            ends = self.ends[start : start + SLICE + 1]
+            words, weights = self.words[ends[0] : ends[-1]], self.weights[ends[0] : ends[-1]]
+            docs = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+            common = words >= 0
+            dense = np.zeros((len(ends) - 1, MAX_COMMON), np.float32)
+            dense[docs[common], words[common]] = weights[common]
+            order = np.flatnonzero(~common)
+            order = order[np.argsort(words[order], kind="stable")]
+            yield start, dense[:, : words.max(initial=0) + 1], words[order], docs[order], weights[order]
+
+
+def _products(one: tuple, two: tuple) -> np.ndarray:
+    """Similarities of all documents of one slice with all of another."""
+    _, dense_a, words_a, docs_a, w_a = one
+    _, dense_b, words_b, docs_b, w_b = two
+    width = min(dense_a.shape[1], dense_b.shape[1])
+    found = dense_a[:, :width] @ dense_b[:, :width].T
+    first = np.searchsorted(words_b, words_a)
+    times = np.searchsorted(words_b, words_a, "right") - first
+    for part in np.split(np.arange(len(words_a)), np.flatnonzero(np.diff(np.cumsum(times) // MEETINGS)) + 1):
+        n = times[part]
+        a = np.repeat(part, n)
+        b = np.arange(len(a)) + np.repeat(first[part] - np.cumsum(n) + n, n)
+        np.add.at(found.reshape(-1), docs_a[a] * found.shape[1] + docs_b[b], w_a[a] * w_b[b])
+    return found
+
+
+def _least(best: np.ndarray, k: int) -> float:
+    """What a rounded similarity must exceed to be among the ``k`` best, of which these are known."""
+    return float(best.min()) - 2 * ROUNDING if len(best) >= k else 0.0
+
+
+def closest_pairs(vectors: DataFrame, k: int) -> DataFrame:
+    """``path_a, path_b, about``: a set of pairs that holds the ``k`` most similar ones and their ties, with rounded similarities."""
+    n_docs = vectors.select("path").distinct().count()
+    groups = max(-(-n_docs // GROUP), min(6, -(-n_docs // SLICE)), 1)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides: dict[bool, list[pa.RecordBatch]] = {False: [], True: []}
+        for batch in batches:
+            second = np.asarray(batch.column("second").to_numpy(zero_copy_only=False), bool)
+            for side in sides:
+                sides[side].append(batch.filter(pa.array(second == side)))
+        one = _Documents(sides[False])
+        two = _Documents(sides[True]) if any(len(b) for b in sides[True]) else None
+        best = np.zeros(0, np.float32)
+        for y in (two or one).slices():
+            for x in one.slices():
+                if two is None and x[0] > y[0]:
+                    break
+                found = _products(x, y)
+                if two is None and x[0] == y[0]:
+                    found = np.triu(found, 1)
+                a, b = np.nonzero(found > max(0, _least(best, k)))
+                best = np.concatenate((best, found[a, b]))
+                if len(best) > k:
+                    best = np.partition(best, len(best) - k)[-k:]
+                kept = found[a, b] > max(0, _least(best, k))
+                a, b = a[kept], b[kept]
+                yield pa.RecordBatch.from_arrays(
+                    [one.paths.take(pa.array(a + x[0])), (two or one).paths.take(pa.array(b + y[0])), pa.array(found[a, b])], names=["a", "b", "about"]
+                )
+
+    group = F.pmod(F.xxhash64("path"), F.lit(groups)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("other")
+    dealt = _numbers(vectors, n_docs).select("*", group.alias("group"), other).select(
+        F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"), (F.col("group") > F.col("other")).alias("second"), "path", "words", "weights"
     )
-    return pairs.orderBy(F.desc("least"), "path_a", "path_b").limit(GUESSES * k).select("path_a", "path_b")
 
+    def compare_groups(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return compare(b.select(["second", "path", "words", "weights"]) for b in batches)
 
-def pairs_above(vectors: DataFrame, limit: float) -> DataFrame:
-    """``path_a, path_b``: a set of pairs that holds all with a similarity of ``limit`` or more.
-
-    Words that neither of two documents has below the limit add up exactly;
-    the rest adds no more than the product of what both have left after the
-    last of those words.
-    """
-    later = Window.partitionBy("path").orderBy(F.desc("docs"), F.desc("word")).rowsBetween(Window.unboundedPreceding, 0)
-    square = F.sum(F.col("w") * F.col("w")).over(later)
-    left = vectors.select("path", "word", "w", square.alias("square")).select(
-        "path", "word", "w", F.sqrt("square").alias("left"), F.sqrt(F.greatest(F.col("square") - F.col("w") * F.col("w"), F.lit(0.0))).alias("after")
-    )
-    # Whoever has less than the limit left can reach it with nobody.
-    left = left.where(F.col("left") >= limit)
-    one, two = left.alias("a"), left.alias("b")
-    meeting = one.join(two, (F.col("a.word") == F.col("b.word")) & (F.col("a.path") < F.col("b.path")))
-    return meeting.groupBy(F.col("a.path").alias("path_a"), F.col("b.path").alias("path_b")).agg(
-        F.max(F.col("a.left") * F.col("b.left")).alias("all"), F.sum(F.col("a.w") * F.col("b.w")).alias("sum"), F.min(F.col("a.after") * F.col("b.after")).alias("rest")
-    ).where((F.col("all") >= limit) & (F.col("sum") + F.col("rest") >= limit)).select("path_a", "path_b")
+    found = dealt.repartition(groups * (groups + 1) // 2, "low", "high").groupBy("low", "high").applyInArrow(compare_groups, "a string, b string, about float")
+    return found.select(F.least("a", "b").alias("path_a"), F.greatest("a", "b").alias("path_b"), "about")
 
 
 def similar_pairs(lines: DataFrame, k: int = 100) -> DataFrame:
@@ -97,6 +186,8 @@ def similar_pairs(lines: DataFrame, k: int = 100) -> DataFrame:
     checkpoint_root(lines.sparkSession)
     vectors = without_surplus_copies(unit_vectors(lines).checkpoint(), k).checkpoint()
     order = [F.desc(F.round("similarity", DECIMALS)), F.asc("path_a"), F.asc("path_b")]
-    guessed = [r["similarity"] for r in cosines(likely_pairs(vectors, k), vectors).orderBy(*order).limit(k).select("similarity").collect()]
-    limit = guessed[-1] - 10.0**-DECIMALS if len(guessed) == k else 0.0
-    return cosines(pairs_above(vectors, max(0.0, limit)), vectors).orderBy(*order).limit(k)
+    found = closest_pairs(vectors, k).checkpoint()
+    best = found.orderBy(F.desc("about")).limit(k).agg(F.min("about").alias("least"), F.count(F.lit(1)).alias("n")).first()
+    if best["n"] == k:
+        found = found.where(F.col("about") > best["least"] - 2 * ROUNDING)
+    return cosines(found.drop("about"), vectors).orderBy(*order).limit(k)

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from tagatlas.operators import similarity
 from tagatlas.operators.similarity import similar_pairs
 
 
@@ -43,5 +44,17 @@ def test_same_as_comparing_all_pairs(spark, k):
     assert sorted(got) == plain(docs, k)
 
 
+def test_few_pairs_leave_the_comparison(spark, monkeypatch):
+    # Documents that are all somewhat alike: every pair shares words.
+    rng = random.Random(1)
+    docs = {f"d{i:03}": " ".join(rng.choices([f"w{j}" for j in range(300)], k=60)) for i in range(200)}
+    monkeypatch.setattr(similarity, "SLICE", 64)
+    monkeypatch.setattr(similarity, "COMMON", 0.18)
+    lines = spark.createDataFrame(list(docs.items()), "path string, line string")
+    vectors = similarity.unit_vectors(lines).checkpoint()
+    assert similarity.closest_pairs(vectors, 5).count() < 500
+    assert sorted((-round(r["similarity"], 9), r["path_a"], r["path_b"]) for r in similar_pairs(lines, 5).collect()) == plain(docs, 5)
+
+
 def test_no_documents(spark):
     assert similar_pairs(spark.createDataFrame([], "path string, line string")).count() == 0
