@@ -9,8 +9,10 @@ join once; groups are expanded to their members for the comparison.
 
 Groups of copies stay linear.  First, where texts meet, each is compared
 only with a few likely partners, and the links found give components.  Only
-texts that meet others outside their component are then compared with all of
-those, so every pair of texts in different components has been ruled out.
+texts that meet others outside their component are then compared with those
+that they meet often enough, so every pair of texts in different components
+has been ruled out.  Texts that share no more than a phrase or a passage meet
+too rarely to be linked, and most pairs are of that kind in a large corpus.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagatlas.llm import words as W
@@ -37,6 +40,9 @@ BUCKETS = 1 << 22
 # Bytes of text hashed at once; small, since sorting shingles takes many times the space of their text.
 PIECE_BYTES = 1 << 20
 
+# Prefix shingles that a task sorts at once, about.
+PART_SHINGLES = 1 << 20
+
 # Bits of the filter that spares unneeded texts the shuffle.
 FILTER_BITS = 1 << 24
 
@@ -111,52 +117,82 @@ def can_be_similar(n_a: Column, place_a: Column, n_b: Column, place_b: Column) -
     return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * most >= PERCENT * (n_a + n_b))
 
 
+def least_meetings(n_a: Column, n_b: Column) -> Column:
+    """The prefix shingles that linked sets of ``n_a`` and ``n_b`` shingles share at least; null if the sizes rule a link out.
+
+    In the global order, only as many shingles of the larger set as it may
+    have alone can come before the last of these, so all are in both prefixes.
+    """
+    larger = F.greatest(n_a, n_b)
+    shared = F.ceil(PERCENT * (n_a + n_b) / (100 + PERCENT))
+    return F.when(100 * F.least(n_a, n_b) >= PERCENT * larger, shared - F.ceil(PERCENT * larger / 100) + 1)
+
+
 def meetings(groups: DataFrame) -> DataFrame:
     """``token, first, previous, leader, n, place``: the prefix shingles found in more than one group.
 
     ``first`` is the smallest group of similar size that the group meets
     there, ``previous`` the next smaller one; either may be the group itself.
     Both have ``x`` (the group) and its own ``n`` and ``place``.
+
+    Shingles travel in blocks, one for each range of hashes, since a row for
+    each would cost many times as much to move and sort.  The number of
+    ranges grows with the corpus, so that a range stays small.
     """
-    tokens = groups.select(F.posexplode("prefix").alias("place", "token"), "leader", "n")
-    columns = ["token", "leader", "n", "place"]
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last two rows stay behind until it shows whether the next row has their token.
-        held = [np.zeros(0, np.int64)] * 4
-        head = (None, 0, 0, 0)  # token, group, size and place of the current first one
-
-        def shared(rows: list[np.ndarray], ends: bool) -> pa.RecordBatch:
-            nonlocal head
-            token, leader, n, place = rows
-            same = token[1:] == token[:-1]
-            before, after = np.concatenate(([False], same)), np.concatenate((same, [False]))
-            at = np.flatnonzero(before | after)
-            at = at[(at >= start) & (ends | (at < len(token) - 1))]
-            firsts = np.empty((len(at), 3), np.int64)
-            for i, row in enumerate(zip(*(x[at].tolist() for x in rows), strict=True)):
-                if head[0] != row[0] or head[2] < _least(row[2]):
-                    head = row
-                firsts[i] = head[1:]
-            previous = np.where(before[at], at - 1, at)
-            group = [np.stack([x[previous] for x in (leader, n, place)], axis=1), firsts]
-            previous, first = (pa.StructArray.from_arrays([pa.array(x) for x in g.T.copy()], names=["x", "n", "place"]) for g in group)
-            return pa.RecordBatch.from_pydict(
-                {"token": token[at], "first": first, "previous": previous, "leader": leader[at], "n": n[at], "place": place[at]}
-            )
+    total = groups.agg(F.sum(F.size("prefix"))).first()[0] or 0
+    parts = total // PART_SHINGLES + 1
+    columns = {"token": np.int64, "leader": np.int64, "n": np.int32, "place": np.int32}
 
-        start = 0
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.concatenate((h, np.asarray(batch.column(c)).astype(np.int64))) for h, c in zip(held, columns, strict=True)]
-            yield shared(rows, ends=False)
-            held = [x[-2:].copy() for x in rows]
-            start = len(held[0]) - 1
-        if len(held[0]):
-            yield shared(held, ends=True)
+            sizes = np.asarray(pc.list_value_length(batch.column("prefix"))).astype(np.int64)
+            for piece in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(np.cumsum(sizes) // PART_SHINGLES)) + 1):
+                if not len(piece):
+                    continue
+                rows, size = batch.slice(piece[0], len(piece)), sizes[piece]
+                token = np.asarray(rows.column("prefix").flatten())
+                part = (token & 0xFFFFFFFF) % parts
+                order = np.argsort(part, kind="stable")
+                place = np.arange(len(token)) - np.repeat(np.cumsum(size) - size, size)
+                values = [token, *(np.repeat(np.asarray(rows.column(c)), size) for c in ("leader", "n")), place]
+                found, first = np.unique(part[order], return_index=True)
+                ends = np.append(first[1:], len(token))
+                blocks = {"part": pa.array(found, pa.int64())}
+                for (name, kind), value in zip(columns.items(), values, strict=True):
+                    value = value.astype(kind)[order]
+                    blocks[name] = pa.array([value[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary())
+                yield pa.RecordBatch.from_pydict(blocks)
+
+    def shared(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [[W.utf8(batch.column(c))[0].view(kind) for c, kind in columns.items()] for batch in batches]
+        rows = [np.concatenate(column) for column in zip(*blocks, strict=True)]
+        del blocks
+        order = np.argsort(rows[0])
+        same = np.diff(rows[0][order]) == 0
+        order = order[np.concatenate(([False], same)) | np.concatenate((same, [False]))]
+        rows = [x[order] for x in rows]
+        order = np.lexsort((rows[1], rows[2], rows[0]))
+        token, leader, n, place = (x[order].astype(np.int64) for x in rows)
+        at = np.arange(len(token))
+        previous = np.where(np.concatenate(([False], token[1:] == token[:-1]))[: len(at)], at - 1, at)
+        firsts = np.empty(len(at), np.int64)
+        head, head_token, head_n = 0, None, 0
+        for i, (t, size, least) in enumerate(zip(token.tolist(), n.tolist(), _least(n).tolist(), strict=True)):
+            if t != head_token or head_n < least:
+                head, head_token, head_n = i, t, size
+            firsts[i] = head
+        for start in range(0, len(at), 1 << 16):
+            here = slice(start, start + (1 << 16))
+            first, before = (
+                pa.StructArray.from_arrays([pa.array(x[g[here]]) for x in (leader, n, place)], names=["x", "n", "place"]) for g in (firsts, previous)
+            )
+            yield pa.RecordBatch.from_pydict(
+                {"token": token[here], "first": first, "previous": before, "leader": leader[here], "n": n[here], "place": place[here]}
+            )
 
     group = "struct<x: long, n: long, place: long>"
-    ordered = tokens.repartition("token").sortWithinPartitions("token", "n", "leader").select(*columns)
-    return ordered.mapInArrow(runs, f"token long, first {group}, previous {group}, leader long, n long, place long")
+    blocks = groups.select("leader", "n", "prefix").mapInArrow(deal, "part long, " + ", ".join(f"{c} binary" for c in columns))
+    return blocks.groupBy("part").applyInArrow(shared, f"token long, first {group}, previous {group}, leader long, n long, place long")
 
 
 def likeliest(met: DataFrame) -> DataFrame:
@@ -168,9 +204,9 @@ def likeliest(met: DataFrame) -> DataFrame:
     brings shingles found nowhere else.
     """
     degrees = met.groupBy("leader").agg(F.count(F.lit(1)).alias("degree"))
-    hubs = met.join(degrees, "leader").groupBy("token").agg(F.max(F.struct("degree", F.col("leader").alias("x"), "n", "place")).alias("hub"))
+    hub = F.max(F.struct("degree", F.col("leader").alias("x"), "n", "place")).over(Window.partitionBy("token"))
     kinds = F.explode(F.array(*(F.struct(F.lit(i).alias("kind"), f"{c}.x", f"{c}.n", f"{c}.place") for i, c in enumerate(("first", "previous", "hub")))))
-    found = met.join(hubs, "token").select("leader", "n", "place", kinds.alias("to")).where(
+    found = met.join(degrees, "leader").withColumn("hub", hub).select("leader", "n", "place", kinds.alias("to")).where(
         (F.col("to.x") != F.col("leader")) & can_be_similar(F.col("n"), F.col("place"), F.col("to.n"), F.col("to.place"))
     )
     counts = found.groupBy("leader", "to.kind", "to.x").agg(F.count(F.lit(1)).alias("times"))
@@ -243,7 +279,7 @@ def _linked_classes(spark: SparkSession, docs: DataFrame, rows: DataFrame, class
     usable = rows.where("n_shingles > 0 and doc_id is not null")
     with Scratch(spark) as scratch:
         groups = usable.groupBy(F.col("n_shingles").alias("n"), "prefix_key").agg(F.min("doc_id").alias("leader"), F.first("prefix").alias("prefix"))
-        met = scratch.stored(meetings(groups), "text-meetings")
+        met = scratch.stored(meetings(scratch.stored(groups, "text-groups")), "text-meetings")
         leaders = classes.groupBy("n", "prefix_key").agg(F.min("rep").alias("leader"))
         members = scratch.stored(classes.join(leaders, ["n", "prefix_key"]).select("rep", "n", "leader"), "text-members")
 
@@ -268,16 +304,20 @@ def _linked_classes(spark: SparkSession, docs: DataFrame, rows: DataFrame, class
             "rep", "n", "leader", F.coalesce("component", "rep").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
         )
         placed = places.join(labels, "leader").withColumn("token", F.struct("token", (F.col("place") < 0).alias("group")))
-        mixed = placed.groupBy("token").agg(
-            F.max(F.struct("size", "component"))["component"].alias("largest"), F.min("component").alias("low"), F.max("component").alias("high")
-        ).where("low < high").select("token", "largest")
-        open_places = scratch.stored(placed.join(mixed, "token"), "text-open-places")
+        here = Window.partitionBy("token")
+        mixed = placed.withColumns({
+            "largest": F.max(F.struct("size", "component")).over(here)["component"],
+            "low": F.min("component").over(here), "high": F.max("component").over(here),
+        }).where("low < high").drop("low", "high")
+        open_places = scratch.stored(mixed, "text-open-places")
         one, two = open_places.where("component != largest").alias("s"), open_places.alias("t")
+        # Each token gives a pair once.  Texts of one group have equal prefixes, which others need not share, so one meeting is enough.
+        enough = F.when(F.col("s.place") < 0, 1).otherwise(least_meetings(F.col("s.n"), F.col("t.n")))
         rest = one.join(two, F.col("s.token") == F.col("t.token")).where(
             (F.col("s.component") != F.col("t.component"))
             & ((F.col("t.component") == F.col("t.largest")) | (F.col("s.rep") < F.col("t.rep")))
-            & ((F.col("s.place") < 0) | can_be_similar(F.col("s.n"), F.col("s.place"), F.col("t.n"), F.col("t.place")))
-        ).select(F.col("s.rep").alias("x"), F.col("t.rep").alias("y")).select(*pair).distinct()
+        ).select(F.col("s.rep").alias("x"), F.col("t.rep").alias("y"), enough.alias("enough")).where("enough is not null")
+        rest = rest.groupBy(*pair).agg(F.count(F.lit(1)).alias("times"), F.min("enough").alias("enough")).where("times >= enough").select("a", "b")
         rest = scratch.stored(rest.join(first, ["a", "b"], "left_anti"), "text-rest")
         if rest.isEmpty():
             return found

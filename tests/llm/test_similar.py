@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
+from tagatlas.llm import similar
 from tagatlas.llm.similar import similar_groups
 from tagatlas.sources.tables import read_table
 
@@ -69,3 +71,21 @@ def test_tables(spark, odd, make_docs):
     docs = read_table(spark, odd, "documents")
     assert result(spark, docs) == all_pairs([tuple(r) for r in docs.select("doc_id", "text").collect()])
     assert result(spark, make_docs([(1, "x")]).where("doc_id > 1")) == []
+
+
+def test_texts_that_share_a_phrase_are_not_all_compared(spark, make_docs, monkeypatch):
+    """In a large corpus the buckets fill up and no longer tell common shingles from rare ones."""
+    monkeypatch.setattr(similar, "shingle_levels", lambda docs: np.zeros(similar.BUCKETS, np.uint8))
+    compared = {}
+    linked = similar.linked
+
+    def counted(docs, pairs, name):
+        compared[name] = pairs.count()
+        return linked(docs, pairs, name)
+
+    monkeypatch.setattr(similar, "linked", counted)
+    phrase = " ".join(f"shared{i}" for i in range(15))
+    rows = [(i, phrase + "".join(f" own{i}x{k}" for k in range(110))) for i in range(40)]
+    rows.append((40, rows[7][1] + " end"))
+    assert result(spark, make_docs(rows)) == all_pairs(rows)
+    assert sum(compared.values()) <= 3 * len(rows)  # of 820 pairs
