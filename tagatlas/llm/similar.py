@@ -8,11 +8,13 @@ compared.  Texts of equal size and prefix form one group, which stands in the
 join once; groups are expanded to their members for the comparison.
 
 Groups of copies stay linear.  First, where texts meet, each is compared
-only with a few likely partners, and the links found give components.  Only
-texts that meet others outside their component are then compared with those
-that they meet often enough, so every pair of texts in different components
-has been ruled out.  Texts that share no more than a phrase or a passage meet
-too rarely to be linked, and most pairs are of that kind in a large corpus.
+only with a few likely partners, and the links found give components.  Texts
+that meet others outside their component are then compared with those, unless
+what both have left where they first meet is too little for a link: first
+where few texts meet, which joins most copies that share an edit, and then
+where many do.  So every pair of texts in different components has been ruled
+out.  Texts that share no more than a phrase or a passage have too little left,
+and so has a copy with many edits of its own.
 """
 
 from __future__ import annotations
@@ -43,6 +45,9 @@ PIECE_BYTES = 1 << 20
 # Prefix shingles that a task sorts at once, about.
 PART_SHINGLES = 1 << 20
 
+# Where more texts than this meet, pairs are listed only after the links found elsewhere have joined components.
+FEW_TEXTS = 32
+
 # Bits of the filter that spares unneeded texts the shuffle.
 FILTER_BITS = 1 << 24
 
@@ -117,17 +122,6 @@ def can_be_similar(n_a: Column, place_a: Column, n_b: Column, place_b: Column) -
     return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * most >= PERCENT * (n_a + n_b))
 
 
-def least_meetings(n_a: Column, n_b: Column) -> Column:
-    """The prefix shingles that linked sets of ``n_a`` and ``n_b`` shingles share at least; null if the sizes rule a link out.
-
-    In the global order, only as many shingles of the larger set as it may
-    have alone can come before the last of these, so all are in both prefixes.
-    """
-    larger = F.greatest(n_a, n_b)
-    shared = F.ceil(PERCENT * (n_a + n_b) / (100 + PERCENT))
-    return F.when(100 * F.least(n_a, n_b) >= PERCENT * larger, shared - F.ceil(PERCENT * larger / 100) + 1)
-
-
 def meetings(groups: DataFrame) -> DataFrame:
     """``token, first, previous, leader, n, place``: the prefix shingles found in more than one group.
 
@@ -274,55 +268,84 @@ def _components(spark: SparkSession, links: DataFrame) -> DataFrame:
     return stored(spark, found, "text-components")
 
 
+def _mixed(places: DataFrame, found: DataFrame) -> DataFrame:
+    """Those of ``places (token, rep, ...)`` where several components meet, with the ``largest`` one and the number of ``texts`` there."""
+    here = Window.partitionBy("token")
+    labelled = places.join(found, "rep", "left").withColumns({"component": F.coalesce("component", "rep"), "size": F.coalesce("size", F.lit(1))})
+    return labelled.withColumns({
+        "largest": F.max(F.struct("size", "component")).over(here)["component"], "texts": F.count(F.lit(1)).over(here),
+        "low": F.min("component").over(here), "high": F.max("component").over(here),
+    }).where("low < high").drop("low", "high", "size")
+
+
+def _with_rest(places: DataFrame) -> DataFrame:
+    """Adds ``rest``: the shingles from a place on that a text can share with one of another component whose prefix ends no earlier.
+
+    Both then have all shared shingles of this text's prefix in their
+    prefixes, so they meet there; what it has besides is its own.
+    Texts of one group have equal prefixes, which others need not share.
+    """
+    onwards = Window.partitionBy("rep").orderBy(F.desc("place"))
+    outside = F.ceil(PERCENT * F.col("n") / 100) - 1
+    return places.withColumn("rest", F.when(F.col("place") < 0, F.col("n")).otherwise(outside + F.count(F.lit(1)).over(onwards)))
+
+
+def _still_possible(places: DataFrame) -> DataFrame:
+    """``a, b``: the texts of different components that may be linked, if one of the mixed ``places`` is the first that they share.
+
+    Those outside the largest component of a place are paired with all others there.
+    """
+    one, two = places.where("component != largest").alias("s"), places.alias("t")
+    rest = F.when(F.col("s.last") <= F.col("t.last"), F.col("s.rest")).otherwise(F.col("t.rest"))
+    return one.join(two, F.col("s.token") == F.col("t.token")).where(
+        (F.col("s.component") != F.col("t.component"))
+        & ((F.col("t.component") == F.col("t.largest")) | (F.col("s.rep") < F.col("t.rep")))
+        & can_be_similar(F.col("s.n"), F.col("s.place"), F.col("t.n"), F.col("t.place"))
+        & ((100 + PERCENT) * rest >= PERCENT * (F.col("s.n") + F.col("t.n")))
+    ).select(F.least("s.rep", "t.rep").alias("a"), F.greatest("s.rep", "t.rep").alias("b")).distinct()
+
+
 def _linked_classes(spark: SparkSession, docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
     """``rep, component, size`` for every class of equal shingle sets that is linked with another."""
     usable = rows.where("n_shingles > 0 and doc_id is not null")
     with Scratch(spark) as scratch:
-        groups = usable.groupBy(F.col("n_shingles").alias("n"), "prefix_key").agg(F.min("doc_id").alias("leader"), F.first("prefix").alias("prefix"))
-        met = scratch.stored(meetings(scratch.stored(groups, "text-groups")), "text-meetings")
-        leaders = classes.groupBy("n", "prefix_key").agg(F.min("rep").alias("leader"))
-        members = scratch.stored(classes.join(leaders, ["n", "prefix_key"]).select("rep", "n", "leader"), "text-members")
+        groups = usable.groupBy(F.col("n_shingles").alias("n"), "prefix_key").agg(
+            F.min("doc_id").alias("leader"), F.first("prefix").alias("prefix"),
+            F.element_at(F.first("prefix"), -1).bitwiseXOR(F.lit(-1 << 63)).alias("last"),  # shingles are in unsigned order
+        )
+        groups = scratch.stored(groups, "text-groups")
+        met = scratch.stored(meetings(groups), "text-meetings")
+        leaders = groups.select("n", "prefix_key", "leader", "last")
+        members = scratch.stored(classes.join(leaders, ["n", "prefix_key"]).select("rep", "n", "leader", "last"), "text-members")
 
         # A doc_id with several texts links their classes.
         own = usable.join(classes.select("set_key", "rep"), "set_key").groupBy("doc_id")
         repeated = own.agg(F.min("rep").alias("a"), F.collect_set("rep").alias("reps")).where(F.size("reps") > 1)
         repeated = repeated.select("a", F.explode("reps").alias("b")).where("a < b")
 
-        pair = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
         first = likeliest(met).unionByName(
             members.select(F.col("leader").alias("x"), F.col("rep").alias("y"))
-        ).where("x != y").select(*pair).distinct()
-        first = scratch.stored(first, "text-pairs")
-        links = linked(docs, first, "text-links").unionByName(repeated)
+        ).where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        compared = scratch.stored(first, "text-pairs")
+        links = linked(docs, compared, "text-links").unionByName(repeated)
         found = _components(spark, links)
 
-        # Where texts of several components meet, compare those outside the largest one with all others.
         places = met.select("token", "leader", "place").unionByName(
             members.where("rep != leader").select(F.col("leader").alias("token"), "leader", F.lit(-1).cast("long").alias("place")).distinct()
         )
-        labels = members.join(found, "rep", "left").select(
-            "rep", "n", "leader", F.coalesce("component", "rep").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
-        )
-        placed = places.join(labels, "leader").withColumn("token", F.struct("token", (F.col("place") < 0).alias("group")))
-        here = Window.partitionBy("token")
-        mixed = placed.withColumns({
-            "largest": F.max(F.struct("size", "component")).over(here)["component"],
-            "low": F.min("component").over(here), "high": F.max("component").over(here),
-        }).where("low < high").drop("low", "high")
-        open_places = scratch.stored(mixed, "text-open-places")
-        one, two = open_places.where("component != largest").alias("s"), open_places.alias("t")
-        # Each token gives a pair once.  Texts of one group have equal prefixes, which others need not share, so one meeting is enough.
-        enough = F.when(F.col("s.place") < 0, 1).otherwise(least_meetings(F.col("s.n"), F.col("t.n")))
-        rest = one.join(two, F.col("s.token") == F.col("t.token")).where(
-            (F.col("s.component") != F.col("t.component"))
-            & ((F.col("t.component") == F.col("t.largest")) | (F.col("s.rep") < F.col("t.rep")))
-        ).select(F.col("s.rep").alias("x"), F.col("t.rep").alias("y"), enough.alias("enough")).where("enough is not null")
-        rest = rest.groupBy(*pair).agg(F.count(F.lit(1)).alias("times"), F.min("enough").alias("enough")).where("times >= enough").select("a", "b")
-        rest = scratch.stored(rest.join(first, ["a", "b"], "left_anti"), "text-rest")
-        if rest.isEmpty():
-            return found
-        more = linked(docs, rest, "text-more-links")
-        return found if more.isEmpty() else _components(spark, links.unionByName(more))
+        placed = places.join(members, "leader").withColumn("token", F.struct("token", (F.col("place") < 0).alias("group"))).drop("leader")
+        open_places = scratch.stored(_with_rest(_mixed(placed, found)).drop("component", "largest"), "text-open-places")
+        for some in (F.col("texts") <= FEW_TEXTS, F.col("texts") > FEW_TEXTS):
+            possible = _still_possible(_mixed(open_places.where(some).drop("texts"), found))
+            possible = scratch.stored(possible.join(compared, ["a", "b"], "left_anti"), "text-rest")
+            if possible.isEmpty():
+                continue
+            compared = compared.unionByName(possible)
+            more = linked(docs, possible, "text-more-links")
+            if not more.isEmpty():
+                links = links.unionByName(more)
+                found = _components(spark, links)
+        return found
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:

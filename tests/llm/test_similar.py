@@ -89,3 +89,25 @@ def test_texts_that_share_a_phrase_are_not_all_compared(spark, make_docs, monkey
     rows.append((40, rows[7][1] + " end"))
     assert result(spark, make_docs(rows)) == all_pairs(rows)
     assert sum(compared.values()) <= 3 * len(rows)  # of 820 pairs
+
+
+def test_edited_copies_of_one_text_are_not_all_compared(spark, make_docs, monkeypatch):
+    """Copies with too many edits to be like the text they come from, some of them like another copy with the same edit."""
+    possible = []
+    linked = similar.linked
+
+    def counted(docs, pairs, name):
+        possible.append(pairs.count())
+        return linked(docs, pairs, name)
+
+    monkeypatch.setattr(similar, "linked", counted)
+    rng = random.Random(3)
+    base = [f"base{i}" for i in range(150)]
+    rows = []
+    for i in range(400):
+        copy = list(base)
+        for _ in range(rng.randint(1, 5)):
+            copy[rng.randrange(150)] = f"edit{rng.randrange(3)}"
+        rows.append((i, " ".join(copy)))
+    assert result(spark, make_docs(rows)) == all_pairs(rows)
+    assert sum(possible) <= 20 * len(rows)  # of 79,800 pairs
